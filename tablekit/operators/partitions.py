@@ -37,14 +37,26 @@ def hash_bucket(keys: list[str], n: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")
 
 
-def write_partitioned(df: DataFrame, path: str, part_col: str, label: Column | None = None, mode: str = "overwrite") -> None:
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    part_col: str,
+    label: Column | None = None,
+    keys: list[str] | None = None,
+    tasks: int | None = None,
+    mode: str = "overwrite",
+) -> None:
     """Write ``df`` partitioned by ``part_col`` (computed from ``label`` if given).
 
-    Rows are clustered by partition first so each task writes few files.
+    Rows are range-partitioned on (partition value, ``keys``) first, so each
+    task writes one contiguous slice and a large partition value is spread
+    over many tasks instead of one; files come out sorted on ``keys``.
     """
     if label is not None:
         df = df.withColumn(part_col, label)
-    df.repartition(part_col).write.mode(mode).partitionBy(part_col).parquet(path)
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(part_col).asc_nulls_last(), *[F.col(k).asc_nulls_last() for k in (keys or [])]]
+    df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode(mode).partitionBy(part_col).parquet(path)
 
 
 def partition_summary(df: DataFrame, part: str, cols: list[str]) -> DataFrame:
