@@ -91,6 +91,9 @@ def merge(
     out = []
     for f in target.schema.fields:
         c = f.name
+        if c in keys:
+            out.append(F.coalesce(F.col(f"tgt.{c}"), F.col(f"src.{c}")).cast(f.dataType).alias(c))
+            continue
         keep = F.col(f"tgt.{c}")
         new_val = update.get(c, keep)
         ins_val = insert.get(c, F.lit(None))
