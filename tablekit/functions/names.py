@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _SPACES = re.compile(r"\s+")
 
@@ -24,7 +25,7 @@ def name_key(text: str | None) -> str | None:
     return _SPACES.sub(" ", folded).strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def name_key_udf(names: pd.Series) -> pd.Series:
     return names.map(name_key, na_action="ignore")
 
