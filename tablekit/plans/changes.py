@@ -152,7 +152,7 @@ def apply_purchase_changes(spark: SparkSession, base: str) -> DataFrame:
     return apply_changes_to(spark, target, t.purchase_changes)
 
 
-APPLY_SUMMARY_SQL = """
+APPLY_STEPS_SQL_TAIL = """
 , g AS (SELECT DISTINCT * FROM conformed WHERE error IS NULL AND order_id IS NOT NULL),
 k AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY changed_at, change_seq) AS k FROM g),
 s AS (
@@ -181,7 +181,7 @@ FROM purchases p FULL OUTER JOIN s ON s.order_id = p.order_id
 WHERE s.last_op IS DISTINCT FROM 'D'
 """
 
-APPLY_PURCHASE_CHANGES_SQL = CONFORM_SQL_BODY + APPLY_SUMMARY_SQL
+APPLY_PURCHASE_CHANGES_SQL = CONFORM_SQL_BODY + APPLY_STEPS_SQL_TAIL
 
 # --- versioned edits --------------------------------------------------------------
 
