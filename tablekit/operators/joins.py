@@ -80,7 +80,9 @@ def salted_join(
     rows of hot keys are copied once per salt.  Cold keys join as usual.
     Works for ``inner`` and ``left`` joins; the result equals the plain join.
     """
-    hot = F.broadcast(hot_keys(left, keys, hot_share))
+    # At most 1 / hot_share keys: computed once and broadcast.
+    found = hot_keys(left, keys, hot_share).collect()
+    hot = F.broadcast(left.sparkSession.createDataFrame(found, hot_keys(left, keys, hot_share).schema))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     probe = left.join(hot, keys, "left").withColumn(
         "_tk_salt", F.when(F.col("_tk_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
@@ -191,8 +193,10 @@ def asof_join(
         .orderBy(F.col("_tk_t"), F.col("_tk_kind"), *[F.col(f"_tk_r.{n}").asc_nulls_first() for n in tie_names])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    scanned = u.withColumn("_tk_in", F.last("_tk_r", ignorenulls=True).over(w)).where(F.col("_tk_kind") == 1)
-    marks = u.groupBy(*part).agg(F.max_by(F.col("_tk_r"), F.when(F.col("_tk_kind") == 0, rank_key)).alias("_tk_lr"))
+    windowed = u.withColumn("_tk_in", F.last("_tk_r", ignorenulls=True).over(w))
+    scanned = windowed.where(F.col("_tk_kind") == 1)
+    # Summarised from the windowed rows, already partitioned on (keys, bucket).
+    marks = windowed.groupBy(*part).agg(F.max_by(F.col("_tk_r"), F.when(F.col("_tk_kind") == 0, rank_key)).alias("_tk_lr"))
     carry = marks.select(
         *part,
         F.last("_tk_lr", ignorenulls=True)

@@ -66,7 +66,9 @@ def along_keys(
         aggs.append(F.count(F.lit(1)).alias("_tk_tc"))
 
     inner = base.select("*", *sel)
-    summary = base.groupBy(*part).agg(*aggs)
+    # The summary reads the windowed rows, which are already partitioned on
+    # (keys, bucket): no second pass over the input and no extra shuffle.
+    summary = inner.groupBy(*part).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(BUCKET)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     ssel = list(part)

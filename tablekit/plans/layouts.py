@@ -99,7 +99,8 @@ def layout_cocluster_orders(spark: SparkSession, base: str) -> DataFrame:
     p_name, m_name = write_cocluster(spark, base, job_dir(spark, "cocluster"))
     p = spark.table(p_name).select("order_id", "member_id", "total_amount")
     m = spark.table(m_name).select("member_id", "login_id")
-    return p.join(m, "member_id").select("order_id", "member_id", "login_id", "total_amount")
+    # A merge join reads both bucketed sides in place; a broadcast would ignore the buckets.
+    return p.join(m.hint("merge"), "member_id").select("order_id", "member_id", "login_id", "total_amount")
 
 
 LAYOUT_COCLUSTER_ORDERS_SQL = """
