@@ -329,3 +329,69 @@ def append_purchase_batches(spark: SparkSession, base: str) -> DataFrame:
 
 
 APPEND_PURCHASE_BATCHES_SQL = "SELECT * FROM purchases"
+
+
+# --- how much a clustered layout saves -----------------------------------------
+
+PRUNING_FILES = 16
+
+
+def file_pruning(spark: SparkSession, layouts: dict[str, str], key: str, ranges: DataFrame) -> DataFrame:
+    """Per stored layout and key range: files whose [min, max] of ``key`` meet
+    the range (those a filtered scan must open), the rows in them, and the rows
+    that match.  ``ranges`` has columns range_name, lo, hi (inclusive)."""
+    out = None
+    for name, path in layouts.items():
+        files = lo.file_key_ranges(spark, path, key)
+        total = files.agg(F.count(F.lit(1)).alias("files_total"))
+        hit = (F.col("min_key") <= F.col("hi")) & (F.col("max_key") >= F.col("lo"))
+        per = (
+            files.crossJoin(F.broadcast(ranges))
+            .groupBy("range_name")
+            .agg(F.count_if(hit).alias("files_read"), F.sum(F.when(hit, F.col("n_rows")).otherwise(0)).alias("rows_read"))
+        )
+        rows = spark.read.parquet(path).select(key)
+        matching = (
+            rows.crossJoin(F.broadcast(ranges))
+            .where(F.col(key).between(F.col("lo"), F.col("hi")))
+            .groupBy("range_name")
+            .agg(F.count(F.lit(1)).alias("rows_matching"))
+        )
+        part = (
+            per.join(matching, "range_name", "left")
+            .crossJoin(F.broadcast(total))
+            .select(
+                F.lit(name).alias("layout"), "range_name", F.col("files_total").cast("bigint"),
+                F.col("files_read").cast("bigint"), F.col("rows_read").cast("bigint"),
+                F.coalesce("rows_matching", F.lit(0)).cast("bigint").alias("rows_matching"),
+            )
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def layout_file_pruning_report(spark: SparkSession, base: str) -> DataFrame:
+    """Files and rows a goods_id range scan must read on order lines written as
+    they arrive versus clustered on (goods_id, order_id, line_no), for a narrow,
+    a medium and a wide range of goods ids (1%, 10% and 50% of the id span)."""
+    lines = Tables(spark, base).purchase_lines
+    folder = job_dir(spark, "lines_pruning")
+    sinks.write_parallel(lines, f"{folder}/as_loaded", PRUNING_FILES)
+    lo.write_sorted(lines, f"{folder}/clustered", ["goods_id", "order_id", "line_no"], files=PRUNING_FILES)
+    span = lines.agg(F.min("goods_id").alias("g0"), F.max("goods_id").alias("g1"))
+    width = F.col("g1") - F.col("g0")
+    ranges = span.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(label).alias("range_name"),
+                        F.col("g0").alias("lo"),
+                        (F.col("g0") + F.floor(width * F.lit(share))).cast("bigint").alias("hi"),
+                    )
+                    for label, share in (("narrow", 0.01), ("medium", 0.1), ("wide", 0.5))
+                ]
+            )
+        )
+    )
+    return file_pruning(spark, {"as_loaded": f"{folder}/as_loaded", "clustered": f"{folder}/clustered"}, "goods_id", ranges)
