@@ -67,30 +67,45 @@ def partition_summary(df: DataFrame, part: str, cols: list[str]) -> DataFrame:
     return df.groupBy(part).agg(*aggs)
 
 
+def _dir_of_file() -> Column:
+    return F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+
+
+def _value_filter(col: str, values: set) -> Column:
+    known = [v for v in values if v is not None]
+    cond = F.col(col).isin(known) if known else F.lit(False)
+    return cond | F.col(col).isNull() if None in values else cond
+
+
 def update_partitions(spark: SparkSession, path: str, part: str, pred: Column, assignments: dict[str, Column]) -> None:
     """UPDATE on a partitioned table, rewriting only the partitions that hold
     matching rows or receive moved rows."""
     recover(spark, path)
     table = spark.read.parquet(path)
     hit = F.coalesce(pred, F.lit(False))
-    src_dirs = [r["dir"] for r in partition_dirs(table.where(hit)).collect()]
-    if not src_dirs:
-        return
-    # Folders of partitions that moved rows go to (they may not exist yet).
     new_part = assignments.get(part, F.col(part))
-    moved_values = [r[0] for r in table.where(hit).select(new_part.alias("v")).distinct().collect()]
-    affected_values = table.where(hit).select(part).distinct().collect()
-    values = {r[0] for r in affected_values} | set(moved_values)
-    cols = table.columns
-    touched = table.where(F.col(part).isin(list(values)) if None not in values else (F.col(part).isin([v for v in values if v is not None]) | F.col(part).isNull()))
+    # One small query: folders and partition values of matching rows, and the
+    # values they move to.
+    found = (
+        table.where(hit)
+        .select(_dir_of_file().alias("dir"), F.col(part).alias("old"), new_part.alias("new"))
+        .distinct()
+        .collect()
+    )
+    if not found:
+        return
+    values = {r["old"] for r in found} | {r["new"] for r in found}
+    touched = table.where(_value_filter(part, values))
     new_rows = touched.select(
         *[
             (F.when(hit, assignments[c].cast(table.schema[c].dataType)).otherwise(F.col(c)) if c in assignments else F.col(c)).alias(c)
-            for c in cols
+            for c in table.columns
         ]
     )
-    existing_dirs = [r["dir"] for r in partition_dirs(touched).collect()]
-    publish_partitions(spark, path, part, new_rows, sorted(set(src_dirs) | set(existing_dirs)))
+    # Folders of partitions rows move into, when those already exist.
+    moved_to = {r["new"] for r in found} - {r["old"] for r in found}
+    existing = [r["dir"] for r in partition_dirs(table.where(_value_filter(part, moved_to))).collect()] if moved_to else []
+    publish_partitions(spark, path, part, new_rows, sorted({r["dir"] for r in found} | set(existing)))
 
 
 def delete_partitions(spark: SparkSession, path: str, part: str, pred: Column) -> None:
@@ -100,7 +115,7 @@ def delete_partitions(spark: SparkSession, path: str, part: str, pred: Column) -
     table = spark.read.parquet(path)
     hit = F.coalesce(pred, F.lit(False))
     per_dir = (
-        table.select(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("dir"), hit.alias("hit"))
+        table.select(_dir_of_file().alias("dir"), hit.alias("hit"))
         .groupBy("dir")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("hit")).alias("n_hit"))
         .where(F.col("n_hit") > 0)
@@ -110,8 +125,7 @@ def delete_partitions(spark: SparkSession, path: str, part: str, pred: Column) -
         return
     dirs = [r["dir"] for r in per_dir]
     partial = [r["dir"] for r in per_dir if r["n_hit"] < r["n"]]
-    file_dir = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-    keep = table.where(file_dir.isin(partial) & ~hit) if partial else table.limit(0)
+    keep = table.where(_dir_of_file().isin(partial) & ~hit) if partial else table.limit(0)
     publish_partitions(spark, path, part, keep, dirs)
 
 
@@ -128,7 +142,6 @@ def load_partitions(spark: SparkSession, df: DataFrame, path: str, part: str, mo
         return
     table = spark.read.parquet(path)
     values = {r[0] for r in df.select(part).distinct().collect()} | set(replace or [])
-    nn = [v for v in values if v is not None]
-    old = table.where(F.col(part).isin(nn) | (F.col(part).isNull() if None in values else F.lit(False)))
+    old = table.where(_value_filter(part, values))
     dirs = [r["dir"] for r in partition_dirs(old).collect()]
     publish_partitions(spark, path, part, df.repartition(part), dirs)

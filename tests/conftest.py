@@ -38,6 +38,11 @@ def tiny():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="tablekit-case-")
