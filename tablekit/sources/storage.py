@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CONF = "spark.checkpoint.dir"
+# Runtime setting that remembers the private folder made in local mode.
+_LOCAL = "tablekit.local.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -27,10 +29,13 @@ def shared_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    local = spark.conf.get(_LOCAL, None)
+    if local:
+        return local
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="tablekit-")
-        spark.conf.set(_CONF, folder)
-        sc.setCheckpointDir(folder)
+        sc.setCheckpointDir(f"{folder}/checkpoints")
+        spark.conf.set(_LOCAL, folder)
         return folder
     raise RuntimeError(f"set {_CONF} to a folder shared by all executors")
 
