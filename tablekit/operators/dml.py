@@ -50,12 +50,26 @@ def _fail_on_duplicate_keys(source: DataFrame, keys: list[str], what: str) -> Da
 def update_from(target: DataFrame, source: DataFrame, keys: list[str], assignments: dict[str, Column]) -> DataFrame:
     """Update target rows from the matching source row; fail if a row matches twice.
 
-    ``assignments`` may refer to source columns as ``src.<name>``.
+    ``assignments`` may refer to source columns as ``src_<name>``.  The
+    source is reduced to one row per key (with the repeat guard) before a
+    single left join.
     """
     src_cols = [c for c in source.columns if c not in keys]
-    guarded = _fail_on_duplicate_keys(source.select(*keys), keys, "update_from").withColumn("_tk_m", F.lit(True))
-    src = source.select(*keys, *[F.col(c).alias(f"src_{c}") for c in src_cols])
-    joined = target.join(guarded, keys, "left").join(src, keys, "left")
+    src = (
+        source.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("_tk_dup"),
+            *[F.first(F.col(c)).alias(f"src_{c}") for c in src_cols],
+        )
+        .where(
+            F.when(F.col("_tk_dup") > 1, F.raise_error(F.lit("update_from: a source key matches more than once"))).otherwise(
+                F.lit(True)
+            )
+        )
+        .withColumn("_tk_m", F.lit(True))
+        .drop("_tk_dup")
+    )
+    joined = target.join(src, keys, "left")
     hit = F.coalesce(F.col("_tk_m"), F.lit(False))
     return joined.select(
         *[

@@ -102,3 +102,34 @@ def test_replace_partitions_twice_equals_once(spark, scratch):
     got = sorted(map(tuple, spark.read.parquet(target).select("id", "d").collect()))
     want = sorted([(i, i % 4) for i in range(40) if i % 4 in (0, 3)] + [(1000, 1)])
     assert got == want
+
+
+def test_update_from_fails_on_a_repeated_source_key(spark):
+    import pytest
+
+    from tablekit.operators import dml
+
+    target = spark.createDataFrame([(1, True), (2, True)], "k long, active boolean")
+    ok = dml.update_from(target, spark.createDataFrame([(2,)], "k long"), ["k"], {"active": F.lit(False)})
+    assert sorted(map(tuple, ok.collect())) == [(1, True), (2, False)]
+    twice = spark.createDataFrame([(2,), (2,)], "k long")
+    with pytest.raises(Exception):
+        dml.update_from(target, twice, ["k"], {"active": F.lit(False)}).collect()
+
+
+def test_merge_branches_and_repeat_guard(spark):
+    import pytest
+
+    from tablekit.operators import dml
+
+    target = spark.createDataFrame([(1, "a", 1), (2, "b", 1), (3, "c", 1)], "k long, v string, ver int")
+    source = spark.createDataFrame([(2, "B", False), (3, None, True), (4, "D", False), (5, "E", True)], "k long, v string, gone boolean")
+    out = dml.merge(
+        target, source, ["k"],
+        {"v": F.coalesce(F.col("src.v"), F.col("tgt.v")), "ver": F.col("tgt.ver") + 1},
+        F.col("src.gone"),
+        {"v": F.col("src.v"), "ver": F.lit(1)},
+    )
+    assert sorted(map(tuple, out.collect())) == [(1, "a", 1), (2, "B", 2), (4, "D", 1)]
+    with pytest.raises(Exception):
+        dml.merge(target, source.unionByName(source), ["k"], {}, None, {}).collect()
