@@ -7,10 +7,13 @@ partition folders come back to the driver, never rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.sources.sinks import partition_dirs, publish_partitions, recover
+from tablekit.sources.storage import Files
 
 
 def range_label(col: str, bounds: list, labels: list[str], below: str, overflow: str, null: str) -> Column:
@@ -129,19 +132,37 @@ def delete_partitions(spark: SparkSession, path: str, part: str, pred: Column) -
     publish_partitions(spark, path, part, keep, dirs)
 
 
+_PLAIN = re.compile(r"^[A-Za-z0-9 _.+-]*$")
+
+
+def _known_dirs(spark: SparkSession, path: str, part: str, values: set) -> list[str] | None:
+    """Existing folders of ``values`` named directly (``col=value``), or None
+    when a value would need path escaping and the table must be consulted."""
+    names = []
+    for v in values:
+        text = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
+        if not _PLAIN.match(text) or text == "":
+            return None
+        names.append(f"{part}={text}")
+    fs = Files(spark, path)
+    return [n for n in names if fs.exists(f"{path}/{n}")]
+
+
 def load_partitions(spark: SparkSession, df: DataFrame, path: str, part: str, mode: str = "append", replace: list | None = None) -> None:
     """Load rows into a partitioned table.
 
     ``append`` adds files; ``replace`` makes ``df`` the whole content of the
     partitions it covers plus the partition values listed in ``replace``
-    (which end up empty if ``df`` has none of their rows).
+    (which end up empty if ``df`` has none of their rows).  Only the folders
+    of those values are looked up, not the whole table.
     """
     recover(spark, path)
     if mode == "append":
         df.repartition(part).write.mode("append").partitionBy(part).parquet(path)
         return
-    table = spark.read.parquet(path)
     values = {r[0] for r in df.select(part).distinct().collect()} | set(replace or [])
-    old = table.where(_value_filter(part, values))
-    dirs = [r["dir"] for r in partition_dirs(old).collect()]
+    dirs = _known_dirs(spark, path, part, values)
+    if dirs is None:
+        old = spark.read.parquet(path).where(_value_filter(part, values))
+        dirs = [r["dir"] for r in partition_dirs(old).collect()]
     publish_partitions(spark, path, part, df.repartition(part), dirs)
