@@ -57,8 +57,9 @@ def hot_keys(df: DataFrame, keys: list[str], share: float) -> DataFrame:
 
     At most ``1 / share`` keys qualify, so the result has a proven size bound.
     """
-    total = df.agg(F.count(F.lit(1)).alias("_tk_total"))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_tk_n"))
+    # The total comes from the per-key counts, not from another scan.
+    total = counts.agg(F.sum("_tk_n").alias("_tk_total"))
     return (
         counts.crossJoin(F.broadcast(total))
         .where(F.col("_tk_n") >= F.col("_tk_total") * F.lit(share))
@@ -81,8 +82,8 @@ def salted_join(
     Works for ``inner`` and ``left`` joins; the result equals the plain join.
     """
     # At most 1 / hot_share keys: computed once and broadcast.
-    found = hot_keys(left, keys, hot_share).collect()
-    hot = F.broadcast(left.sparkSession.createDataFrame(found, hot_keys(left, keys, hot_share).schema))
+    hot_df = hot_keys(left, keys, hot_share)
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_df.collect(), hot_df.schema))
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     probe = left.join(hot, keys, "left").withColumn(
         "_tk_salt", F.when(F.col("_tk_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
