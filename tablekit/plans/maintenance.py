@@ -103,18 +103,22 @@ SELECT {', '.join(LINE_COLUMNS)}, count(*) AS copies FROM purchase_lines GROUP B
 
 
 def purchase_violations(t: Tables) -> DataFrame:
+    """Rule violations of order headers and lines; each table's key and check
+    rules share one grouped pass."""
     p, lines = t.purchases, t.purchase_lines
-    return dml.validate(
+    keyed = dml.key_and_check_violations(
+        p, ["order_id"], "order_unique", "order_amount_check", F.col("total_amount") >= 0
+    ).unionByName(
+        dml.key_and_check_violations(lines, ["order_id", "line_no"], "line_unique", "line_qty_check", F.col("qty") > 0)
+    )
+    refs = dml.validate(
         [
-            ("order_unique", dml.unique_violations(p, ["order_id"])),
-            ("order_amount_check", dml.check_violations(p, F.col("total_amount") >= 0, ["order_id"])),
             ("order_member_ref", dml.reference_violations(p, "member_id", t.members, "member_id")),
             ("order_shop_ref", dml.reference_violations(p, "shop_id", t.shops, "shop_id")),
-            ("line_unique", dml.unique_violations(lines, ["order_id", "line_no"])),
             ("line_order_ref", dml.reference_violations(lines, "order_id", p, "order_id")),
-            ("line_qty_check", dml.check_violations(lines, F.col("qty") > 0, ["order_id", "line_no"])),
         ]
     )
+    return keyed.select("rule", F.col("row_key").cast("string"), F.col("n_rows").cast("bigint")).unionByName(refs)
 
 
 class LoadRejected(RuntimeError):
