@@ -152,27 +152,6 @@ def check_violations(df: DataFrame, check: Column, key_cols: list[str]) -> DataF
     )
 
 
-def key_and_check_violations(
-    df: DataFrame, keys: list[str], unique_rule: str, check_rule: str, check: Column
-) -> DataFrame:
-    """Uniqueness of ``keys`` and a row check in one grouped pass: rows
-    ``(rule, row_key, n_rows)`` for keys on more than one row (NULL keys
-    pass) and for keys with rows failing ``check`` (NULL passes)."""
-    grouped = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_tk_n"), F.count_if(~F.coalesce(check, F.lit(True))).alias("_tk_bad")
-    )
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
-    repeated = grouped.where(complete & (F.col("_tk_n") > 1)).select(
-        F.lit(unique_rule).alias("rule"), key_text(*keys).alias("row_key"), F.col("_tk_n").alias("n_rows")
-    )
-    failing = grouped.where(F.col("_tk_bad") > 0).select(
-        F.lit(check_rule).alias("rule"), key_text(*keys).alias("row_key"), F.col("_tk_bad").alias("n_rows")
-    )
-    return repeated.unionByName(failing)
-
-
 def reference_violations(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Non-NULL values of ``col`` absent from ``parent``."""
     keys = parent.select(F.col(parent_col).alias(col)).distinct()
