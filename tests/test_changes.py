@@ -159,3 +159,25 @@ def test_versioned_outcomes_follow_the_chain(spark):
         else:
             want[seq] = ("stale", v[oid])
     assert got == want
+
+
+def test_conformed_split_holds_every_row_once(spark, scratch):
+    feed = spark.createDataFrame(_feed(120, 21), FEED)
+    both = ch.write_conformed(spark, feed, f"{scratch}/typed", f"{scratch}/quarantine")
+    typed = spark.read.parquet(f"{scratch}/typed")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine")
+    assert typed.where(F.col("error").isNotNull()).count() == 0
+    assert quarantine.where(F.col("error").isNull()).count() == 0
+    assert sorted(r[0] for r in both.select("change_seq").collect()) == sorted(r[0] for r in feed.select("change_seq").collect())
+
+
+def test_assigned_keys_are_unique_gapless_and_new(spark):
+    rows = [r[:1] + (None,) + r[2:] if r[2].strip().upper() == "I" else r for r in _feed(200, 33)]
+    feed = spark.createDataFrame(rows, FEED)
+    orders = spark.createDataFrame([(1, 10, "PAID", Decimal("5.00"))], "order_id bigint, member_id bigint, status string, total_amount decimal(18,2)")
+    out = ch.assign_keys(spark, orders, feed).collect()
+    top = max([1] + [r[1] for r in rows if r[1] is not None])
+    keys = sorted(r["new_order_id"] for r in out)
+    assert keys == list(range(top + 1, top + 1 + len(keys)))
+    inserts = {r[0] for r in rows if r[2].strip().upper() == "I" and r[8] is not None and (r[6] is None or r[6].strip() in ("100.00", "2,000"))}
+    assert {r["change_seq"] for r in out} == inserts
