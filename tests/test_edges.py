@@ -30,3 +30,12 @@ def test_band_join_refuses_intervals_wider_than_the_bin_cap(spark):
     wide = jn.band_join(left, right, ["g"], F.col("t") - F.expr("INTERVAL 400 DAYS"), F.col("t"), "p", max_bins=64)
     with pytest.raises(Exception):
         wide.collect()
+
+
+def test_profiles_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "k long, s string, x double")
+    stats = {r["column_name"]: r for r in st.column_stats(empty).collect()}
+    assert all(r["n_rows"] == 0 and r["n_distinct"] == 0 and r["min_value"] is None for r in stats.values())
+    assert st.equal_height(empty, "x", 10).count() == 0
+    cf = st.clustering_factor(empty, "k", F.floor(F.col("x"))).first()
+    assert (cf["n_rows"], cf["clustering_factor"]) == (0, 0)
