@@ -17,10 +17,13 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.near_texts import ngram_sets
 from tablekit.sources.storage import job_dir
 
 # Labelled documents of each class that ``fit`` learns from, at most.
@@ -102,6 +105,26 @@ def _document_terms(words: set[str]) -> set[str]:
     return stems | {f" {w} " for w in words}
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Leaves one of nearly equal texts, which would make their rare words look
+    telling.  Texts that share 80% of their passages have the same smallest hash
+    of a passage under one of three hash functions in 99 of 100 cases."""
+    multipliers = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = ngram_sets(pc.fill_null(batch.column("text"), ""), 5)
+            least = np.array([(g[:, None] * multipliers).min(axis=0) if len(g) else np.zeros(3, np.uint64) for g in sets])
+            marks = [pa.array(m) for m in least.reshape(-1, 3).T.copy().view(np.int64)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *marks], [*batch.schema.names, "m0", "m1", "m2"])
+
+    sample = sample.select("text", "toxic")
+    marked = sample.mapInArrow(run, "text string, toxic int, m0 bigint, m1 bigint, m2 bigint")
+    for mark in ("m0", "m1", "m2"):
+        marked = marked.dropDuplicates([mark, "toxic"])
+    return marked.select("text", "toxic")
+
+
 def _count_terms(sample: DataFrame) -> DataFrame:
     """Toxic and clean documents that hold each term; rare terms stay behind."""
 
@@ -191,7 +214,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, seed: int = 7)
     """Learns a lexicon from ``docs`` (doc_id, text) whose ``labels`` (doc_id, toxic) are 0 or 1.
 
     At most ``SAMPLE_PER_CLASS`` documents of each class are used, drawn by a
-    hash of their ids; exact copies count once.  Without toxic or without
+    hash of their ids; copies and near copies count once.  Without toxic or without
     clean examples the lexicon is empty and every score 0.
     """
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -200,7 +223,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, seed: int = 7)
     folder = f"{job_dir(spark, 'toxicity')}/sample"
     # The chosen ids are at most two times SAMPLE_PER_CLASS rows.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
-    sample.dropDuplicates(["text", "toxic"]).write.parquet(folder)
+    _without_copies(sample).write.parquet(folder)
     sample = spark.read.parquet(folder)
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     n_clean, n_toxic = totals.get(0, 0), totals.get(1, 0)
@@ -209,7 +232,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, seed: int = 7)
     folder = f"{job_dir(spark, 'toxicity')}/terms"
     _count_terms(sample).where("toxic >= 2").write.parquet(folder)
     terms = spark.read.parquet(folder)
-    # A term stays if chance would give fewer than one of all terms such a
+    # A term stays if it is in one of 200 toxic documents and chance would give fewer than one of all terms such a
     # share of toxic documents (Chernoff's bound for a binomial share).
     n, usual = F.col("toxic") + F.col("clean"), n_toxic / (n_toxic + n_clean)
     share = F.col("toxic") / n
@@ -217,7 +240,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, seed: int = 7)
         F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - usual))
     ).otherwise(0.0)
     terms = (
-        terms.where((evidence > math.log(terms.count() + 1)) & (share > 4 * usual / (1 + 3 * usual)))
+        terms.where((F.col("toxic") * 200 >= n_toxic) & (evidence > math.log(terms.count() + 1)) & (share > 4 * usual / (1 + 3 * usual)))
         .orderBy(evidence.desc(), "term")
         .limit(LEXICON_SIZE)
         .collect()
