@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 # Pieces whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 600_000
 
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15
@@ -74,15 +74,20 @@ class PerfectHash:
     """Places n different keys in n slots, each found by one probe.
 
     Keys fall into small buckets; starting with the fullest, each bucket gets
-    the first displacement that puts all its keys in free slots.
+    the first displacement that puts all its keys in free slots.  Finding the
+    displacements takes seconds, using known ones (``shift``) does not.
     """
 
-    def __init__(self, keys: list[bytes], per_bucket: int = 4):
+    def __init__(self, keys: list[bytes], shift: np.ndarray | None = None, per_bucket: int = 4):
         self.n, self.buckets = len(keys), len(keys) // per_bucket + 1
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, self.n)
-        self.shift = np.zeros(self.buckets, np.uint64)
-        self.slot = np.zeros(self.n, np.int64)
         bucket = (hashes % np.uint64(self.buckets)).astype(np.int64)
+        self.shift = self._find_shifts(hashes, bucket) if shift is None else shift
+        self.slot = self._place(hashes, self.shift[bucket])
+        self._shift = self.shift.tolist()
+
+    def _find_shifts(self, hashes: np.ndarray, bucket: np.ndarray) -> np.ndarray:
+        shift = np.zeros(self.buckets, np.uint64)
         order = np.argsort(bucket, kind="stable")
         sizes = np.bincount(bucket, minlength=self.buckets)
         ends = np.cumsum(sizes)
@@ -101,11 +106,11 @@ class PerfectHash:
                     fits &= (ranked[:, 1:] != ranked[:, :-1]).all(axis=1)
                 if fits.any():
                     first = int(fits.argmax())
-                    self.shift[b], self.slot[members] = shifts[first], places[first]
+                    shift[b] = shifts[first]
                     free[places[first]] = False
                     break
                 low, tries = low + tries, min(tries * 4, 16_384)
-        self._shift = self.shift.tolist()
+        return shift
 
     def _place(self, hashes: np.ndarray, shifts: np.ndarray) -> np.ndarray:
         with np.errstate(over="ignore"):
@@ -121,18 +126,32 @@ class PerfectHash:
         return (x ^ (x >> 29)) % self.n
 
 
+def _tokens(ranks: bytes) -> dict[bytes, int]:
+    rows = (line.split() for line in ranks.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in rows}
+
+
+@functools.lru_cache(maxsize=2)
+def hash_shifts(ranks: bytes) -> bytes:
+    """Displacements of the vocabulary's perfect hash, found once and sent with the tasks."""
+    return PerfectHash(list(_tokens(ranks))).shift.tobytes()
+
+
+@functools.lru_cache(maxsize=2)
+def _bytes_of(ranks: bytes) -> dict[int, bytes]:
+    return {i: token for token, i in _tokens(ranks).items()}
+
+
 class Vocabulary:
-    """Token ids of pieces, and bytes of token ids."""
+    """Token ids of pieces."""
 
-    def __init__(self, ranks: bytes):
-        rows = [line.split() for line in ranks.splitlines() if line.strip()]
-        ids = {base64.b64decode(token): int(rank) for token, rank in rows}
+    def __init__(self, ranks: bytes, shift: bytes):
+        ids = _tokens(ranks)
         tokens = list(ids)
-        self.hash = PerfectHash(tokens)
+        self.hash = PerfectHash(tokens, np.frombuffer(shift, np.uint64))
         self.at: list[tuple[bytes, int]] = [(b"", 0)] * len(tokens)
         for token, slot in zip(tokens, self.hash.slot.tolist()):
             self.at[slot] = (token, ids[token])
-        self.bytes_of = {i: token for token, i in ids.items()}
         self.single = [ids[bytes([b])] for b in range(256)]
         # Two neighbouring tokens merge when their joined bytes are a token.
         self.merged = {
@@ -192,19 +211,19 @@ class _Pieces(dict):
 
 
 @functools.lru_cache(maxsize=2)
-def _pieces(ranks: bytes) -> _Pieces:
-    return _Pieces(Vocabulary(ranks))
+def _pieces(ranks: bytes, shift: bytes) -> _Pieces:
+    return _Pieces(Vocabulary(ranks, shift))
 
 
-def encode_text(text: str, ranks: bytes) -> bytes:
-    pieces = _pieces(ranks)
+def encode_text(text: str, ranks: bytes, shift: bytes) -> bytes:
+    pieces = _pieces(ranks, shift)
     if len(pieces) > REMEMBERED_PIECES:
         pieces.clear()
     return b"".join(map(pieces.__getitem__, split_text(text)))
 
 
 def decode_ids(ids: bytes, ranks: bytes) -> bytes:
-    return b"".join(map(_pieces(ranks).vocabulary.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    return b"".join(map(_bytes_of(ranks).__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
@@ -236,7 +255,8 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
     tokens are ordinary text.  A column already called ``ids`` is replaced;
     all others, repeated rows included, pass unchanged.
     """
-    return _with_binary(docs, text, ids, lambda t: encode_text(t or "", ranks))
+    shift = hash_shifts(ranks)
+    return _with_binary(docs, text, ids, lambda t: encode_text(t or "", ranks, shift))
 
 
 def decode(tokens: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
