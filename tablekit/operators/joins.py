@@ -63,7 +63,7 @@ def hot_keys(df: DataFrame, keys: list[str], share: float) -> DataFrame:
     return (
         counts.crossJoin(F.broadcast(total))
         .where(F.col("_tk_n") >= F.col("_tk_total") * F.lit(share))
-        .select(*keys, F.lit(True).alias("_tk_hot"))
+        .select(*keys, (F.col("_tk_n") / F.col("_tk_total")).alias("_tk_share"))
     )
 
 
@@ -72,10 +72,13 @@ def salted_join(
     right: DataFrame,
     keys: list[str],
     how: str = "inner",
-    salts: int = 32,
+    salts: int | None = None,
     hot_share: float = 0.002,
 ) -> DataFrame:
-    """Equi-join whose hot probe keys are spread over ``salts`` tasks.
+    """Equi-join whose hot probe keys are spread over several tasks.
+
+    A key gets ``salts`` slices, or by default as many as make each slice half
+    an average shuffle partition, so slices stay small as tables grow.
 
     Probe rows of a hot key get a salt from a hash of the whole row; the build
     rows of hot keys are copied once per salt.  Cold keys join as usual.
@@ -84,14 +87,18 @@ def salted_join(
     # At most 1 / hot_share keys: computed once and broadcast.
     hot_df = hot_keys(left, keys, hot_share)
     hot = F.broadcast(left.sparkSession.createDataFrame(hot_df.collect(), hot_df.schema))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = F.lit(salts) if salts else F.ceil(F.col("_tk_share") * 2 * partitions) + 1
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     probe = left.join(hot, keys, "left").withColumn(
-        "_tk_salt", F.when(F.col("_tk_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
-    ).drop("_tk_hot")
+        "_tk_salt", F.when(F.col("_tk_share").isNotNull(), F.pmod(row_hash, slices)).otherwise(F.lit(0)).cast("int")
+    ).drop("_tk_share")
     build = right.join(hot, keys, "left").withColumn(
         "_tk_salt",
-        F.explode(F.when(F.col("_tk_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_tk_hot")
+        F.explode(
+            F.when(F.col("_tk_share").isNotNull(), F.sequence(F.lit(0), (slices - 1).cast("int"))).otherwise(F.array(F.lit(0)))
+        ),
+    ).drop("_tk_share")
     return probe.join(build, [*keys, "_tk_salt"], how).drop("_tk_salt")
 
 
@@ -102,40 +109,41 @@ def band_join(
     lo: Column,
     hi: Column,
     point: str,
-    unit: str = "day",
-    max_bins: int = 64,
+    longest_days: int | None = None,
 ) -> DataFrame:
     """Pairs with equal ``keys`` where ``lo <= right.point < hi``.
 
-    Both sides are binned by calendar ``unit``; each left interval is copied
-    into the bins it spans (at most ``max_bins``, else the job fails), and the
-    pairs are found by an equi-join on (keys, bin) plus the exact condition.
-    Binning also splits hot keys across tasks.
+    Both sides are binned by time, and the pairs are found by an equi-join on
+    (keys, bin) plus the exact condition, which also splits hot keys across
+    tasks.  Bins are one day wide; intervals of eight days and more use bins
+    eight times as wide, and so on, so that none spans more than about nine
+    bins.  ``longest_days`` is the longest interval if known; otherwise one
+    pass over ``left`` finds it.
     """
-    step = F.expr(f"INTERVAL 1 {unit.upper()}")
-    first = F.date_trunc(unit, lo)
-    last = F.date_trunc(unit, hi)
-    l = left.withColumn("_tk_lo", lo).withColumn("_tk_hi", hi)
-    l = l.withColumn(
-        "_tk_bin",
-        F.explode(
-            F.when(
-                F.col("_tk_lo").isNull() | F.col("_tk_hi").isNull() | (F.col("_tk_hi") <= F.col("_tk_lo")),
-                F.array_remove(F.array(first), first),
-            ).otherwise(
-                F.when(
-                    F.size(F.sequence(first, last, step)) <= F.lit(max_bins), F.sequence(first, last, step)
-                ).otherwise(F.raise_error(F.lit(f"interval spans more than {max_bins} bins")))
-            )
-        ),
+    day = lambda c: F.unix_date(F.to_date(c))
+    l = left.withColumn("_tk_lo", lo).withColumn("_tk_hi", hi).where(F.col("_tk_lo") < F.col("_tk_hi"))
+    days = day(F.col("_tk_hi")) - day(F.col("_tk_lo"))
+    if longest_days is None:
+        longest_days = l.agg(F.max(days)).first()[0] or 0
+    widths = [1]
+    while widths[-1] * 8 <= longest_days:
+        widths.append(widths[-1] * 8)
+    width = F.lit(1)
+    for w in widths[1:]:
+        width = F.when(days >= w, F.lit(w)).otherwise(width)
+    bin_of = lambda c, w: F.floor(day(F.col(c)) / w)
+    l = l.withColumn("_tk_width", width).withColumn(
+        "_tk_bin", F.explode(F.sequence(bin_of("_tk_lo", F.col("_tk_width")), bin_of("_tk_hi", F.col("_tk_width"))))
     )
-    r = right.where(F.col(point).isNotNull()).withColumn("_tk_bin", F.date_trunc(unit, F.col(point)))
+    r = right.where(F.col(point).isNotNull()).withColumn("_tk_width", F.explode(F.array(*map(F.lit, widths))))
+    r = r.withColumn("_tk_bin", bin_of(point, F.col("_tk_width")))
     cond = [l[k] == r[k] for k in keys] + [
+        l["_tk_width"] == r["_tk_width"],
         l["_tk_bin"] == r["_tk_bin"],
         r[point] >= l["_tk_lo"],
         r[point] < l["_tk_hi"],
     ]
-    return l.join(r, cond, "inner").drop(l["_tk_bin"]).drop(r["_tk_bin"]).drop("_tk_lo", "_tk_hi")
+    return l.join(r, cond, "inner").drop(l["_tk_bin"], r["_tk_bin"], l["_tk_width"], r["_tk_width"]).drop("_tk_lo", "_tk_hi")
 
 
 def asof_join(

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.sources.sinks import partition_dirs, publish_partitions, recover
+from tablekit.sources.sinks import file_folder, folder_of_row, partition_dirs, publish_partitions, recover
 from tablekit.sources.storage import Files
 
 
@@ -70,10 +70,6 @@ def partition_summary(df: DataFrame, part: str, cols: list[str]) -> DataFrame:
     return df.groupBy(part).agg(*aggs)
 
 
-def _dir_of_file() -> Column:
-    return F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-
-
 def _value_filter(col: str, values: set) -> Column:
     known = [v for v in values if v is not None]
     cond = F.col(col).isin(known) if known else F.lit(False)
@@ -91,7 +87,7 @@ def update_partitions(spark: SparkSession, path: str, part: str, pred: Column, a
     # values they move to.
     found = (
         table.where(hit)
-        .select(_dir_of_file().alias("dir"), F.col(part).alias("old"), new_part.alias("new"))
+        .select(folder_of_row().alias("dir"), F.col(part).alias("old"), new_part.alias("new"))
         .distinct()
         .collect()
     )
@@ -107,8 +103,8 @@ def update_partitions(spark: SparkSession, path: str, part: str, pred: Column, a
     )
     # Folders of partitions rows move into, when those already exist.
     moved_to = {r["new"] for r in found} - {r["old"] for r in found}
-    existing = [r["dir"] for r in partition_dirs(table.where(_value_filter(part, moved_to))).collect()] if moved_to else []
-    publish_partitions(spark, path, part, new_rows, sorted({r["dir"] for r in found} | set(existing)))
+    existing = partition_dirs(table.where(_value_filter(part, moved_to))) if moved_to else []
+    publish_partitions(spark, path, part, new_rows, sorted({file_folder(r["dir"]) for r in found} | set(existing)))
 
 
 def delete_partitions(spark: SparkSession, path: str, part: str, pred: Column) -> None:
@@ -118,7 +114,7 @@ def delete_partitions(spark: SparkSession, path: str, part: str, pred: Column) -
     table = spark.read.parquet(path)
     hit = F.coalesce(pred, F.lit(False))
     per_dir = (
-        table.select(_dir_of_file().alias("dir"), hit.alias("hit"))
+        table.select(folder_of_row().alias("dir"), hit.alias("hit"))
         .groupBy("dir")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("hit")).alias("n_hit"))
         .where(F.col("n_hit") > 0)
@@ -128,8 +124,8 @@ def delete_partitions(spark: SparkSession, path: str, part: str, pred: Column) -
         return
     dirs = [r["dir"] for r in per_dir]
     partial = [r["dir"] for r in per_dir if r["n_hit"] < r["n"]]
-    keep = table.where(_dir_of_file().isin(partial) & ~hit) if partial else table.limit(0)
-    publish_partitions(spark, path, part, keep, dirs)
+    keep = table.where(folder_of_row().isin(partial) & ~hit) if partial else table.limit(0)
+    publish_partitions(spark, path, part, keep, [file_folder(d) for d in dirs])
 
 
 _PLAIN = re.compile(r"^[A-Za-z0-9 _.+-]*$")
@@ -164,5 +160,5 @@ def load_partitions(spark: SparkSession, df: DataFrame, path: str, part: str, mo
     dirs = _known_dirs(spark, path, part, values)
     if dirs is None:
         old = spark.read.parquet(path).where(_value_filter(part, values))
-        dirs = [r["dir"] for r in partition_dirs(old).collect()]
+        dirs = partition_dirs(old)
     publish_partitions(spark, path, part, df.repartition(part), dirs)

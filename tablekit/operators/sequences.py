@@ -40,7 +40,8 @@ def along_keys(
     the key; ``ffill_<c>``: latest non-NULL ``c`` up to this row;
     ``run_<c>``: running sum of ``c``; ``run_count``: running row count.
     """
-    base = df.withColumn(BUCKET, bucket)
+    # Inside a struct NULL equals NULL, so rows without a time keep their bucket.
+    base = df.withColumn(BUCKET, F.struct(bucket))
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -96,7 +97,9 @@ def along_keys(
         new_cols.append(F.coalesce(F.col(f"_tk_f_{c}"), F.col(f"_tk_cf_{c}")).alias(f"ffill_{c}"))
     for c in sums:
         t = df.schema[c].dataType
-        total = F.col(f"_tk_s_{c}") + F.coalesce(F.col(f"_tk_ct_{c}"), F.lit(0))
+        # Either part may lack values; the total is NULL only before the first one.
+        inside, carried = F.col(f"_tk_s_{c}"), F.col(f"_tk_ct_{c}")
+        total = F.coalesce(inside + carried, inside, carried)
         if t.typeName() == "decimal":
             total = total.cast(f"decimal({min(38, t.precision + 10)},{t.scale})")
         new_cols.append(total.alias(f"run_{c}"))

@@ -19,7 +19,7 @@ from tablekit.functions.conform import op_code, parse_amount
 from tablekit.operators.dml import versioned_outcomes
 from tablekit.operators.ordering import global_positions
 from tablekit.plans.common import Tables
-from tablekit.sources.sinks import publish_table
+from tablekit.sources.sinks import publish_table, recover
 from tablekit.sources.storage import job_dir
 
 CONFORMED_COLUMNS = [
@@ -140,6 +140,7 @@ def initial_state(purchases: DataFrame) -> DataFrame:
 def apply_changes_to(spark: SparkSession, target: str, changes: DataFrame) -> DataFrame:
     """Apply raw ``changes`` to the order table at ``target`` in one pass:
     the next state is staged beside it and then published."""
+    recover(spark, target)
     current = spark.read.parquet(target)
     publish_table(spark, apply_summary(current, summarize(applicable(conform(changes)))), target)
     return spark.read.parquet(target)
@@ -198,10 +199,17 @@ def versioned_edits(spark: SparkSession, purchases: DataFrame, changes: DataFram
     outcomes = versioned_outcomes(edits, purchases, "order_id", ["changed_at", "change_seq"], "expected_version", "row_version")
     publish_table(spark, outcomes, f"{folder}/outcomes")
     out = spark.read.parquet(f"{folder}/outcomes")
-    final = out.where(F.col("outcome") == "applied").groupBy("order_id").agg(F.max("version_after").alias("_tk_v"))
-    updated = purchases.join(final, "order_id", "left").withColumn(
-        "row_version", F.coalesce(F.col("_tk_v"), F.col("row_version"))
-    ).drop("_tk_v")
+    # The last applied value of each attribute stands; an edit that leaves one
+    # out keeps what was there.
+    applied = out.where(F.col("outcome") == "applied").select("change_seq", "order_id", "version_after")
+    last = lambda c: F.max_by(c, F.when(F.col(c).isNotNull(), F.col("version_after"))).alias(f"_tk_{c}")
+    final = applied.join(edits, ["change_seq", "order_id"]).groupBy("order_id").agg(
+        F.max("version_after").alias("_tk_row_version"), *map(last, ATTRIBUTES)
+    )
+    new = {"row_version": "row_version"} | ATTRIBUTES
+    updated = purchases.join(final, "order_id", "left").withColumns(
+        {to: F.coalesce(F.col(f"_tk_{c}"), F.col(to)).cast(purchases.schema[to].dataType) for c, to in new.items()}
+    ).select(purchases.columns)
     publish_table(spark, updated, f"{folder}/orders")
     publish_table(spark, out.where(F.col("outcome") == "stale").join(edits, ["change_seq", "order_id"]), f"{folder}/stale")
     return out.select("change_seq", "order_id", "outcome", F.col("version_after").cast("int"))

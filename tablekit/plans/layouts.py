@@ -71,6 +71,8 @@ def layout_lines_clustered(spark: SparkSession, base: str) -> DataFrame:
     """Order lines rewritten in non-overlapping (goods_id, order_id, line_no) ranges."""
     target = job_dir(spark, "lines_by_goods")
     lo.write_sorted(Tables(spark, base).purchase_lines, target, ["goods_id", "order_id", "line_no"], rows_per_file=500_000)
+    # Which files a range of goods needs, for those who plan reads or checks.
+    lo.file_key_ranges(spark, target, "goods_id").write.parquet(f"{target}._ranges")
     return spark.read.parquet(target).select(*LINE_COLUMNS)
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekit.functions.conform import strip_space
 from tablekit.operators.joins import broadcast_if_small, rank_within
 from tablekit.operators.ordering import global_positions, ntile_of_position
 from tablekit.plans.common import Tables, money_avg, money_sum, month_start, top_category_map, year_range
@@ -31,7 +32,7 @@ def flagship_top_members(spark: SparkSession, base: str) -> DataFrame:
         .groupBy("member_id")
         .agg(F.count(F.lit(1)).alias("n_orders"), money_sum("total_amount").alias("total_spend"))
     )
-    members = t.members.select("member_id", F.upper(F.trim(F.col("grade"))).alias("grade"))
+    members = t.members.select("member_id", F.upper(strip_space("grade")).alias("grade"))
     top = rank_within(spend.join(members, "member_id"), ["grade"], [("total_spend", "desc"), "member_id"], 3)
     return top.select("grade", "member_id", "n_orders", "total_spend", F.col("rn").cast("int"))
 

@@ -12,8 +12,9 @@ target is assumed.
 from __future__ import annotations
 
 import json
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.sources.storage import Files
@@ -91,11 +92,19 @@ def publish_table(spark: SparkSession, df: DataFrame, target: str, partition_by=
     _run_publish(fs, target, plan)
 
 
-def partition_dirs(df: DataFrame) -> DataFrame:
-    """Distinct partition folder names (``col=value``) that rows of ``df`` come from."""
-    return df.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1).alias("dir")
-    ).distinct()
+def folder_of_row() -> Column:
+    """Name of the partition folder a row was read from, as it stands in URLs."""
+    return F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+
+
+def file_folder(name: str) -> str:
+    """Folder name on the file system for one from ``folder_of_row``."""
+    return unquote(name)
+
+
+def partition_dirs(df: DataFrame) -> list[str]:
+    """Partition folders (``col=value``) that rows of ``df`` come from."""
+    return [file_folder(r["dir"]) for r in df.select(folder_of_row().alias("dir")).distinct().collect()]
 
 
 def publish_partitions(

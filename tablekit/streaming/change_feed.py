@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.plans.changes import applicable, apply_summary, conform, merge_summaries, summarize
-from tablekit.sources.sinks import publish_table
+from tablekit.sources.sinks import publish_table, recover
 from tablekit.sources.storage import Files
 from tablekit.sources.tables import declared_schema
 
@@ -41,6 +41,9 @@ class ChangeStream:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        # An earlier run may have stopped while it replaced one of these.
+        recover(spark, self.summary)
+        recover(spark, self.orders)
         rows = conform(batch)
         rows.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
         fresh = summarize(applicable(rows))
@@ -81,6 +84,7 @@ def run_change_stream(
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+        recover(spark, job.orders)
         if not Files(spark, job.orders).exists(job.orders):
             publish_table(spark, spark.read.parquet(base_orders), job.orders)
         return job.current()
