@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-# Pieces whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_PIECES = 600_000
+# Pieces whose ids a task remembers before it starts afresh.
+REMEMBERED_PIECES = 250_000
 
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15
@@ -235,8 +235,8 @@ def read_file(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def _with_binary(df: DataFrame, column: str, out: str, convert) -> DataFrame:
-    """``df`` with binary column ``out`` computed from ``column``; null counts as empty."""
+def _with_binary(df: DataFrame, column: str, out: str, convert, forget=lambda: None) -> DataFrame:
+    """``df`` with binary column ``out`` computed from ``column``; ``forget`` runs after each partition."""
     df = df.drop(out) if out != column else df
     at = df.columns.index(column)
 
@@ -244,6 +244,7 @@ def _with_binary(df: DataFrame, column: str, out: str, convert) -> DataFrame:
         for batch in batches:
             made = pa.array([convert(v.as_py()) for v in batch.column(at)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, out])
+        forget()
 
     return df.mapInArrow(run, StructType([*df.schema.fields, StructField(out, BinaryType())]))
 
@@ -256,7 +257,9 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
     all others, repeated rows included, pass unchanged.
     """
     shift = hash_shifts(ranks)
-    return _with_binary(docs, text, ids, lambda t: encode_text(t or "", ranks, shift))
+    # Workers outlive their tasks; what they remember would stay in memory.
+    forget = lambda: _pieces(ranks, shift).clear()
+    return _with_binary(docs, text, ids, lambda t: encode_text(t or "", ranks, shift), forget)
 
 
 def decode(tokens: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:

@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 # Hashed trigrams that a vector counts.
 DIMENSIONS = 8_192
 # Training documents of each language, at most (on average of the draw).
-SAMPLE_PER_LANGUAGE = 1_500
+SAMPLE_PER_LANGUAGE = 1_000
 CENTROIDS_PER_LANGUAGE = 4
 _ROUNDS = 8
 # Texts counted together: as many as keep the count matrix small.

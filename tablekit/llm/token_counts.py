@@ -22,8 +22,8 @@ from tablekit.sources.storage import Files
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
 
-# Words whose counts a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Words whose counts a task remembers before it starts afresh.
+REMEMBERED_WORDS = 300_000
 
 _WORD = re.compile(r"[^ \t-\r]+")
 
@@ -78,6 +78,7 @@ def _count_misses(misses: DataFrame, definition: bytes, version: str) -> DataFra
                 [pa.array([version] * len(counts), pa.string()), batch.column("digest"), pa.array(counts, pa.int64())],
                 ["tokenizer", "digest", "n_tokens"],
             )
+        _tokenizer(definition)[1].clear()  # the worker outlives the task
 
     return misses.mapInArrow(run, CACHE_SCHEMA)
 
