@@ -153,14 +153,13 @@ def check_violations(df: DataFrame, check: Column, key_cols: list[str]) -> DataF
 
 
 def reference_violations(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Non-NULL values of ``col`` absent from ``parent``."""
+    """Non-NULL values of ``col`` absent from ``parent``.
+
+    Rows are counted per value first, so a frequent value joins as one row.
+    """
     keys = parent.select(F.col(parent_col).alias(col)).distinct()
-    return (
-        df.where(F.col(col).isNotNull())
-        .join(keys, col, "left_anti")
-        .groupBy(F.col(col).cast("string").alias("row_key"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-    )
+    counted = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
+    return counted.join(keys, col, "left_anti").select(F.col(col).cast("string").alias("row_key"), "n_rows")
 
 
 def versioned_outcomes(edits: DataFrame, current: DataFrame, key: str, order: list[str], expected: str, version: str) -> DataFrame:

@@ -128,6 +128,35 @@ def delete_partitions(spark: SparkSession, path: str, part: str, pred: Column) -
     publish_partitions(spark, path, part, keep, [file_folder(d) for d in dirs])
 
 
+def compact_partitions(spark: SparkSession, path: str, part: str, rows_per_file: int = 200_000) -> None:
+    """Merge small files: a partition of n rows ends with at most n / ``rows_per_file``
+    files, rounded up.  Partitions that have no more than that keep theirs."""
+    recover(spark, path)
+    table = spark.read.parquet(path)
+    files = table.groupBy(
+        part, folder_of_row().alias("dir"), F.col("_metadata.file_path").alias("file")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    loose = (
+        files.groupBy(part, "dir")
+        .agg(F.count(F.lit(1)).alias("n_files"), F.ceil(F.sum("n") / rows_per_file).alias("n_wanted"))
+        .where(F.col("n_files") > F.col("n_wanted"))
+        .collect()
+    )
+    if not loose:
+        return
+    # One row per partition to rewrite.
+    wanted = spark.createDataFrame([(r["dir"], r["n_wanted"]) for r in loose], "_tk_dir string, _tk_files bigint")
+    rows = (
+        table.where(_value_filter(part, {r[part] for r in loose}))
+        .withColumn("_tk_dir", folder_of_row())
+        .join(F.broadcast(wanted), "_tk_dir")
+        .withColumn("_tk_file", F.pmod(F.xxhash64(*[c for c in table.columns if c != part]), F.col("_tk_files")))
+        .repartitionByRange(sum(r["n_wanted"] for r in loose), part, "_tk_file")
+        .select(table.columns)
+    )
+    publish_partitions(spark, path, part, rows, [file_folder(r["dir"]) for r in loose])
+
+
 _PLAIN = re.compile(r"^[A-Za-z0-9 _.+-]*$")
 
 

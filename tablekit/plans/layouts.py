@@ -269,6 +269,13 @@ SELECT * FROM purchases WHERE order_date BETWEEN DATE '2024-11-01' AND DATE '202
 """
 
 
+def compact_orders(spark: SparkSession, target: str, rows_per_file: int = 200_000) -> DataFrame:
+    """Merge the small files that appends leave in the month-partitioned
+    table; months that are compact keep their files."""
+    pt.compact_partitions(spark, target, "order_month", rows_per_file)
+    return read_month_table(spark, target)
+
+
 def purge_before(spark: SparkSession, target: str, cutoff: dt.date) -> DataFrame:
     """Delete orders before ``cutoff`` from the month-partitioned table."""
     pt.delete_partitions(spark, target, "order_month", F.col("order_date") < F.lit(cutoff))

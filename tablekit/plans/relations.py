@@ -322,7 +322,9 @@ def top_goods_per_category_ties(spark: SparkSession, base: str) -> DataFrame:
     g = Tables(spark, base).goods.select("category_id", "goods_id", "list_price")
     w = Window.partitionBy("category_id").orderBy(*sort_keys([("list_price", "desc")]))
     ranked = g.select("*", F.rank().over(w).alias("rnk"), F.dense_rank().over(w).alias("drnk"))
-    return ranked.where((F.col("rnk") <= 2) | (F.col("drnk") <= 2)).select(
+    # The dense rank never exceeds the rank, so one condition covers both and
+    # lets Spark drop lower rows before the shuffle.
+    return ranked.where(F.col("drnk") <= 2).select(
         "category_id", "goods_id", "list_price", F.col("rnk").cast("int"), F.col("drnk").cast("int")
     )
 

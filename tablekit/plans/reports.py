@@ -17,6 +17,7 @@ from tablekit.operators.joins import broadcast_if_small, rank_within
 from tablekit.operators.ordering import global_positions, ntile_of_position
 from tablekit.plans.common import Tables, money_avg, money_sum, month_start, top_category_map, year_range
 from tablekit.plans.sqltext import avg6
+from tablekit.sources.storage import ensure_checkpoint_dir
 
 # --- top spenders per grade -------------------------------------------------
 
@@ -274,6 +275,9 @@ def member_rfm_snapshot(spark: SparkSession, base: str) -> DataFrame:
         "frequency",
         "monetary",
     )
+    # Five reads follow; the orders are aggregated for the first one only.
+    ensure_checkpoint_dir(spark)
+    per = per.checkpoint()
     total = per.agg(F.count(F.lit(1)).alias("_n"))
     scored = per
     for name, order in (

@@ -12,6 +12,7 @@ target is assumed.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,8 +79,18 @@ def _run_publish(fs: Files, target: str, plan: dict) -> None:
     fs.delete(_manifest(target))
 
 
-def publish_table(spark: SparkSession, df: DataFrame, target: str, partition_by=None) -> None:
-    """Make ``df`` the whole content of ``target`` (which ``df`` may read)."""
+def publish_table(
+    spark: SparkSession,
+    df: DataFrame,
+    target: str,
+    partition_by=None,
+    check: Callable[[DataFrame], object] | None = None,
+) -> None:
+    """Make ``df`` the whole content of ``target`` (which ``df`` may read).
+
+    ``check`` gets the rows as written, before they replace the old ones; if
+    it raises, the old table stays.
+    """
     recover(spark, target)
     fs = Files(spark, target)
     staging = _staging(target)
@@ -87,6 +98,8 @@ def publish_table(spark: SparkSession, df: DataFrame, target: str, partition_by=
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(staging)
+    if check:
+        check(spark.read.schema(df.schema).parquet(staging))
     plan = {"kind": "table", "staging": staging}
     fs.write_text(_manifest(target), json.dumps(plan))
     _run_publish(fs, target, plan)
