@@ -11,11 +11,15 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.ordering import sort_keys
-from tablekit.sources.sinks import publish_table
+from tablekit.sources.sinks import file_name_of_row, publish_files, publish_table, recover
+from tablekit.sources.storage import ensure_checkpoint_dir
 
 
 def _files_for(df: DataFrame, rows_per_file: int | None, files: int | None) -> int:
@@ -35,6 +39,57 @@ def write_sorted(df: DataFrame, path: str, keys, files: int | None = None, rows_
     publish_table(df.sparkSession, out, path)
 
 
+def refresh_sorted(
+    spark: SparkSession, path: str, keys: list[str], arriving: DataFrame, gone: DataFrame, rows_per_file: int = 500_000
+) -> None:
+    """Bring a copy made by ``write_sorted`` up to date; files without a change stay as they are.
+
+    Afterwards the copy holds every row of ``arriving`` at least as often as
+    ``arriving`` does, and no row whose values occur in ``gone``, a table of one
+    or more of its columns.  Refreshing again with the same rows alters nothing.
+    ``keys`` are never null.
+
+    New rows go to the file whose key range they fall in.  The driver and the
+    tasks hold one key for each file of the copy, as the file listing does.
+    """
+    recover(spark, path)
+    ensure_checkpoint_dir(spark)
+    stored = spark.read.parquet(path)
+    columns, on = stored.columns, gone.columns
+    fresh = arriving.select(columns).join(gone, on, "left_anti").select(columns)
+    by_file = stored.select("*", file_name_of_row().alias("_file"))
+    files = sorted((tuple(r["low"]), r["_file"]) for r in by_file.groupBy("_file").agg(F.min(F.struct(*keys)).alias("low")).collect())
+    if not files:
+        write_sorted(fresh, path, keys, rows_per_file=rows_per_file)
+        return
+    lows, names = [low for low, _ in files], [name for _, name in files]
+
+    @F.pandas_udf("int")
+    def slot(*key: pd.Series) -> pd.Series:
+        return pd.Series([max(0, bisect_right(lows, k) - 1) for k in zip(*key)], dtype="int32")
+
+    def rows_of(slots: list[int]) -> DataFrame:
+        rows = spark.read.schema(stored.schema).parquet(*(f"{path}/{names[i]}" for i in slots)) if slots else stored.limit(0)
+        return rows.select("*", slot(*keys).alias("_slot"))
+
+    fresh = fresh.select("*", slot(*keys).alias("_slot"))
+    reached = [r[0] for r in fresh.select("_slot").distinct().collect()]
+    losing = {names.index(r[0]) for r in by_file.join(gone, on, "left_semi").select("_file").distinct().collect()}
+    # Rows that arrive more often than the copy has them.
+    both = fresh.withColumn("_n", F.lit(1)).unionByName(rows_of(reached).withColumn("_n", F.lit(-1)))
+    missing = both.groupBy("_slot", *columns).agg(F.sum("_n").alias("_n")).where("_n > 0").checkpoint()
+    gaining = {r["_slot"]: r["n"] for r in missing.groupBy("_slot").agg(F.sum("_n").alias("n")).collect()}
+    changed = sorted(losing | gaining.keys())
+    if not changed:
+        return
+    old = rows_of(changed)
+    writers = max(1, -(-(old.count() + sum(gaining.values())) // rows_per_file))
+    added = missing.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
+    rows = old.join(gone, on, "left_anti").select(*columns, "_slot").unionByName(added)
+    rows = rows.repartitionByRange(writers, "_slot", *keys).sortWithinPartitions("_slot", *keys)
+    publish_files(spark, path, rows, "_slot", [names[i] for i in changed])
+
+
 def file_key_ranges(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Per stored file: rows and the min and max of ``key``."""
     return (

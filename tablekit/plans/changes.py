@@ -137,6 +137,12 @@ def initial_state(purchases: DataFrame) -> DataFrame:
     return purchases.select("order_id", "member_id", "status", "total_amount", F.lit(None).cast("bigint").alias("last_change_seq"))
 
 
+def removed_orders(purchases: DataFrame, changes: DataFrame) -> DataFrame:
+    """``order_id`` of stored orders that no longer exist after ``changes``."""
+    last = summarize(applicable(conform(changes))).where(F.col("last.op") == "D")
+    return last.select("order_id").join(purchases, "order_id", "left_semi")
+
+
 def apply_changes_to(spark: SparkSession, target: str, changes: DataFrame) -> DataFrame:
     """Apply raw ``changes`` to the order table at ``target`` in one pass:
     the next state is staged beside it and then published."""

@@ -74,21 +74,22 @@ FROM h
 """
 
 
-def scd2_versions(history: DataFrame) -> DataFrame:
-    """Type-2 versions: one per distinct change, attributes carried forward."""
-    h = history.distinct()
-    seq = sq.along_keys(
-        h, ["member_id"], HISTORY_ORDER, _month("changed_at"),
-        nxt=["changed_at"], ffill=["grade", "status", "region_code"],
-    )
+CARRIED = ["grade", "status", "region_code"]
+
+
+def scd2_versions(history: DataFrame, recorded: bool = False) -> DataFrame:
+    """Type-2 versions: one per distinct change, attributes carried forward.
+
+    ``recorded`` adds what each change itself recorded, as ``own_<attribute>``,
+    from which versions can be derived again when a late change arrives."""
+    seq = sq.along_keys(history.distinct(), ["member_id"], HISTORY_ORDER, _month("changed_at"), nxt=["changed_at"], ffill=CARRIED)
     return seq.select(
         "member_id", "change_id",
-        F.col("ffill_grade").alias("grade"),
-        F.col("ffill_status").alias("status"),
-        F.col("ffill_region_code").alias("region_code"),
+        *[F.col(f"ffill_{c}").alias(c) for c in CARRIED],
         F.col("changed_at").alias("valid_from"),
         F.col("next_changed_at").alias("valid_to"),
         F.col("next_changed_at").isNull().alias("is_current"),
+        *[F.col(c).alias(f"own_{c}") for c in CARRIED if recorded],
     )
 
 

@@ -67,10 +67,13 @@ FROM purchases
 # --- clustered, bucketed and covering layouts -------------------------------
 
 
+LINES_BY_GOODS = ["goods_id", "order_id", "line_no"]
+
+
 def layout_lines_clustered(spark: SparkSession, base: str) -> DataFrame:
     """Order lines rewritten in non-overlapping (goods_id, order_id, line_no) ranges."""
     target = job_dir(spark, "lines_by_goods")
-    lo.write_sorted(Tables(spark, base).purchase_lines, target, ["goods_id", "order_id", "line_no"], rows_per_file=500_000)
+    lo.write_sorted(Tables(spark, base).purchase_lines, target, LINES_BY_GOODS, rows_per_file=500_000)
     # Which files a range of goods needs, for those who plan reads or checks.
     lo.file_key_ranges(spark, target, "goods_id").write.parquet(f"{target}._ranges")
     return spark.read.parquet(target).select(*LINE_COLUMNS)
@@ -79,6 +82,13 @@ def layout_lines_clustered(spark: SparkSession, base: str) -> DataFrame:
 LAYOUT_LINES_CLUSTERED_SQL = "SELECT * FROM purchase_lines"
 
 
+def refresh_lines_by_goods(spark: SparkSession, target: str, lines: DataFrame, removed: DataFrame) -> DataFrame:
+    """Add new order ``lines`` to the goods-clustered copy and take out those of
+    ``removed`` orders, rewriting only the files that change."""
+    lo.refresh_sorted(spark, target, LINES_BY_GOODS, lines, removed)
+    return spark.read.schema(declared_schema("purchase_lines")).parquet(target).select(*LINE_COLUMNS)
+
+
 def _bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

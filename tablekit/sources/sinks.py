@@ -7,11 +7,16 @@ place.  A small manifest records what the swap has to do; if a run stops
 while publishing, the next call on the same target finishes that swap before
 anything else, so a rerun never loses or duplicates rows.  One writer per
 target is assumed.
+
+What a swap replaces moves to ``<target>._replaced/<id>``.  It is deleted only
+if this process wrote the table itself; tables of earlier runs and of other
+programs stay there until their owner removes them.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
 
@@ -43,8 +48,12 @@ def file_row_counts(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Tables that this process wrote whole.
+_written_here: set[str] = set()
+
+
 def _staging(target: str) -> str:
-    return target.rstrip("/") + "._staging"
+    return f"{target.rstrip('/')}._staging-{uuid.uuid4().hex[:12]}"
 
 
 def _manifest(target: str) -> str:
@@ -57,26 +66,41 @@ def recover(spark: SparkSession, target: str) -> None:
     text = fs.read_text(_manifest(target))
     if text is None:
         return
-    plan = json.loads(text)
-    _run_publish(fs, target, plan)
+    try:
+        plan = json.loads(text)
+    except ValueError:  # stopped while writing the plan, so nothing has moved yet
+        return
+    _run_publish(fs, target.rstrip("/"), plan)
+
+
+def _publish(fs: Files, target: str, plan: dict) -> None:
+    fs.write_text(_manifest(target), json.dumps(plan))
+    _run_publish(fs, target.rstrip("/"), plan)
+    fs.delete(plan["staging"])
 
 
 def _run_publish(fs: Files, target: str, plan: dict) -> None:
+    """Moves old content out and new content in; steps already done are skipped."""
     staging = plan["staging"]
+    replaced = f"{target}._replaced/{uuid.uuid4().hex[:12]}"
+
+    def swap(src: str, name: str) -> None:
+        if fs.exists(src):
+            if fs.exists(f"{target}{name}"):
+                fs.rename(f"{target}{name}", f"{replaced}{name or '/table'}")
+            fs.rename(src, f"{target}{name}")
+
     if plan["kind"] == "table":
-        if fs.exists(staging):
-            fs.delete(target)
-            fs.rename(staging, target)
+        swap(staging, "")
     else:
-        for name in plan["replace"]:
-            src = f"{staging}/{name}"
-            if fs.exists(src):
-                fs.delete(f"{target}/{name}")
-                fs.rename(src, f"{target}/{name}")
         for name in plan["remove"]:
-            fs.delete(f"{target}/{name}")
-        fs.delete(staging)
-    fs.delete(_manifest(target))
+            if fs.exists(f"{target}/{name}"):
+                fs.rename(f"{target}/{name}", f"{replaced}/{name}")
+        for name in plan["replace"]:
+            swap(f"{staging}/{plan.get('from', {}).get(name, name)}", f"/{name}")
+    fs.rename(_manifest(target), f"{replaced}/publish.json")
+    if target in _written_here:
+        fs.delete(replaced)
 
 
 def publish_table(
@@ -94,15 +118,14 @@ def publish_table(
     recover(spark, target)
     fs = Files(spark, target)
     staging = _staging(target)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.parquet(staging)
     if check:
         check(spark.read.schema(df.schema).parquet(staging))
-    plan = {"kind": "table", "staging": staging}
-    fs.write_text(_manifest(target), json.dumps(plan))
-    _run_publish(fs, target, plan)
+    _publish(fs, target, {"kind": "table", "staging": staging})
+    _written_here.add(target.rstrip("/"))
 
 
 def folder_of_row() -> Column:
@@ -136,8 +159,10 @@ def publish_partitions(
     """
     recover(spark, target)
     fs = Files(spark, target)
+    if not fs.exists(target):
+        _written_here.add(target.rstrip("/"))
     staging = _staging(target)
-    new_rows.write.mode("overwrite").partitionBy(part_col).parquet(staging)
+    new_rows.write.partitionBy(part_col).parquet(staging)
     staged = sorted(fs.list_dirs(staging))
     plan = {
         "kind": "partitions",
@@ -145,5 +170,25 @@ def publish_partitions(
         "replace": staged,
         "remove": sorted(set(affected) - set(staged)),
     }
-    fs.write_text(_manifest(target), json.dumps(plan))
-    _run_publish(fs, target, plan)
+    _publish(fs, target, plan)
+
+
+def file_name_of_row() -> Column:
+    """Name of the file a row was read from."""
+    return F.substring_index(F.col("_metadata.file_path"), "/", -1)
+
+
+def publish_files(spark: SparkSession, target: str, new_rows: DataFrame, part_col: str, replaced: list[str]) -> None:
+    """Replace the files ``replaced`` of an unpartitioned table by ``new_rows``.
+
+    Rows that differ in ``part_col``, which is not stored, go to different
+    files.  All other files stay as they are.
+    """
+    recover(spark, target)
+    fs = Files(spark, target)
+    staging = _staging(target)
+    new_rows.write.partitionBy(part_col).parquet(staging)
+    run = uuid.uuid4().hex[:12]
+    staged = ["/".join(path.split("/")[-2:]) for path, _, _ in fs.list_files(staging)]
+    names = {f"part-{run}-{i:06d}.parquet": path for i, path in enumerate(sorted(staged))}
+    _publish(fs, target, {"kind": "files", "staging": staging, "replace": list(names), "from": names, "remove": replaced})
