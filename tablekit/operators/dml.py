@@ -9,6 +9,9 @@ away.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -168,51 +171,34 @@ def versioned_outcomes(edits: DataFrame, current: DataFrame, key: str, order: li
     Per key, edits are taken in ``order`` starting from the current
     ``version``: an edit whose ``expected`` equals the running version is
     'applied' and raises it by one, otherwise it is 'stale'; edits for keys
-    absent from ``current`` are 'missing'.  The chain is evaluated per key
-    with a JVM-side fold over that key's edits, so one key's edit history is
-    handled in one task.
+    absent from ``current`` are 'missing'.  One row per edit; if ``current``
+    repeats a key, its highest version counts.
+
+    An outcome depends on the one before it, so a key's edits pass one task in
+    order; the task remembers only the running version.
     """
     seq = order[-1]
-    per_key = edits.groupBy(key).agg(
-        F.array_sort(
-            F.collect_list(F.struct(*[F.col(c) for c in order], F.col(expected).alias("_tk_exp")))
-        ).alias("_tk_edits")
-    )
-    j = per_key.join(current.select(key, F.col(version).alias("_tk_v0")), key, "left")
-    folded = j.select(
-        key,
-        F.col("_tk_v0"),
-        F.aggregate(
-            "_tk_edits",
-            F.struct(
-                F.col("_tk_v0").alias("v"),
-                F.array().cast(f"array<struct<seq:{edits.schema[seq].dataType.simpleString()},outcome:string,v:int>>").alias("out"),
-            ),
-            lambda acc, e: F.struct(
-                F.when(acc["v"].isNotNull() & (e["_tk_exp"] == acc["v"]), acc["v"] + 1).otherwise(acc["v"]).alias("v"),
-                F.concat(
-                    acc["out"],
-                    F.array(
-                        F.struct(
-                            e[seq].alias("seq"),
-                            F.when(acc["v"].isNull(), F.lit("missing"))
-                            .when(e["_tk_exp"] == acc["v"], F.lit("applied"))
-                            .otherwise(F.lit("stale"))
-                            .alias("outcome"),
-                            F.when(acc["v"].isNull(), F.lit(None).cast("int"))
-                            .when(e["_tk_exp"] == acc["v"], acc["v"] + 1)
-                            .otherwise(acc["v"])
-                            .cast("int")
-                            .alias("v"),
-                        )
-                    ),
-                ).alias("out"),
-            ),
-        ).alias("_tk_res"),
-    )
-    return folded.select(key, F.explode("_tk_res.out").alias("_tk_o")).select(
-        F.col("_tk_o.seq").alias(seq),
-        key,
-        F.col("_tk_o.outcome").alias("outcome"),
-        F.col("_tk_o.v").alias("version_after"),
-    )
+    versions = current.groupBy(key).agg(F.max(version).cast("int").alias("_tk_start"))
+    rows = edits.select(key, *order, F.col(expected).cast("int").alias("_tk_seen")).join(versions, key, "left")
+    rows = rows.repartition(key).sortWithinPartitions(key, *order).select(seq, key, "_tk_seen", "_tk_start")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, running = None, None
+        for batch in batches:
+            outcomes, after = [], []
+            for k, seen, start in zip(*(column.to_pylist() for column in batch.columns[1:])):
+                if k != at:
+                    at, running = k, start
+                if running is None:
+                    outcomes.append("missing")
+                elif seen == running:
+                    running += 1
+                    outcomes.append("applied")
+                else:
+                    outcomes.append("stale")
+                after.append(running)
+            columns = [*batch.columns[:2], pa.array(outcomes, pa.string()), pa.array(after, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, [seq, key, "outcome", "version_after"])
+
+    named = ", ".join(f"{c} {edits.schema[c].dataType.simpleString()}" for c in (seq, key))
+    return rows.mapInArrow(run, f"{named}, outcome string, version_after int")

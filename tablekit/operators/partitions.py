@@ -173,6 +173,11 @@ def _known_dirs(spark: SparkSession, path: str, part: str, values: set) -> list[
     return [n for n in names if fs.exists(f"{path}/{n}")]
 
 
+def _slices(df: DataFrame, part: str) -> DataFrame:
+    """Rows in slices of single partitions, so that a large partition has several writers."""
+    return df.repartitionByRange(F.col(part), F.xxhash64(*[c for c in df.columns if c != part]))
+
+
 def load_partitions(spark: SparkSession, df: DataFrame, path: str, part: str, mode: str = "append", replace: list | None = None) -> None:
     """Load rows into a partitioned table.
 
@@ -183,11 +188,11 @@ def load_partitions(spark: SparkSession, df: DataFrame, path: str, part: str, mo
     """
     recover(spark, path)
     if mode == "append":
-        df.repartition(part).write.mode("append").partitionBy(part).parquet(path)
+        _slices(df, part).write.mode("append").partitionBy(part).parquet(path)
         return
     values = {r[0] for r in df.select(part).distinct().collect()} | set(replace or [])
     dirs = _known_dirs(spark, path, part, values)
     if dirs is None:
         old = spark.read.parquet(path).where(_value_filter(part, values))
         dirs = partition_dirs(old)
-    publish_partitions(spark, path, part, df.repartition(part), dirs)
+    publish_partitions(spark, path, part, _slices(df, part), dirs)

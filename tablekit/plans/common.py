@@ -62,7 +62,7 @@ def top_category_map(goods: DataFrame, categories: DataFrame) -> DataFrame:
     top = cat.select(F.col("category_id").alias("top_id"), F.col("category_name").alias("top_category"))
     leaf = cat.select(
         "category_id", F.coalesce(F.col("parent_id"), F.col("category_id")).alias("top_id")
-    ).join(F.broadcast(top), "top_id")
-    return goods.select("goods_id", "category_id").join(F.broadcast(leaf), "category_id").select(
+    ).join(top, "top_id")
+    return goods.select("goods_id", "category_id").join(leaf, "category_id").select(
         "goods_id", "top_category"
     )

@@ -18,7 +18,7 @@ from tablekit.operators import layout as lo
 from tablekit.operators import partitions as pt
 from tablekit.plans.common import LINE_COLUMNS, PURCHASE_COLUMNS, Tables, ts
 from tablekit.sources import sinks
-from tablekit.sources.storage import job_dir
+from tablekit.sources.storage import job_dir, stored_layout
 from tablekit.sources.tables import declared_schema, read_declared, table_path
 
 
@@ -93,24 +93,23 @@ def _bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_cocluster(spark: SparkSession, base: str, folder: str, buckets: int | None = None) -> tuple[str, str]:
-    """Store purchases and members bucketed and sorted on member_id, with the
-    same bucket count; returns the two catalog table names."""
-    n = buckets or _bucket_count(spark)
-    tag = uuid.uuid4().hex[:8]
-    t = Tables(spark, base)
-    names = (f"purchases_by_member_{tag}", f"members_by_member_{tag}")
+def write_by_member(table: DataFrame, name: str, folder: str, buckets: int | None = None) -> str:
+    """Store ``table`` bucketed and sorted on member_id; returns its catalog name.
+
+    Tables with the same number of buckets join in place.
+    """
+    n = buckets or _bucket_count(table.sparkSession)
+    stored = f"{name}_by_member_{uuid.uuid4().hex[:8]}"
     # Hash-partitioning on the bucket key first gives one file per bucket.
-    lo.write_bucketed(t.purchases.repartition(n, "member_id"), names[0], f"{folder}/purchases", ["member_id"], n)
-    lo.write_bucketed(t.members.repartition(n, "member_id"), names[1], f"{folder}/members", ["member_id"], n)
-    return names
+    lo.write_bucketed(table.repartition(n, "member_id"), stored, f"{folder}/{name}", ["member_id"], n)
+    return stored
 
 
 def layout_cocluster_orders(spark: SparkSession, base: str) -> DataFrame:
     """Orders joined to members through co-bucketed tables: no shuffle on either side."""
-    p_name, m_name = write_cocluster(spark, base, job_dir(spark, "cocluster"))
-    p = spark.table(p_name).select("order_id", "member_id", "total_amount")
-    m = spark.table(m_name).select("member_id", "login_id")
+    t, folder = Tables(spark, base), job_dir(spark, "cocluster")
+    p = spark.table(write_by_member(t.purchases, "purchases", folder)).select("order_id", "member_id", "total_amount")
+    m = spark.table(write_by_member(t.members, "members", folder)).select("member_id", "login_id")
     # A merge join reads both bucketed sides in place; a broadcast would ignore the buckets.
     return p.join(m.hint("merge"), "member_id").select("order_id", "member_id", "login_id", "total_amount")
 
@@ -122,8 +121,8 @@ SELECT p.order_id, p.member_id, m.login_id, p.total_amount FROM purchases p JOIN
 
 def member_totals_bucketed(spark: SparkSession, base: str) -> DataFrame:
     """Orders and spend per member, grouped on the bucket key without a shuffle."""
-    p_name, _ = write_cocluster(spark, base, job_dir(spark, "cocluster"))
-    return spark.table(p_name).groupBy("member_id").agg(
+    orders = write_by_member(Tables(spark, base).purchases, "purchases", job_dir(spark, "cocluster"))
+    return spark.table(orders).groupBy("member_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("total_amount").cast("decimal(28,2)").alias("spend")
     )
 
@@ -158,8 +157,9 @@ def member_orders_from_copy(spark: SparkSession, copy: str, member_id: int, lo_t
 
 
 def covering_member_lookup(spark: SparkSession, base: str) -> DataFrame:
-    target = job_dir(spark, "covering_member_date")
-    build_covering(spark, base, target)
+    """Half a year of one member's orders, from the stored covering copy."""
+    build = lambda folder: build_covering(spark, base, folder)
+    target = stored_layout(spark, "covering_member_date", table_path(base, "purchases"), build)
     return member_orders_from_copy(spark, target, 1, "2024-01-01 00:00:00", "2024-07-01 00:00:00")
 
 
@@ -173,8 +173,9 @@ def purchases_skip_scan(spark: SparkSession, base: str) -> DataFrame:
     """Members 1 to 5000 across every status, on orders partitioned by status
     and sorted by member inside each partition: the range is checked against
     each partition's row-group statistics, the leading key left free."""
-    target = job_dir(spark, "orders_status_member")
-    pt.write_partitioned(Tables(spark, base).purchases, target, "status", keys=["member_id", "order_id"])
+    orders = Tables(spark, base).purchases
+    build = lambda folder: pt.write_partitioned(orders, folder, "status", keys=["member_id", "order_id"])
+    target = stored_layout(spark, "orders_status_member", table_path(base, "purchases"), build)
     t = _read_partitioned(spark, target, "purchases", "status", None)
     return t.where(F.col("member_id").between(1, 5000)).select("status", "member_id", "order_id", "total_amount")
 
@@ -265,8 +266,8 @@ SELECT *, CAST(date_trunc('month', order_date) AS DATE) AS order_month FROM purc
 def month_partition_read(spark: SparkSession, base: str, month: dt.date = dt.date(2024, 11, 1)) -> DataFrame:
     """One month of orders from the month-partitioned table; the filter on the
     partition column prunes every other month's folder."""
-    target = job_dir(spark, "orders_by_month")
-    load_month_partitioned(spark, table_path(base, "purchases"), target)
+    source = table_path(base, "purchases")
+    target = stored_layout(spark, "orders_by_month", source, lambda folder: load_month_partitioned(spark, source, folder))
     nxt = dt.date(month.year + month.month // 12, month.month % 12 + 1, 1)
     t = read_month_table(spark, target)
     return t.where(

@@ -12,8 +12,10 @@ directory entries only, never rows.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -122,3 +124,22 @@ class Files:
             return "\n".join(lines)
         finally:
             stream.close()
+
+
+def stored_layout(spark: SparkSession, name: str, source: str, build: Callable[[str], object]) -> str:
+    """Folder of a copy of the table at ``source``, made by ``build(folder)``.
+
+    A copy serves all later reads until a file of the source is added, removed
+    or changed; then the next read builds a new one.  It takes its place only
+    when complete.
+    """
+    fs = Files(spark, source)
+    state = hashlib.sha256(repr(sorted(fs.list_files(source))).encode()).hexdigest()[:24]
+    folder = f"{shared_dir(spark)}/tablekit/layouts/{name}/{state}"
+    shared = Files(spark, folder)
+    if not shared.exists(folder):
+        made = job_dir(spark, name)
+        build(made)
+        if not shared.exists(folder):
+            shared.rename(made, folder)
+    return folder

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators import layout as lo
 from tablekit.plans import layouts
+from tablekit.sources.storage import stored_layout
 
 
 def test_clustered_layout_prunes_and_keeps_every_row(spark, tiny):
@@ -23,3 +24,18 @@ def test_sorted_files_have_disjoint_key_ranges(spark, scratch):
     )
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     assert spark.read.parquet(f"{scratch}/s").count() == 5000
+
+
+def test_a_layout_is_built_once_for_each_state_of_its_source(spark, scratch):
+    source, built = f"{scratch}/source", []
+
+    def build(folder):
+        built.append(folder)
+        spark.read.parquet(source).write.parquet(folder)
+
+    spark.range(3).write.parquet(source)
+    first = stored_layout(spark, "test", source, build)
+    assert stored_layout(spark, "test", source, build) == first and len(built) == 1
+    spark.range(4).write.mode("append").parquet(source)
+    second = stored_layout(spark, "test", source, build)
+    assert len(built) == 2 and spark.read.parquet(second).count() == 7
