@@ -102,8 +102,7 @@ def file_key_ranges(spark: SparkSession, path: str, key: str) -> DataFrame:
 def write_bucketed(df: DataFrame, name: str, path: str, keys: list[str], buckets: int) -> DataFrame:
     """Store ``df`` as catalog table ``name`` at ``path``, bucketed and sorted on ``keys``."""
     (
-        df.write.mode("overwrite")
-        .bucketBy(buckets, *keys)
+        df.write.bucketBy(buckets, *keys)
         .sortBy(*keys)
         .option("path", path)
         .format("parquet")

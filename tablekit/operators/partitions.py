@@ -47,7 +47,7 @@ def write_partitioned(
     label: Column | None = None,
     keys: list[str] | None = None,
     tasks: int | None = None,
-    mode: str = "overwrite",
+    mode: str = "error",
 ) -> None:
     """Write ``df`` partitioned by ``part_col`` (computed from ``label`` if given).
 

@@ -32,8 +32,8 @@ def append(df: DataFrame, path: str) -> None:
 
 
 def write_parallel(df: DataFrame, path: str, tasks: int, max_rows: int | None = None) -> None:
-    """Write with ``tasks`` writers and at most ``max_rows`` rows per file."""
-    writer = df.repartition(tasks).write.mode("overwrite")
+    """Write a new table with ``tasks`` writers and at most ``max_rows`` rows per file."""
+    writer = df.repartition(tasks).write
     if max_rows:
         writer = writer.option("maxRecordsPerFile", int(max_rows))
     writer.parquet(path)

@@ -16,6 +16,8 @@ orders and the merged summary, and published.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ class ChangeStream:
         recover(spark, self.summary)
         recover(spark, self.orders)
         rows = conform(batch)
-        rows.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(f"{self.quarantine}/batch={batch_id}")
+        self._set_aside(rows.where(F.col("error").isNotNull()), f"{self.quarantine}/batch={batch_id}")
         fresh = summarize(applicable(rows))
         if Files(spark, self.summary).exists(self.summary):
             fresh = merge_summaries(spark.read.parquet(self.summary).unionByName(fresh))
@@ -53,6 +55,14 @@ class ChangeStream:
         current = apply_summary(spark.read.parquet(self.base_orders), spark.read.parquet(self.summary))
         publish_table(spark, current, self.orders)
 
+    def _set_aside(self, rejected: DataFrame, folder: str) -> None:
+        """Stores the rejected rows of a batch once; a replayed batch has the same ones."""
+        files = Files(self.spark, folder)
+        if not files.exists(folder):
+            attempt = f"{self.quarantine}/_attempt-{uuid.uuid4().hex[:12]}"
+            rejected.write.parquet(attempt)
+            files.rename(attempt, folder)
+
     def current(self) -> DataFrame:
         return self.spark.read.parquet(self.orders)
 
