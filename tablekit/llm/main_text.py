@@ -46,14 +46,23 @@ CLOSED_BY = {
     "th": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
     "option": frozenset(["option", "optgroup"]),
 }
-# Words in class, id or role that name page furniture, reader comments and adverts.
+# Words in class, id or role that name page furniture and adverts.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|nav\w*"
-    r"|menu|breadcrumbs?|pag(?:er|ination)|sidebar|side-?bar|complementary|header|masthead|footer|social|share|sharing"
-    r"|related|recommend\w*|newsletter|subscri\w*|login|signup|search|comments?|commentlist|disqus|repl(?:y|ies)"
-    r"|respond|widget|toolbar|copyright|contentinfo|hidden)(?:$|[\s_-])",
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|nav\w*|menu"
+    r"|breadcrumbs?|pager|pagination|sidebar|complementary|header|masthead|footer|social|share|sharing|related"
+    r"|recommend\w*|newsletter|subscri\w*|login|signup|search|widget|toolbar|copyright|contentinfo|hidden",
     re.I,
 )
+# Those that name what readers wrote.
+COMMENTS = re.compile(r"comments?|commentlist|disqus|repl(?:y|ies)|respond", re.I)
+# Words that say where such a part stands or what it is made of, not what it is about.
+LAYOUT = re.compile(
+    r"site|page|main|post|article|entry|top|bottom|left|right|side|primary|secondary|global|user|reader|list|area|box"
+    r"|bar|block|section|container|wrap(?:per)?|inner|outer|slot|unit|label|inline|form|links?|buttons?|posts|articles"
+    r"|stories|items?|thread|\d+(?:x\d+)?",
+    re.I,
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
@@ -66,15 +75,39 @@ _SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "aside", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = (
+        "tag", "parent", "parts", "aside", "named", "own", "chars", "tags", "link_chars", "link_tags", "density",
+        "score",
+    )
 
     def __init__(self, tag: str, parent: Node | None, aside: bool):
         self.tag, self.parent, self.aside = tag, parent, aside
+        self.named = ""
         self.parts: list[str | Node] = []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.own = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.score = 0.0
 
 
+def named_as(names: str) -> str:
+    """What class, id and role say of an element: ``comments``, ``furniture``,
+    ``perhaps`` (a listed word among others, as in "has-sidebar") or nothing."""
+    found = ""
+    for name in names.lower().split():
+        words = [w for w in re.split("[_-]+", name) if w]
+        listed = [w for w in words if FURNITURE.fullmatch(w) or COMMENTS.fullmatch(w)]
+        if not listed:
+            continue
+        # The header of an article holds its title.
+        own = "header" in words and not {"article", "post", "entry"}.isdisjoint(words)
+        if own or not all(w in listed or LAYOUT.fullmatch(w) for w in words):
+            found = found or "perhaps"
+        elif any(COMMENTS.fullmatch(w) for w in listed):
+            return "comments"
+        else:
+            found = "furniture"
+    return found
+
+
 def parse(page: str) -> list[Node]:
     """The page's nodes, parents before children; the first is the root.
 
@@ -88,6 +121,7 @@ def parse(page: str) -> list[Node]:
         text = page[at : found.start() if found else end]
         if text and not here.aside:
             here.parts.append(text)
+            here.own += len(_SPACE.sub("", text))
         if not found:
             break
         at = found.end()
@@ -105,11 +139,14 @@ def parse(page: str) -> list[Node]:
         while here.parent and tag in CLOSED_BY.get(here.tag, ()):
             here = here.parent
         aside = here.aside or tag in ASIDE
-        # The body's own class often names the layout, sidebars included.
+        named = ""
+        # The body's own class often names the layout, and a heading's id repeats its words.
         if attributes and not aside and tag not in ("html", "body"):
-            named = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes))
-            aside = bool(named and FURNITURE.search(named)) or bool(_HIDDEN.search(attributes))
+            aside = bool(_HIDDEN.search(attributes))
+            if tag not in HEADINGS:
+                named = named_as(" ".join(a or b or c for a, b, c in _NAMED.findall(attributes)))
         node = Node(tag, here, aside)
+        node.named = named
         nodes.append(node)
         here.parts.append(node)
         if tag in RAW:
@@ -120,13 +157,14 @@ def parse(page: str) -> list[Node]:
     return nodes
 
 
-def weigh(nodes: list[Node]) -> None:
-    """Densities and scores of all nodes, children first."""
+def count(nodes: list[Node]) -> None:
+    """Characters and tags of all nodes, children first."""
+    for node in nodes:
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
     for node in reversed(nodes):
         if node.aside:
             continue
-        own = sum(len(_SPACE.sub("", p)) for p in node.parts if isinstance(p, str))
-        node.chars += own
+        node.chars += node.own
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if node.parent:
@@ -135,6 +173,38 @@ def weigh(nodes: list[Node]) -> None:
             up.tags += node.tags + 1
             up.link_chars += node.link_chars
             up.link_tags += node.link_tags
+
+
+def set_aside(nodes: list[Node]) -> None:
+    """Sets aside what its name and its text mark as furniture.
+
+    A name that only contains a listed word counts if most of the text is
+    links.  Whatever holds most of the page's plain text stays, reader comments
+    excepted; a page that has nothing else keeps all.
+    """
+    count(nodes)
+    for names in (("comments",), ("furniture", "perhaps")):
+        if not any(n.named in names for n in nodes):
+            continue
+        before = [n.aside for n in nodes]
+        plain = nodes[0].chars - nodes[0].link_chars
+        for node in nodes:
+            if node.parent and node.parent.aside:
+                node.aside = True
+            elif node.named in names and not node.aside:
+                most = (node.chars - node.link_chars) * 2 > plain
+                linked = node.link_chars * 2 > node.chars
+                node.aside = node.named == "comments" or not most and (node.named == "furniture" or linked)
+        count(nodes)
+        if not nodes[0].chars:
+            for node, aside in zip(nodes, before):
+                node.aside = aside
+            count(nodes)
+
+
+def weigh(nodes: list[Node]) -> None:
+    """Densities and scores of all nodes, children first."""
+    set_aside(nodes)
     body = next((n for n in nodes if n.tag == "body"), nodes[0])
     usual = body.link_chars / max(1, body.chars)
     for node in reversed(nodes):

@@ -131,6 +131,18 @@ def test_main_text_of_a_page():
     ]
 
 
+def test_names_that_only_contain_a_furniture_word_keep_their_text():
+    said = "This sentence was made up for the test and is long enough to count as text. " * 4
+    for wrapper in ('div class="content has-sidebar"', 'main class="no-sidebar"', 'div class="header"'):
+        page = f"""<body><{wrapper}><h2 id="the-search-for-life">The search</h2><p>{said}</p><p>{said}</p>
+        <section id="related-work"><p>Others {said}</p></section></{wrapper.split()[0]}>
+        <div class="related-links"><a href="/a">Read this too</a></div>
+        <div id="comments" class="comments-area"><p>Reader {said * 20}</p></div></body>"""
+        found = main_text.main_text(page)
+        assert found.startswith("The search\nThis") and "Others" in found
+        assert "Read this" not in found and "Reader" not in found
+
+
 def test_main_text_of_odd_pages(spark):
     deep = "<div>" * 5_000 + "deep text" + "</div>" * 5_000
     pages = [(1, None), (2, ""), (3, "no markup at all"), (4, "<p"), (5, deep), (6, "<div><p>open"), (7, "</p></div>text")]
