@@ -234,14 +234,25 @@ def main_blocks(page: str) -> list[str]:
     while path[-1].parent and path[-1].tag != "body":
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    # The text is the highest subtree on the path that is dense throughout:
-    # an article whose parts are spread over sections stays whole.
-    top = best
-    for node in path[1:]:
-        children = [p for p in node.parts if isinstance(p, Node) and not p.aside and p.chars]
-        if node.tag == "html" or any(c.density < threshold and c.link_chars * 2 > c.chars for c in children):
+    # The text is the highest subtree on the path that is dense throughout, or
+    # that adds a title or more text: an article whose parts are spread over
+    # sections stays whole.  Lists of links beside the path are left out.
+    top, clean, within = best, True, best.tag not in ("article", "main")
+    links: set[Node] = set()
+    beside: set[Node] = set()
+    for below, node in zip(path, path[1:]):
+        if node.tag == "html":
             break
-        top = node
+        others = [p for p in node.parts if isinstance(p, Node) and p is not below and not p.aside and p.chars]
+        listed = {c for c in others if c.density < threshold and c.link_chars * 2 > c.chars and c.tag not in HEADINGS}
+        clean = clean and not listed and not (below.density < threshold and below.link_chars * 2 > below.chars)
+        more = any(c.tag in ("h1", "h2") or c.density >= threshold and c.link_chars * 2 <= c.chars for c in others)
+        # A link amid the node's own words belongs to their sentence.
+        worded = any(isinstance(p, str) and p.strip() for p in node.parts)
+        beside |= {c for c in listed if not (worded and c.tag in INLINE)}
+        if clean or within and (more or worded or node.tag in ("article", "main")):
+            top, links = node, set(beside)
+        within = within and node.tag not in ("article", "main")
     blocks: list[str] = []
     line: list[str] = []
 
@@ -258,7 +269,7 @@ def main_blocks(page: str) -> list[str]:
             end_block()
         elif isinstance(part, str):
             line.append(part)
-        elif part.aside:
+        elif part.aside or part in links:
             if part.tag not in INLINE:
                 end_block()
         elif part.tag in INLINE:

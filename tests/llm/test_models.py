@@ -143,6 +143,15 @@ def test_names_that_only_contain_a_furniture_word_keep_their_text():
         assert "Read this" not in found and "Reader" not in found
 
 
+def test_article_in_sections_stays_whole_beside_links():
+    sections = "".join(f"<section>{f'<p>part{i} {'word ' * 120}</p>' * 5}</section>" for i in range(3))
+    for tag in ("article", "div"):
+        page = f"""<body><div><a href="/">Home</a><a href="/b">More</a></div><{tag}><h1>Title</h1><a href="/me">Author</a>
+        {sections}<p>See <a href="/c">another article about this</a></p></{tag}></body>"""
+        lines = main_text.main_text(page).split("\n")
+        assert [line.split()[0] for line in lines] == ["Title"] + [f"part{i}" for i in range(3) for _ in range(5)]
+
+
 def test_main_text_of_odd_pages(spark):
     deep = "<div>" * 5_000 + "deep text" + "</div>" * 5_000
     pages = [(1, None), (2, ""), (3, "no markup at all"), (4, "<p"), (5, deep), (6, "<div><p>open"), (7, "</p></div>text")]
