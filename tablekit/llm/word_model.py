@@ -8,15 +8,11 @@ contexts become likely everywhere.  Gibbs sweeps seat the customers of each
 word anew, given all other tables, and the predictive probabilities of the
 later sweeps are averaged.
 
-Counts of all words are exact and stay in Spark.  Two relative limits keep what
-travels to every task bounded at any size of corpus:
-
-* a word opens a context of its own from ``CONTEXT_SHARE`` of all tokens on,
-  so there are at most 1 / CONTEXT_SHARE contexts;
-* a pair of such words sits in its context from ``PAIR_SHARE`` of all tokens
-  on; customers of rarer pairs go straight to the parent.
-
-Words rarer than ``PAIR_SHARE`` meet their counts in a join.
+Every word opens a context and every pair of words counts, so what the model
+knows grows with the corpus.  Pairs, words and their tables are Spark tables.
+Tasks hold only the numbers of common words, which replace their hashes to keep
+the rows of pairs small; ``COMMON_SHARE`` bounds how many there are and has no
+influence on results.
 """
 
 from __future__ import annotations
@@ -30,15 +26,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm.words import word_hashes
+from tablekit.llm.words import mix, word_hashes
 from tablekit.sources.storage import job_dir
 
-CONTEXT_SHARE = 1e-4
-PAIR_SHARE = 1e-6
+# Words from this share of all tokens on are numbered.
+COMMON_SHARE = 1e-6
 # The token after the last word of a text, which also precedes its first word.
 END = 0
 SWEEPS, KEPT_SWEEPS = 8, 5
 _STRENGTH = 1.0
+_PAIRS = "context bigint, word bigint, n bigint"
 
 
 def token_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -71,27 +68,33 @@ def places(sorted_values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_values[at] == wanted, at, -1)
 
 
-def count_pairs(docs: DataFrame, contexts: np.ndarray) -> DataFrame:
-    """``pair`` (numbers of both words among ``contexts``, as one) and ``n`` over all texts."""
-    size = len(contexts)
+def successions(texts: pa.Array, common: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First text, tokens of each text, and for every token its context and itself.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for _, _, tokens in token_hashes(batch.column("text")):
-                at = places(contexts, tokens)
-                before = np.append(places(contexts, np.array([END])), at[:-1])
-                found.append((before * size + at)[(before >= 0) & (at >= 0)])
-            pairs, n = _summed(found)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n.astype(np.int64))], ["pair", "n"])
+    Common words are given by their place among ``common``, from 1 on; others by their hash.
+    """
+    for first, counts, tokens in token_hashes(texts):
+        at = places(common, tokens)
+        words = np.where(at >= 0, at + 1, tokens)
+        end = places(common, np.array([END]))[0] + 1
+        yield first, counts, np.append(end, words[:-1]), words
 
-    return docs.select("text").mapInArrow(run, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
+def count_pairs(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """``context``, ``word`` and ``n`` over all texts."""
 
-def count_class(n):
-    """Class of a count: each one up to 64 has its own, larger ones share
-    sixteen for each doubling, so there are few at any size of corpus."""
-    return F.when(n <= 64, n).otherwise(64 + F.floor(F.log2(n / 64) * 16)).cast("int")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(c, w) for _, _, c, w in successions(batch.column("text"), common)]
+            if not found:
+                continue
+            context, word = (np.concatenate(x) for x in zip(*found))
+            key = mix(context.view(np.uint64)) + word.view(np.uint64)
+            _, at, n = np.unique(key, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(word[at]), pa.array(n)], ["context", "word", "n"])
+
+    pairs = docs.select("text").mapInArrow(run, _PAIRS)
+    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -112,151 +115,113 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
 
 @dataclass(frozen=True)
 class WordModel:
-    """``words``: sorted hashes of the frequent words, with ``counts`` and
-    averaged probabilities ``unigram``.  A rarer word with count c has
-    probability c * rare[class of c] + ``unseen``.  ``contexts``: sorted hashes;
-    ``backoff``: weight of the parent in each, the last one for all other
-    contexts.  ``pairs``: sorted pair numbers with their own weight ``direct``."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    unigram: np.ndarray
-    rare: np.ndarray
+    """``pairs``: ``context``, ``word``, ``n`` and ``tables`` (average number) of all pairs.
+    ``common``: sorted hashes of the numbered words.  ``unseen``: probability of any new word."""
+
+    pairs: DataFrame
+    common: np.ndarray
+    discount: float
     unseen: float
-    contexts: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    direct: np.ndarray
     tokens: int
     distinct: int
 
 
-def sample_model(
-    words: np.ndarray, counts: np.ndarray, rare_words: np.ndarray, rare_tokens: np.ndarray, contexts: np.ndarray,
-    pairs: np.ndarray, pair_counts: np.ndarray, seed: int = 5,
-) -> WordModel:
-    """Gibbs sweeps over the restaurants.
+def _seated(rows: DataFrame, discount: float, seed: int, draws: int = 1) -> DataFrame:
+    """Adds ``tables`` to rows with ``n`` customers and the weight ``opening`` of a new table."""
 
-    ``rare_words`` and ``rare_tokens``: how many words each class of counts
-    has, and their occurrences.  Words of a class differ in nothing that the
-    parent restaurant knows, so a sample of seatings serves them all.
-    """
-    rng = np.random.default_rng(seed)
-    tokens = int(counts.sum() + rare_tokens.sum())
-    distinct = int(len(words) + rare_words.sum())
-    size = max(1, len(contexts))
-    of, dish = pairs // size, pairs % size  # context and word of each pair
-    word_of = places(words, contexts)  # place of each context among the words
-    seen = counts[word_of].astype(float)  # tokens that follow each context
-    kept = np.bincount(of, pair_counts, size)[: len(contexts)]
-    once, twice = (int(rare_words[c]) if len(rare_words) > c else 0 for c in (1, 2))
-    discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-    classes = np.flatnonzero(rare_words)
-    usual = np.maximum(1, np.rint(rare_tokens[classes] / rare_words[classes])).astype(np.int64)
-    base = 1 / (distinct + 1)
-    tables = np.ones(len(pairs), np.int64)  # of each pair in its context
-    unigram, total_root = counts / max(1, tokens), float(distinct)
-    sums = [np.zeros(len(words)), np.zeros(len(rare_words)), 0.0, np.zeros(len(contexts)), np.zeros(len(pairs))]
-    for sweep in range(SWEEPS):
-        if len(pairs):
-            per_context = np.bincount(of, tables, size)[: len(contexts)]
-            opening = (_STRENGTH + discount * per_context[of]) * unigram[word_of[dish]]
-            tables = seat(pair_counts, opening, discount, rng)
-        per_context = np.bincount(of, tables, size)[: len(contexts)]
-        # Customers of the parent: one for each table, and those without a context.
-        sent = counts.copy()
-        np.subtract.at(sent, word_of[dish], pair_counts - tables)
-        opening = (_STRENGTH + discount * total_root) * base
-        root = seat(sent, np.full(len(sent), opening), discount, rng)
-        tried = np.repeat(usual, 64)
-        a_table = seat(tried, np.full(len(tried), opening), discount, rng).reshape(-1, 64).mean(axis=1) / usual
-        total_root = float(root.sum() + (rare_tokens[classes] * a_table).sum())
-        all_customers = _STRENGTH + float(sent.sum() + rare_tokens.sum())
-        unseen = (_STRENGTH + discount * total_root) * base / all_customers
-        unigram = (sent - discount * root) / all_customers + unseen
-        if sweep >= SWEEPS - KEPT_SWEEPS:
-            sums[0] += unigram
-            sums[1][classes] += (1 - discount * a_table) / all_customers
-            sums[2] += unseen
-            sums[3] += (_STRENGTH + discount * per_context + seen - kept) / (_STRENGTH + seen)
-            sums[4] += (pair_counts - discount * tables) / (_STRENGTH + seen[of])
-    unigram, rare, unseen, backoff, direct = (s / KEPT_SWEEPS for s in sums)
-    return WordModel(
-        words, counts, unigram, rare, unseen, contexts, np.append(backoff, 1.0), pairs, direct, tokens, distinct
-    )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            n, opening = (batch.column(c).to_numpy() for c in ("n", "opening"))
+            rng = rng or np.random.default_rng([seed, *np.abs([batch.column("word")[0].as_py(), len(batch)])])
+            tables = sum(seat(n, opening, discount, rng) for _ in range(draws)) / draws
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables, pa.float64())], [*batch.schema.names, "tables"])
 
+    return rows.mapInArrow(run, rows.withColumn("tables", F.lit(0.0)).schema)
 
-def fit(spark: SparkSession, docs: DataFrame) -> tuple[WordModel, DataFrame]:
-    """The model of all texts of ``docs``, and the stored counts of the words too rare for its lists."""
-    folder = f"{job_dir(spark, 'word_model')}/words"
-    count_words(docs).write.parquet(folder)
-    stored = spark.read.schema("word bigint, n bigint").parquet(folder)
-    tokens = stored.agg(F.sum("n")).first()[0] or 0
-    least = max(1, int(np.ceil(tokens * PAIR_SHARE)))
-    listed = stored.where(F.col("n") >= least).toPandas().sort_values("word")
-    words, counts = listed["word"].to_numpy(np.int64), listed["n"].to_numpy(np.int64)
-    classes = stored.where(F.col("n") < least).groupBy(count_class(F.col("n")).alias("class"))
-    classes = classes.agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).toPandas()
-    rare = np.zeros((2, int(classes["class"].max()) + 1 if len(classes) else 1), np.int64)
-    rare[:, classes["class"]] = classes[["words", "tokens"]].T
-    contexts = words[counts >= tokens * CONTEXT_SHARE]
-    pairs = count_pairs(docs, contexts).where(F.col("n") >= least).toPandas().sort_values("pair")
-    model = sample_model(
-        words, counts, *rare, contexts, pairs["pair"].to_numpy(np.int64), pairs["n"].to_numpy(np.int64)
-    )
-    return model, stored.where(F.col("n") < least)
 
+def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel, DataFrame]:
+    """The model of all texts of ``docs``, and its words: ``word``, ``n``, ``unigram``
+    (probability in the parent) and ``backoff`` (the parent's weight after the word)."""
+    folder = job_dir(spark, "word_model")
 
-_SCORED = "doc_id bigint, word bigint, n bigint, n_known bigint, base double, score double"
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
+    counts = stored(count_words(docs), "counts")
+    size = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    tokens, distinct, once, twice = (v or 0 for v in size)
+    discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
+    common = counts.where(F.col("n") >= max(1, tokens * COMMON_SHARE)).select("word").toPandas()["word"]
+    common = np.sort(common.to_numpy(np.int64))
+    pairs = stored(count_pairs(docs, common), "pairs")
+    # A pair seen once has one table in any seating.
+    single, repeated = pairs.where("n = 1"), pairs.where("n > 1")
+    followers = pairs.groupBy(F.col("context").alias("word")).agg(
+        F.count("*").alias("followers"), F.count_if(F.col("n") == 1).alias("opened_once")
+    )
+    words = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("sent_once"))
+    words = stored(words.join(followers, "word"), "words")
+    base, root, unseen = 1 / (distinct + 1), float(distinct), 1 / (distinct + 1)
+    state = words.select(
+        "word", (_STRENGTH + discount * F.col("followers")).alias("weight"), (F.col("n") / max(1, tokens)).alias("chance")
+    )
 
-def _score_batches(model: WordModel):
-    size = len(model.contexts)
-    spread = 0.1 * (model.distinct + 1)
+    def seat_pairs(state: DataFrame, sweep: int, draws: int = 1) -> DataFrame:
+        weights = state.select(F.col("word").alias("context"), "weight")
+        rows = repeated.join(weights, "context").join(state.select("word", "chance"), "word")
+        rows = rows.select("context", "word", "n", (F.col("weight") * F.col("chance")).alias("opening"))
+        return _seated(rows, discount, seed + sweep, draws).drop("opening")
+
+    kept, new = [], []
+    for sweep in range(SWEEPS if tokens else 0):
+        # Each table counts for its context, and as a customer of the parent for its word.
+        side = lambda key, sent, opened: F.struct(F.col(key).alias("word"), sent.alias("sent"), opened.alias("opened"))
+        both = F.array(side("word", F.col("tables"), F.lit(0.0)), side("context", F.lit(0.0), F.col("tables")))
+        tables = seat_pairs(state, sweep).select(F.explode(both).alias("t")).select("t.*")
+        tables = tables.groupBy("word").agg(F.sum("sent").alias("sent"), F.sum("opened").alias("opened"))
+        plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0.0))
+        parent = words.join(tables, "word", "left").select(
+            "word",
+            plus("sent_once", "sent").cast("long").alias("n"),
+            plus("opened_once", "opened").alias("opened"),
+            F.lit((_STRENGTH + discount * root) * base).alias("opening"),
+        )
+        parent = stored(_seated(parent, discount, seed + sweep), f"sweep-{sweep}")
+        sent, root = parent.agg(F.sum("n"), F.sum("tables")).first()
+        unseen = (_STRENGTH + discount * root) * base / (_STRENGTH + sent)
+        state = parent.select(
+            "word",
+            (_STRENGTH + discount * F.col("opened")).alias("weight"),
+            ((F.col("n") - discount * F.col("tables")) / (_STRENGTH + sent) + unseen).alias("chance"),
+        )
+        if sweep >= SWEEPS - KEPT_SWEEPS:
+            kept.append(state)
+            new.append(unseen)
+    if kept:
+        every = kept[0]
+        for more in kept[1:]:
+            every = every.unionAll(more)
+        state = stored(every.groupBy("word").agg(F.avg("weight").alias("weight"), F.avg("chance").alias("chance")), "state")
+        unseen = sum(new) / len(new)
+    # The pairs' own tables are averaged over seatings in the averaged state.
+    seated = stored(seat_pairs(state, SWEEPS, KEPT_SWEEPS), "seated")
+    tables = seated.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
+    opened = F.col("opened_once") + F.coalesce("tables", F.lit(0.0))
+    vocabulary = words.join(state, "word").join(tables, "word", "left").select(
+        "word",
+        "n",
+        F.col("chance").alias("unigram"),
+        ((_STRENGTH + discount * opened) / (_STRENGTH + F.col("n"))).alias("backoff"),
+    )
+    known = single.withColumn("tables", F.lit(1.0)).unionByName(seated)
+    return WordModel(known, common, discount, unseen, tokens, distinct), stored(vocabulary, "vocabulary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        base_of = np.log10((model.counts + 0.1) / (model.tokens + spread))
-        for batch in batches:
-            for first, counts, tokens in token_hashes(batch.column("text")):
-                text = np.repeat(np.arange(len(counts)), counts)
-                at = places(model.words, tokens)
-                context = places(model.contexts, tokens)
-                before = np.append(places(model.contexts, np.array([END])), context[:-1])
-                parent = model.backoff[before]  # -1, no context of its own: the last one
-                known = at >= 0
-                chance = np.where(known, parent * (model.unigram[at] if len(model.words) else 1.0), parent)
-                both = np.flatnonzero((before >= 0) & (context >= 0))
-                pair = places(model.pairs, before[both] * size + context[both])
-                chance[both[pair >= 0]] += model.direct[pair[pair >= 0]]
-                # One row for each text, and one for each of its rare words.
-                total = lambda values, where=slice(None): np.bincount(text[where], values[where], len(counts))
-                base = total(base_of[at], known) if len(model.words) else np.zeros(len(counts))
-                sums = [counts, total(known).astype(np.int64), base, total(np.log10(chance))]
-                own = np.column_stack([text[~known], tokens[~known]])
-                order = np.lexsort((own[:, 1], own[:, 0]))
-                own = own[order]
-                new = np.ones(len(own), bool)
-                new[1:] = (own[1:] != own[:-1]).any(axis=1)
-                starts = np.flatnonzero(new)
-                times = np.diff(np.append(starts, len(own)))
-                docs = batch.column("doc_id").slice(first, len(counts))
-                none = pa.nulls(len(starts))
-                yield pa.RecordBatch.from_arrays(
-                    [docs, pa.nulls(len(docs), pa.int64()), *(pa.array(s) for s in sums)],
-                    ["doc_id", "word", "n", "n_known", "base", "score"],
-                )
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        docs.take(pa.array(own[starts, 0])), pa.array(own[starts, 1]), pa.array(times),
-                        none.cast(pa.int64()), none.cast(pa.float64()), none.cast(pa.float64()),
-                    ],
-                    ["doc_id", "word", "n", "n_known", "base", "score"],
-                )
-
-    return run
-
-
-def score(spark: SparkSession, docs: DataFrame, model: WordModel, counts: DataFrame) -> DataFrame:
+
+def score(spark: SparkSession, docs: DataFrame, model: WordModel, words: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every text.
 
     ``score`` is the model's log10 probability of the text with its end;
@@ -264,32 +229,26 @@ def score(spark: SparkSession, docs: DataFrame, model: WordModel, counts: DataFr
     and empty texts consist of their end only.  Texts that repeat a doc_id are
     scored together.  Without training texts all words are unknown.
     """
-    folder = f"{job_dir(spark, 'word_model')}/scored"
+    common = model.common
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, counts, context, word in successions(batch.column("text"), common):
+                ids = batch.column("doc_id").take(pa.array(first + np.repeat(np.arange(len(counts)), counts)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(context), pa.array(word)], ["doc_id", "context", "word"])
+
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    docs.mapInArrow(_score_batches(model), _SCORED).write.parquet(folder)
-    stored = spark.read.schema(_SCORED).parquet(folder)
-    texts = stored.where("word is null").groupBy("doc_id").agg(
-        F.sum("n").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score")
-    )
-    seen = counts.withColumnRenamed("n", "c")
-    c = F.coalesce("c", F.lit(0))
-    rate = F.element_at(F.array(*map(F.lit, model.rare.tolist())), count_class(c) + 1)
-    rare = (
-        stored.where("word is not null")
-        .select("doc_id", "word", "n")
-        .join(seen, "word", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("_known"),
-            F.sum(F.col("n") * F.log10((c + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))).alias("_base"),
-            F.sum(F.col("n") * F.log10(c * rate + F.lit(float(model.unseen)))).alias("_score"),
-        )
-    )
-    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return texts.join(rare, "doc_id", "left").select(
-        "doc_id",
-        "n_tokens",
-        plus("n_known", "_known").alias("n_known"),
-        plus("base", "_base").alias("base_score"),
-        plus("score", "_score").alias("score"),
+    asked = docs.mapInArrow(run, "doc_id bigint, context bigint, word bigint")
+    own = model.pairs.select("context", "word", (F.col("n") - model.discount * F.col("tables")).alias("own"))
+    before = words.select(F.col("word").alias("context"), F.col("n").alias("seen"), "backoff")
+    found = asked.join(own, ["context", "word"], "left").join(before, "context", "left")
+    found = found.join(words.select("word", "n", "unigram"), "word", "left")
+    direct = F.coalesce(F.col("own") / (_STRENGTH + F.col("seen")), F.lit(0.0))
+    chance = direct + F.coalesce("backoff", F.lit(1.0)) * F.coalesce("unigram", F.lit(float(model.unseen)))
+    single = (F.coalesce("n", F.lit(0)) + 0.1) / (model.tokens + 0.1 * (model.distinct + 1))
+    return found.groupBy("doc_id").agg(
+        F.count("*").alias("n_tokens"),
+        F.count("n").alias("n_known"),
+        F.sum(F.log10(single)).alias("base_score"),
+        F.sum(F.log10(chance)).alias("score"),
     )

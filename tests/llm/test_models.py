@@ -31,12 +31,26 @@ def test_word_model_counts_exactly_and_beats_single_words(spark, tiny):
 
 def test_word_model_probabilities_add_up_to_one(spark, documents):
     text = "the cat saw the dog and the dog saw a bird " * 30
-    model, _ = word_model.fit(spark, documents([(i, text, "en", "a") for i in range(5)]))
-    assert len(model.words) == model.distinct
-    assert model.unigram.sum() + model.unseen == pytest.approx(1)
-    for k in range(len(model.contexts)):
-        direct = model.direct[model.pairs // len(model.contexts) == k].sum()
-        assert direct + model.backoff[k] == pytest.approx(1)
+    model, words = word_model.fit(spark, documents([(i, text, "en", "a") for i in range(5)]))
+    words, pairs = words.toPandas(), model.pairs.toPandas()
+    assert len(words) == model.distinct
+    assert words["unigram"].sum() + model.unseen == pytest.approx(1)
+    for word, seen, backoff in zip(words["word"], words["n"], words["backoff"]):
+        after = pairs[pairs["context"] == word]
+        direct = (after["n"] - model.discount * after["tables"]).sum() / (1 + seen)
+        assert direct + backoff == pytest.approx(1)
+
+
+def test_word_model_keeps_every_pair(spark, tiny):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text")
+    # Two rare words, made up for the test, in many more common ones.
+    docs = docs.unionAll(spark.createDataFrame([(-1, "zorgling blimpf")], docs.schema))
+    model, words = word_model.fit(spark, docs)
+    seen = Counter(p for r in docs.collect() for t in [tokens(r["text"])] for p in zip([b"", *t], t))
+    assert sorted(seen.values()) == sorted(r["n"] for r in model.pairs.select("n").collect())
+    new = spark.createDataFrame([(1, "zorgling blimpf"), (2, "blimpf zorgling")], docs.schema)
+    scores = {r["doc_id"]: r["score"] for r in word_model.score(spark, new, model, words).collect()}
+    assert scores[1] > scores[2] + 2
 
 
 def test_word_model_of_odd_and_empty_tables(spark, odd_documents):
