@@ -4,7 +4,8 @@ A text becomes a normalised TF-IDF vector of hashed byte trigrams.  Each
 language has a few centroids, found by clustering its training vectors, so
 that different styles or scripts of one language need not share one.  The
 centroid with the highest cosine names the language; a text far from all of
-them is rejected.
+them is rejected.  Cosines rise with the length of a text, so how far is too
+far is learnt for each class of length.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ DIMENSIONS = 8_192
 SAMPLE_PER_LANGUAGE = 1_000
 CENTROIDS_PER_LANGUAGE = 4
 _ROUNDS = 8
+# Classes of length: a text has 2**class trigrams or more.
+_CLASSES = 21
+# Training documents of a language from which on its distances are learnt.
+_ENOUGH = 50
 # Texts counted together: as many as keep the count matrix small.
 _TEXTS, _BYTES = 64, 1 << 20
 
@@ -79,11 +84,41 @@ def cluster(points: np.ndarray, k: int) -> np.ndarray:
     return centroids / np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-9)
 
 
+def length_class(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(np.maximum(counts.sum(axis=1), 1)).astype(int), _CLASSES - 1)
+
+
+def usual_bounds(texts: list[str], points: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """For each class of length, the cosine that texts of a language hardly ever fall below.
+
+    Shorter classes are learnt from the beginnings of the texts.  Zero for
+    languages with few texts, whose centroids are the texts themselves.
+    """
+    bounds = np.zeros(_CLASSES, np.float32)
+    if len(texts) < _ENOUGH:
+        return bounds
+    near: list[list[float]] = [[] for _ in bounds]
+    for k in range(3, _CLASSES):
+        cut = [t[: 3 << (k - 1)] for t in texts if len(t) >= 1 << k]
+        for counts in trigram_counts(pa.array(cut, pa.string())):
+            for c, cosine in zip(length_class(counts), (vectors(counts, idf) @ points.T).max(axis=1)):
+                near[c].append(cosine)
+    for c, cosines in enumerate(near):
+        if len(cosines) >= _ENOUGH // 5:
+            bounds[c] = min(np.median(cosines) / 3, np.quantile(cosines, 0.01))
+        elif c:
+            bounds[c] = bounds[c - 1]
+    return bounds
+
+
 @dataclass(frozen=True)
 class Centroids:
+    """``bounds``: for each centroid and class of length, the lowest usual cosine."""
+
     languages: list[str]
     points: np.ndarray
     idf: np.ndarray
+    bounds: np.ndarray
 
 
 def fit(spark: SparkSession, docs: DataFrame, seed: int = 11) -> Centroids:
@@ -95,7 +130,7 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 11) -> Centroids:
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not sizes:
-        return Centroids([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32))
+        return Centroids([], np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.zeros((0, _CLASSES)))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) / F.lit(float(1 << 53))
     shares = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, SAMPLE_PER_LANGUAGE / n)])
     folder = f"{job_dir(spark, 'language')}/sample"
@@ -118,18 +153,20 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 11) -> Centroids:
     def learn(group: pd.DataFrame) -> pd.DataFrame:
         texts = pa.array(group["text"], pa.string())
         found = cluster(np.vstack([vectors(c, idf) for c in trigram_counts(texts)]), CENTROIDS_PER_LANGUAGE)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "point": [p.tolist() for p in found]})
+        bounds = usual_bounds(group["text"].tolist()[:200], found, idf).tolist()
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "point": [p.tolist() for p in found], "bounds": [bounds] * len(found)})
 
-    learnt = sample.groupBy("lang").applyInPandas(learn, "lang string, point array<float>").orderBy("lang").collect()
-    return Centroids([r["lang"] for r in learnt], np.array([r["point"] for r in learnt], np.float32), idf)
+    learnt = sample.groupBy("lang").applyInPandas(learn, "lang string, point array<float>, bounds array<float>").orderBy("lang").collect()
+    points, bounds = (np.array([r[c] for r in learnt], np.float32) for c in ("point", "bounds"))
+    return Centroids([r["lang"] for r in learnt], points, idf, bounds)
 
 
 def identify(docs: DataFrame, model: Centroids, reject_below: float = 0.05, text: str = "text") -> DataFrame:
     """Adds ``lang_pred``, ``score`` (cosine with the nearest centroid) and ``rejected``.
 
     Texts that are null or have no letter are ``und`` with score 0.  They are
-    rejected, as are texts whose score is under ``reject_below``.  All rows and
-    other columns are kept; columns with the names of the new ones are replaced.
+    rejected, as are texts whose score is under ``reject_below`` or unusually low
+    for the language and their length.  All rows and other columns are kept; columns with the names of the new ones are replaced.
     """
     docs = docs.drop("lang_pred", "score", "rejected", "_lettered").withColumn(
         "_lettered", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
@@ -139,16 +176,17 @@ def identify(docs: DataFrame, model: Centroids, reject_below: float = 0.05, text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pc.fill_null(batch.column(at).cast(pa.string()), "")
-            best, cosine = [], []
+            best, cosine, least = [], [], []
             for counts in trigram_counts(texts):
                 likeness = vectors(counts, model.idf) @ model.points.T if model.languages else np.zeros((len(counts), 1))
                 best.append(likeness.argmax(axis=1))
+                least.append(model.bounds[best[-1], length_class(counts)] if model.languages else np.zeros(len(counts)))
                 cosine.append(np.clip(likeness.max(axis=1), 0, 1))
-            best, cosine = (np.concatenate(x) if x else np.zeros(0) for x in (best, cosine))
+            best, cosine, least = (np.concatenate(x) if x else np.zeros(0) for x in (best, cosine, least))
             lettered = batch.column("_lettered").to_numpy(zero_copy_only=False) & bool(model.languages)
             names = [model.languages[int(b)] if ok else UNDETERMINED for b, ok in zip(best, lettered)]
             cosine = np.where(lettered, cosine, 0.0).astype(float)
-            new = [pa.array(names, pa.string()), pa.array(cosine), pa.array(~lettered | (cosine < reject_below))]
+            new = [pa.array(names, pa.string()), pa.array(cosine), pa.array(~lettered | (cosine < np.maximum(least, reject_below)))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*batch.schema.names, "lang_pred", "score", "rejected"])
 
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "rejected": F.lit(False)}).schema

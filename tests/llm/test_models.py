@@ -119,6 +119,14 @@ def test_language_of_held_out_documents(spark, sf):
     assert found.where("lang = lang_pred").count() >= 0.95 * found.count()
 
 
+def test_long_texts_of_a_language_left_out_are_rejected(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet")
+    model = language.fit(spark, docs.where("lang <> 'de'"))
+    found = language.identify(docs.where("length(text) > 1000"), model).groupBy((F.col("lang") == "de").alias("new"))
+    share = {r["new"]: r["s"] for r in found.agg(F.avg(F.col("rejected").cast("int")).alias("s")).collect()}
+    assert share[True] > 0.9 and share[False] < 0.01
+
+
 def test_language_of_odd_and_empty_tables(spark, odd_documents):
     model = language.fit(spark, odd_documents)
     found = {r["doc_id"]: r for r in language.identify(odd_documents.withColumn("score", F.lit(1)), model).collect()}
