@@ -68,9 +68,11 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     Both tables have ``id`` and ``vector`` (array of long, no nulls).  A query
     is compared with the rows of its length, but for those of its own id; a
     query without any gets no rows.  Ties go to the smaller id.  Repeated rows
-    are separate candidates, rows without id take no part.
+    are separate candidates, rows without id take no part.  Queries that repeat
+    an id count as one.
     """
     rows, queries = (t.where("id is not null") for t in (rows, queries))
+    queries = queries.dropDuplicates(["id"])
     n_shards = max(1, -(-rows.count() // SHARD_ROWS))
     n_parts = max(1, -(-queries.count() // QUERY_ROWS))
     # Every shard meets every part of the queries once, in a group of bounded size.

@@ -121,3 +121,10 @@ def test_top_k_matches_brute_force_with_ties(spark):
         assert found[q] == [(i, scores[i]) for i in best]
     assert 900 not in found
     assert top_k.top_k(rows.limit(0), rows, 10).count() == 0
+
+
+def test_top_k_answers_a_repeated_query_once(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(30)], "id bigint, vector array<bigint>")
+    asked = rows.where("id = 3")
+    found = top_k.top_k(rows, asked.unionAll(asked), 10).orderBy("rank").collect()
+    assert [r["id"] for r in found] == list(range(29, 19, -1))
