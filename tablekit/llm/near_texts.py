@@ -89,24 +89,46 @@ def _split(rows: DataFrame, threshold: float, level: int) -> DataFrame:
     return rows.withColumn("path", F.explode(children))
 
 
-def runs_needed(threshold: float, levels: int, recall: float) -> int:
-    """Runs after which a pair at the threshold has met with probability ``recall``."""
-    met, two = 1.0, 1 / threshold - 1
-    for _ in range(levels):
-        apart = 1 - threshold * met
-        met = 1 - apart * (1 - two + two * apart)
-    return math.ceil(math.log(1 - recall) / math.log(1 - met))
+def _agreement(threshold: float) -> list[float]:
+    """Probability of each number of equal sketch bytes for a pair at the threshold."""
+    return [math.comb(SKETCH, k) * threshold**k * (1 - threshold) ** (SKETCH - k) for k in range(SKETCH + 1)]
 
 
-def _close_sketches(threshold: float):
-    least = threshold - 3 * math.sqrt(threshold * (1 - threshold) / SKETCH)
+def least_equal(threshold: float, recall: float) -> int:
+    """Equal sketch bytes from which a pair is a candidate; costs a tenth of the misses allowed."""
+    chances = _agreement(threshold)
+    return max(k for k in range(SKETCH + 1) if sum(chances[:k]) <= (1 - recall) / 10)
+
+
+def runs_needed(threshold: float, splits: int, recall: float) -> int:
+    """Runs after which a pair at the threshold is found with probability ``recall``.
+
+    All runs draw from one sketch, so they are independent only for a given
+    number of equal bytes; the misses are averaged over that number.
+    """
+    two, least = 1 / threshold - 1, least_equal(threshold, recall)
+    chances, apart_in_run = _agreement(threshold), []
+    for equal in range(least, SKETCH + 1):
+        met = 1.0
+        for _ in range(splits):
+            apart = 1 - equal / SKETCH * met
+            met = 1 - apart * (1 - two + two * apart)
+        apart_in_run.append(1 - met)
+    runs = 1
+    while sum(chances[:least]) + sum(p * a**runs for p, a in zip(chances[least:], apart_in_run)) > 1 - recall:
+        runs += 1
+    return runs
+
+
+def _close_sketches(threshold: float, recall: float):
+    least = least_equal(threshold, recall)
 
     def link(columns: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
         sketches = binary_rows(columns["sketch"], np.uint8)
         same = np.zeros((len(sketches), len(sketches)), np.uint8)
         for values in sketches.T:
             same += values[:, None] == values[None, :]
-        return np.nonzero(np.triu(same >= least * SKETCH, 1))
+        return np.nonzero(np.triu(same >= least, 1))
 
     return link
 
@@ -169,7 +191,8 @@ def near_duplicates(
     sets = spark.read.parquet(f"{folder}/sets")
     # Splits that every bucket needs at this number of texts come first, without counting.
     levels = max(1, math.ceil(math.log(max(1, sets.count()) / SMALL_BUCKET, 200)))
-    runs = runs_needed(threshold, levels + 1, recall)
+    # Buckets that stay large split up to MOST_SPLITS - 1 times more.
+    runs = runs_needed(threshold, levels + MOST_SPLITS - 1, recall)
     rows = sets.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(runs)).cast("array<bigint>")))
     for level in range(levels):
         rows = _split(rows, threshold, level)
@@ -179,10 +202,10 @@ def near_duplicates(
         rows = spark.read.parquet(f"{folder}/level-{level}")
         large = rows.groupBy("path").count().where(F.col("count") > SMALL_BUCKET).select("path")
         if level == levels + MOST_SPLITS - 1 or large.isEmpty():
-            edges.append(compare_cells(in_cells(rows, "path"), _close_sketches(threshold)))
+            edges.append(compare_cells(in_cells(rows, "path"), _close_sketches(threshold, recall)))
             break
         small = rows.join(large, "path", "left_anti")
-        edges.append(compare_cells(in_cells(small, "path"), _close_sketches(threshold)))
+        edges.append(compare_cells(in_cells(small, "path"), _close_sketches(threshold, recall)))
         rows = _split(rows.join(large, "path", "left_semi"), threshold, level)
     close = edges[0]
     for more in edges[1:]:

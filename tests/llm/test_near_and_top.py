@@ -60,6 +60,20 @@ def test_near_texts_match_brute_force(spark, documents):
         assert r["kept"] == (smallest[r["doc_id"]] == r["doc_id"])
 
 
+def test_pairs_at_the_threshold_meet_in_the_planned_runs():
+    draw, pairs, missed = random.Random(5), 20_000, 0
+
+    def meets(equal, splits):
+        children = 1 + (draw.random() < 0.25)
+        return not splits or any(draw.random() < equal and meets(equal, splits - 1) for _ in range(children))
+
+    runs = near_texts.runs_needed(0.8, 6, 0.999)
+    for _ in range(pairs):
+        equal = sum(draw.random() < 0.8 for _ in range(near_texts.SKETCH)) / near_texts.SKETCH
+        missed += not any(meets(equal, 6) for _ in range(runs))
+    assert missed <= 0.0016 * pairs
+
+
 def test_near_texts_of_odd_and_empty_tables(spark, odd_documents):
     found = {r["doc_id"]: r for r in near_texts.near_duplicates(spark, odd_documents).collect()}
     assert sorted(found) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
