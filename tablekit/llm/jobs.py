@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import byte_bpe, language, main_text, mixing, near_texts, near_vectors, token_counts, top_k, toxicity, word_model
+from tablekit.llm import byte_bpe, language, main_text, mixing, near_texts, near_vectors, neighbours, phrases, token_counts, top_k, toxicity, word_model
 from tablekit.sources.storage import job_dir
 from tablekit.sources.tables import read_table
 
@@ -117,3 +117,15 @@ def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     decoded = byte_bpe.decode(encoded, ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten embeddings found nearest to every hundredth one, by Euclidean distance."""
+    rows = read_table(spark, sf_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = neighbours.nearest(spark, rows, rows.where("id % 100 = 0"), 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def language_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return phrases.collocations(spark, read_table(spark, sf_dir, "documents"))
