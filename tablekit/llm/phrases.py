@@ -255,10 +255,10 @@ def _frequent_bits(pairs: DataFrame) -> np.ndarray:
     place = F.col("phrase").bitwiseAND(F.lit((1 << _FILTER_BITS) - 1))
     found = (
         pairs.select(F.shiftright(place, 6).alias("at"), F.expr("shiftleft(1L, cast(phrase & 63 as int))").alias("bit"))
-        .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()
+        .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     )
     bits = np.zeros(1 << (_FILTER_BITS - 6), np.uint64)
-    bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
     return bits
 
 
