@@ -31,7 +31,7 @@ from tablekit.sources.storage import job_dir
 TABLES = 4
 # Share of the true neighbours that a search should find.
 RECALL = 0.96
-# Queries that are answered exactly to measure how far to look.
+# About so many queries are answered exactly to measure how far to look.
 SAMPLE_QUERIES = 256
 # Numbers held by the vectors of a block, and queries that meet it at once.
 BLOCK_VALUES = 1 << 20
@@ -266,7 +266,7 @@ def nearest(
     queries = spark.read.parquet(f"{folder}/queries")
     n_rows, length = rows.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     n_queries = queries.count()
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES)
+    sample = queries.where(F.pmod(F.xxhash64("id"), F.lit(max(1, n_queries))) < SAMPLE_QUERIES)
     true = nearest_exactly(rows, sample, k, n_rows, SAMPLE_QUERIES, length)
     pairs = (
         true.join(sample.select(F.col("id").alias("query_id"), F.col("vector").alias("query")), "query_id")

@@ -40,7 +40,7 @@ _LETTERS[_BREAKS | np.isin(np.arange(256), list(b" \t"))] = 0
 _WORDS_AT_ONCE = 1_000_000
 # The frequent pairs are known to every task as bits of this many places.
 _FILTER_BITS = 27
-# Texts that tell which prefixes are common.  This only decides how stripes are
+# About so many texts tell which prefixes are common.  This only decides how stripes are
 # dealt out, never what is counted.
 _SAMPLE_TEXTS = 2_000
 # A prefix is common if it makes up this share of all; its stripe is cut in so many parts.
@@ -289,15 +289,16 @@ def collocations(
     stored = lambda name, schema: spark.read.schema(schema).parquet(f"{folder}/{name}")
 
     nothing = np.zeros(0, np.uint64)
-    common = _common_prefixes(_word_stripes(texts.limit(_SAMPLE_TEXTS), nothing))
+    texts.sample(min(1.0, _SAMPLE_TEXTS / max(1, texts.count())), seed=1).write.parquet(f"{folder}/sample")
+    sample = stored("sample", texts.schema)
+    common = _common_prefixes(_word_stripes(sample, nothing))
     _merged(_word_stripes(texts, common), min_count).write.parquet(f"{folder}/words")
     counted = stored("words", _COUNTED)
     words = counted.where("next = 0").select("phrase", "count")
     pairs = counted.where("next != 0").select("phrase", F.col("prefix").alias("w1"), F.col("next").alias("w2"), F.col("count").alias("a"))
 
     frequent = spark.sparkContext.broadcast(_frequent_bits(pairs))
-    sample = _pair_stripes(texts.limit(_SAMPLE_TEXTS), frequent, nothing)
-    common = _common_prefixes(sample.where("next is not null"))
+    common = _common_prefixes(_pair_stripes(sample, frequent, nothing).where("next is not null"))
     _pair_stripes(texts, frequent, common).write.parquet(f"{folder}/stripes")
     stripes = stored("stripes", f"{_STRIPES}, word string, lang string")
     _merged(stripes.where("next is not null"), min_count).write.parquet(f"{folder}/pairs")
@@ -323,10 +324,13 @@ def collocations(
         F.least("s1", "s2").alias("score"),
     )
     spelt = lambda i: spelling.select(F.col("id").alias(f"w{i}"), F.col("word").alias(f"word{i}"))
-    leading = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    leading = lambda *by: F.rank().over(Window.partitionBy("lang", *by).orderBy(F.desc("score"), F.desc("a")))
+    # Only the best of each part of a language can be among its best.
+    part = F.pmod(F.xxhash64("w1", "w2", "w3"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
     best = (
         twos.unionByName(threes).join(spelling.select(F.col("id").alias("w1"), F.col("word").alias("word1"), "lang"), "w1")
-        .withColumn("place", F.rank().over(leading)).where(F.col("place") <= top)
+        .withColumn("part", part).withColumn("place", leading("part")).where(F.col("place") <= top)
+        .withColumn("place", leading()).where(F.col("place") <= top)
         .join(spelt(2), "w2").join(spelt(3), "w3", "left")
         .withColumn("phrase", F.concat_ws(" ", "word1", "word2", "word3"))
     )
