@@ -5,21 +5,33 @@
   min/max statistics skip the rest.
 * ``write_bucketed``: bucketed, sorted tables; joins and aggregates on the
   bucket key of two such tables with equal bucket counts need no shuffle.
+* ``write_buckets``, ``open_buckets``, ``refresh_buckets``: the same as plain
+  folders, which outlive the session's catalog and follow changes bucket by bucket.
 * ``write_covering``: a narrow sorted copy (search keys, row key, extra
   columns) that answers its queries alone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import uuid
 from bisect import bisect_right
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablekit.operators.ordering import sort_keys
-from tablekit.sources.sinks import file_name_of_row, publish_files, publish_table, recover
-from tablekit.sources.storage import ensure_checkpoint_dir
+from tablekit.sources.sinks import file_name_of_row, publish_files, publish_table, publish_written, recover
+from tablekit.sources.storage import Files, ensure_checkpoint_dir
+
+
+# Stands in for NULL keys when they are compared.
+_ANY = dict.fromkeys(["byte", "short", "integer", "long", "decimal"], 0) | {
+    "string": "", "date": dt.date(1970, 1, 1), "timestamp": dt.datetime(1970, 1, 1), "timestamp_ntz": dt.datetime(1970, 1, 1)
+}
 
 
 def _files_for(df: DataFrame, rows_per_file: int | None, files: int | None) -> int:
@@ -39,6 +51,14 @@ def write_sorted(df: DataFrame, path: str, keys, files: int | None = None, rows_
     publish_table(df.sparkSession, out, path)
 
 
+def match_rows(rows: DataFrame, others: DataFrame, how: str = "left_anti") -> DataFrame:
+    """``rows`` whose values do not occur in ``others``, a table of some of their
+    columns, or with ``left_semi`` those whose do; NULL equals NULL."""
+    renamed = others.toDF(*(f"_other_{c}" for c in others.columns))
+    same = [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in others.columns]
+    return rows.join(renamed, same, how)
+
+
 def refresh_sorted(
     spark: SparkSession, path: str, keys: list[str], arriving: DataFrame, gone: DataFrame, rows_per_file: int = 500_000
 ) -> None:
@@ -47,7 +67,6 @@ def refresh_sorted(
     Afterwards the copy holds every row of ``arriving`` at least as often as
     ``arriving`` does, and no row whose values occur in ``gone``, a table of one
     or more of its columns.  Refreshing again with the same rows alters nothing.
-    ``keys`` are never null.
 
     New rows go to the file whose key range they fall in.  The driver and the
     tasks hold one key for each file of the copy, as the file listing does.
@@ -56,13 +75,17 @@ def refresh_sorted(
     ensure_checkpoint_dir(spark)
     stored = spark.read.parquet(path)
     columns, on = stored.columns, gone.columns
-    fresh = arriving.select(columns).join(gone, on, "left_anti").select(columns)
+    fresh = match_rows(arriving.select(columns), gone)
+    # NULLs come last, as in the copy; within a tuple None could not be compared.
+    sortable = [c for k in keys for c in (F.col(k).isNull().alias(f"_null_{k}"), F.coalesce(k, F.lit(_ANY[stored.schema[k].dataType.typeName()])).alias(k))]
     by_file = stored.select("*", file_name_of_row().alias("_file"))
-    files = sorted((tuple(r["low"]), r["_file"]) for r in by_file.groupBy("_file").agg(F.min(F.struct(*keys)).alias("low")).collect())
+    lowest = by_file.groupBy("_file").agg(F.min(F.struct(*sortable)).alias("low"))
+    files = sorted((tuple(r["low"]), r["_file"]) for r in lowest.collect())
     if not files:
         write_sorted(fresh, path, keys, rows_per_file=rows_per_file)
         return
     lows, names = [low for low, _ in files], [name for _, name in files]
+    place = {name: i for i, name in enumerate(names)}
 
     @F.pandas_udf("int")
     def slot(*key: pd.Series) -> pd.Series:
@@ -70,11 +93,11 @@ def refresh_sorted(
 
     def rows_of(slots: list[int]) -> DataFrame:
         rows = spark.read.schema(stored.schema).parquet(*(f"{path}/{names[i]}" for i in slots)) if slots else stored.limit(0)
-        return rows.select("*", slot(*keys).alias("_slot"))
+        return rows.select("*", slot(*sortable).alias("_slot"))
 
-    fresh = fresh.select("*", slot(*keys).alias("_slot"))
+    fresh = fresh.select("*", slot(*sortable).alias("_slot"))
     reached = [r[0] for r in fresh.select("_slot").distinct().collect()]
-    losing = {names.index(r[0]) for r in by_file.join(gone, on, "left_semi").select("_file").distinct().collect()}
+    losing = {place[r[0]] for r in match_rows(by_file, gone, "left_semi").select("_file").distinct().collect()}
     # Rows that arrive more often than the copy has them.
     both = fresh.withColumn("_n", F.lit(1)).unionByName(rows_of(reached).withColumn("_n", F.lit(-1)))
     missing = both.groupBy("_slot", *columns).agg(F.sum("_n").alias("_n")).where("_n > 0").checkpoint()
@@ -85,8 +108,9 @@ def refresh_sorted(
     old = rows_of(changed)
     writers = max(1, -(-(old.count() + sum(gaining.values())) // rows_per_file))
     added = missing.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
-    rows = old.join(gone, on, "left_anti").select(*columns, "_slot").unionByName(added)
-    rows = rows.repartitionByRange(writers, "_slot", *keys).sortWithinPartitions("_slot", *keys)
+    rows = match_rows(old, gone).select(*columns, "_slot").unionByName(added)
+    order = ["_slot", *sort_keys(keys)]
+    rows = rows.repartitionByRange(writers, *order).sortWithinPartitions(*order)
     publish_files(spark, path, rows, "_slot", [names[i] for i in changed])
 
 
@@ -111,6 +135,71 @@ def write_bucketed(df: DataFrame, name: str, path: str, keys: list[str], buckets
     return df.sparkSession.table(name)
 
 
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    """The bucket that Spark's bucketed tables keep a row in."""
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
+
+def write_buckets(df: DataFrame, path: str, keys: list[str], buckets: int, rows_per_file: int = 1_000_000) -> None:
+    """Store ``df`` at ``path`` in ``buckets`` buckets of ``keys``, sorted on them.
+
+    A bucket larger than ``rows_per_file``, as one hot key makes it, gets
+    several files with a writer each.
+    """
+    rows = df.withColumn("_bucket", bucket_of(keys, buckets))
+    # One row for each bucket.
+    counts = rows.groupBy("_bucket").agg(F.ceil(F.count(F.lit(1)) / rows_per_file).cast("int").alias("_writers")).collect()
+    writers = F.create_map(*(F.lit(v) for r in counts for v in (r["_bucket"], r["_writers"]))) if counts else None
+    if writers is not None:
+        part = F.pmod(F.xxhash64(*df.columns), F.element_at(writers, F.col("_bucket")))
+        rows = rows.repartition(sum(r["_writers"] for r in counts), "_bucket", part)
+    name = f"writing_{uuid.uuid4().hex}"
+    rows.drop("_bucket").write.bucketBy(buckets, *keys).sortBy(*keys).option("path", path).format("parquet").saveAsTable(name)
+    # The files stay; open_buckets gives them a name when they are read.
+    df.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def open_buckets(spark: SparkSession, path: str, schema: StructType, keys: list[str], buckets: int) -> DataFrame:
+    """The table that ``write_buckets`` stored at ``path``, joined and grouped on ``keys`` without a shuffle."""
+    recover(spark, path)
+    name = f"buckets_{hashlib.sha256(f'{path} {buckets}'.encode()).hexdigest()[:24]}"
+    if spark.catalog.tableExists(name):
+        spark.catalog.refreshTable(name)
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        by = ", ".join(f"`{k}`" for k in keys)
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (path '{place}') "
+            f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS"
+        )
+    return spark.table(name)
+
+
+def refresh_buckets(
+    path: str, keys: list[str], buckets: int, arriving: DataFrame, gone: DataFrame, rows_per_file: int = 1_000_000
+) -> None:
+    """Take the rows of ``gone`` out of the buckets at ``path`` and put those of ``arriving`` in.
+
+    Both have the columns of the stored table and must not be read from it.  Only buckets that one
+    of these rows belongs to are written anew; Spark recognises the new files
+    as the same buckets.
+    """
+    spark = arriving.sparkSession
+    recover(spark, path)
+    touched = arriving.unionByName(gone).select(bucket_of(keys, buckets).alias("bucket"))
+    changed = sorted(r[0] for r in touched.distinct().collect())
+    if not changed:
+        return
+    files = {name: int(name.split("_")[-1].split(".")[0]) for name in (f.split("/")[-1] for f, _, _ in Files(spark, path).list_files(path))}
+    replaced = [name for name, bucket in files.items() if bucket in set(changed)]
+    rows = arriving
+    if replaced:
+        old = spark.read.schema(arriving.schema).parquet(*(f"{path}/{name}" for name in replaced))
+        rows = match_rows(old, gone).unionByName(arriving)
+    publish_written(spark, path, lambda staging: write_buckets(rows, staging, keys, buckets, rows_per_file), replaced)
+
+
 def write_covering(df: DataFrame, path: str, keys, row_key: str, include: list[str], files: int | None = None) -> None:
     """Narrow copy of ``df``: search ``keys``, the ``row_key`` and ``include`` columns, sorted."""
     names = [k[0] if isinstance(k, tuple) else k for k in keys]

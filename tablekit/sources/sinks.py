@@ -194,3 +194,14 @@ def publish_files(spark: SparkSession, target: str, new_rows: DataFrame, part_co
     staged = ["/".join(path.split("/")[-2:]) for path, _, _ in fs.list_files(staging)]
     names = {f"part-{run}-{i:06d}.parquet": path for i, path in enumerate(sorted(staged))}
     _publish(fs, target, {"kind": "files", "staging": staging, "replace": list(names), "from": names, "remove": replaced})
+
+
+def publish_written(spark: SparkSession, target: str, write: Callable[[str], object], replaced: list[str]) -> None:
+    """Replace the files ``replaced`` of an unpartitioned table by those that
+    ``write(folder)`` makes, under the names it gives them."""
+    recover(spark, target)
+    fs = Files(spark, target)
+    staging = _staging(target)
+    write(staging)
+    names = [path.split("/")[-1] for path, _, _ in fs.list_files(staging)]
+    _publish(fs, target, {"kind": "files", "staging": staging, "replace": names, "remove": replaced})
