@@ -9,9 +9,11 @@ shuffle join, where adaptive execution may still split skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablekit.sources.storage import ensure_checkpoint_dir
+
 # Largest row count that is copied to every executor after a size check.
 BROADCAST_ROWS = 1_000_000
 
@@ -52,6 +54,12 @@ def anti(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "left_anti")
 
 
+def hot_share(spark: SparkSession, tasks: int | None = None) -> float:
+    """Share of the rows from which a key is too large for one task: half of what
+    a task gets on average."""
+    return 0.5 / (tasks or int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def hot_keys(df: DataFrame, keys: list[str], share: float) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``df``.
 
@@ -73,19 +81,20 @@ def salted_join(
     keys: list[str],
     how: str = "inner",
     salts: int | None = None,
-    hot_share: float = 0.002,
+    share: float | None = None,
 ) -> DataFrame:
     """Equi-join whose hot probe keys are spread over several tasks.
 
-    A key gets ``salts`` slices, or by default as many as make each slice half
-    an average shuffle partition, so slices stay small as tables grow.
+    A key is hot from ``share`` of the rows on, by default from half of what a
+    task gets on average.  It gets ``salts`` slices, or as many as make each
+    slice that large, so slices stay small as tables grow.
 
     Probe rows of a hot key get a salt from a hash of the whole row; the build
     rows of hot keys are copied once per salt.  Cold keys join as usual.
     Works for ``inner`` and ``left`` joins; the result equals the plain join.
     """
-    # At most 1 / hot_share keys: computed once and broadcast.
-    hot_df = hot_keys(left, keys, hot_share)
+    # At most 1 / share keys: computed once and broadcast.
+    hot_df = hot_keys(left, keys, share or hot_share(left.sparkSession))
     hot = F.broadcast(left.sparkSession.createDataFrame(hot_df.collect(), hot_df.schema))
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = F.lit(salts) if salts else F.ceil(F.col("_tk_share") * 2 * partitions) + 1
@@ -239,14 +248,23 @@ def scalar_lookup(left: DataFrame, right: DataFrame, key: str, value: Column, na
     return left.join(checked.drop("_tk_n"), key, "left")
 
 
-def filter_vs_group(df: DataFrame, keys: list[str], agg: Column, name: str, cond) -> DataFrame:
+def filter_vs_group(df: DataFrame, keys: list[str], agg: Column, name: str, cond, tasks: int | None = None) -> DataFrame:
     """Rows compared with an aggregate of their own group (a correlated subquery).
 
-    The aggregate is reduced map-side and joined back, instead of a window that
-    would hold a whole group in one task.
+    The aggregate is reduced map-side, one row per group.  Rows of large groups
+    never move: their few aggregates are copied to where the rows are.  Only the
+    others are shuffled to meet theirs, so no task grows with a group.
     """
-    groups = df.groupBy(*keys).agg(agg.alias(name))
-    return df.join(groups, keys).where(cond(F.col(name)))
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    groups = df.groupBy(*keys).agg(agg.alias(name), F.count(F.lit(1)).alias("_tk_n")).checkpoint()
+    total = groups.agg(F.sum("_tk_n")).first()[0] or 0
+    # At most 2 * tasks groups are that large.
+    is_large = F.col("_tk_n") > F.lit(total * hot_share(spark, tasks))
+    large = F.broadcast(groups.where(is_large).drop("_tk_n"))
+    stay = df.join(large, keys)
+    move = df.join(large.select(*keys), keys, "left_anti").join(groups.where(~is_large).drop("_tk_n"), keys)
+    return stay.unionByName(move).where(cond(F.col(name)))
 
 
 def rank_within(df: DataFrame, keys: list[str], order, n: int, how: str = "row_number", name: str = "rn") -> DataFrame:

@@ -3,6 +3,8 @@
 * ``write_sorted``: files range-partitioned and sorted on a composite key, so
   each file covers a key range that no other file overlaps and Parquet
   min/max statistics skip the rest.
+* ``write_grid``: files that are narrow in two columns at once, so a filter on
+  either of them skips most.
 * ``write_bucketed``: bucketed, sorted tables; joins and aggregates on the
   bucket key of two such tables with equal bucket counts need no shuffle.
 * ``write_buckets``, ``open_buckets``, ``refresh_buckets``: the same as plain
@@ -15,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import uuid
 from bisect import bisect_right
 
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablekit.operators.ordering import sort_keys
-from tablekit.sources.sinks import file_name_of_row, publish_files, publish_table, publish_written, recover
+from tablekit.sources.sinks import file_name_of_row, publish_files, publish_new, publish_table, publish_written, recover
 from tablekit.sources.storage import Files, ensure_checkpoint_dir
 
 
@@ -114,6 +117,38 @@ def refresh_sorted(
     publish_files(spark, path, rows, "_slot", [names[i] for i in changed])
 
 
+def write_grid(df: DataFrame, path: str, first: str, second: str, files: int, rows_per_file: int = 1_000_000) -> None:
+    """Store ``df`` in about ``files`` files, each with a narrow range of ``first`` and of ``second``.
+
+    The table is cut into slabs of equal size along ``first``, and every slab
+    into cells of equal size along ``second``.  A value with many rows has cells
+    of its own, which get several files beyond ``rows_per_file``.  Rows without
+    a ``second`` stay apart, so they widen no range.
+    """
+    recover(df.sparkSession, path)
+    side = max(1, math.isqrt(files - 1) + 1)
+    cuts = [i / side for i in range(1, side)] or [0.5]
+    passed = lambda bounds, c: F.coalesce(F.size(F.filter(bounds, lambda x: x < F.col(c))), F.lit(0))
+    slabs = df.agg(F.array_distinct(F.percentile_approx(first, cuts, 10_000)).alias("_slabs"))
+    slabbed = df.join(F.broadcast(slabs)).withColumn("_slab", F.when(F.col(first).isNull(), -1).otherwise(passed("_slabs", first)))
+    # One row for each slab.
+    cells = slabbed.groupBy("_slab").agg(F.array_distinct(F.percentile_approx(second, cuts, 10_000)).alias("_cells"))
+    cell = F.when(F.col(second).isNull(), -1).otherwise(passed("_cells", second))
+    place = (F.col("_slab") + 1) * (side + 1) + cell + 1
+    rows = slabbed.join(F.broadcast(cells), "_slab").withColumn("_place", place.cast("int"))
+    # Every cell has a task of its own: ranges drawn anew would cut across slabs.
+    rows = rows.repartitionById((side + 1) ** 2, "_place").sortWithinPartitions(*sort_keys([first, second])).select(df.columns)
+    staged = lambda folder: rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    publish_new(df.sparkSession, path, staged)
+
+
+def file_bounds(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
+    """Per stored file: its rows and the smallest and largest value of ``cols``."""
+    bounds = [f(c).alias(f"{name}_{c}") for c in cols for name, f in (("min", F.min), ("max", F.max))]
+    file = F.col("_metadata.file_path").alias("file_path")
+    return spark.read.parquet(path).groupBy(file).agg(F.count(F.lit(1)).alias("n_rows"), *bounds)
+
+
 def file_key_ranges(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Per stored file: rows and the min and max of ``key``."""
     return (

@@ -2,12 +2,12 @@
 totals and the latest row of each key.
 
 A plain ``Window.partitionBy(key)`` puts every row of a key into one task,
-so a key that holds a third of the table would stall the job.  Here each key
-is split further by a bucket that never decreases along the order (normally
-a truncated timestamp).  The window runs inside (key, bucket); a summary of
-one row per (key, bucket) carries values across bucket edges, and is joined
-back on the same columns the window was partitioned on.  Keys must not be
-NULL; callers filter or replace NULL keys first.
+so a key that holds a third of the table would stall the job.  Here such keys
+are cut along their order into slices of equal size (``even_slices``), so they
+spread over as many tasks as their size needs.  The window runs inside
+(key, slice); a summary of one row per slice carries values across the cuts.
+All other keys stay whole.  Keys must not be NULL; callers filter or replace
+NULL keys first.
 """
 
 from __future__ import annotations
@@ -15,7 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.operators.joins import hot_keys, hot_share
+
 BUCKET = "_tk_bucket"
+_BOUNDS = "_tk_bounds"
+# Cuts that are considered for a key.
+_GRID = 1_000
 
 
 def time_bucket(col: str, unit: str = "month") -> Column:
@@ -23,25 +28,64 @@ def time_bucket(col: str, unit: str = "month") -> Column:
     return F.date_trunc(unit, F.col(col))
 
 
+def even_slices(df: DataFrame, keys: list[str], by: str, tasks: int | None = None) -> DataFrame | None:
+    """Where to cut keys that are too large for one task: ``keys`` and an array of
+    values of ``by``, between which the rows of a key are about equally many.
+
+    Only keys with more than half an average task's rows are cut, so there are
+    at most ``2 * tasks`` cuts.  None if no key is that large.  ``tasks``
+    defaults to the number of shuffle partitions.
+    """
+    spark = df.sparkSession
+    share = hot_share(spark, tasks)
+    found = hot_keys(df, keys, share)
+    hot = spark.createDataFrame(found.collect(), found.schema)
+    if hot.isEmpty():
+        return None
+    grid = [i / _GRID for i in range(1, _GRID)]
+    step = F.greatest(F.floor(F.lit(_GRID * share) / F.col("_tk_share")), F.lit(1))
+    values = df.select(*keys, by).join(F.broadcast(hot), keys).groupBy(*keys, "_tk_share").agg(
+        F.percentile_approx(by, grid, 10 * _GRID).alias("_tk_grid")
+    )
+    cuts = values.select(
+        *keys, F.array_distinct(F.filter("_tk_grid", lambda _, i: (i + 1) % step == 0)).alias(_BOUNDS)
+    ).where(F.col(_BOUNDS).isNotNull())
+    return spark.createDataFrame(cuts.collect(), cuts.schema)
+
+
 def along_keys(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    bucket: Column,
+    bucket: Column | None = None,
     prev: list[str] = (),
     nxt: list[str] = (),
     ffill: list[str] = (),
     sums: list[str] = (),
     count: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add per-key sequence columns, ordered by ``order`` (ascending, unique).
 
     ``prev_<c>`` / ``next_<c>``: value of ``c`` on the previous / next row of
     the key; ``ffill_<c>``: latest non-NULL ``c`` up to this row;
     ``run_<c>``: running sum of ``c``; ``run_count``: running row count.
+
+    Large keys are cut at values of the first column of ``order``, as
+    ``even_slices`` finds them for ``tasks``.  ``bucket`` cuts all keys by a
+    column instead, which must never decrease along the order.
     """
-    # Inside a struct NULL equals NULL, so rows without a time keep their bucket.
-    base = df.withColumn(BUCKET, F.struct(bucket))
+    cuts = even_slices(df, keys, order[0], tasks) if bucket is None else None
+    if bucket is None and cuts is None:
+        return _along_whole_keys(df, keys, order, prev, nxt, ffill, sums, count)
+    if bucket is None:
+        cut = df.join(F.broadcast(cuts), keys, "left")
+        # How many cuts lie at or before the row; NULLs come first.
+        passed = F.filter(_BOUNDS, lambda x: x <= F.col(order[0]))
+        base = cut.withColumn(BUCKET, F.struct(F.coalesce(F.size(passed), F.lit(0)).alias("slice")))
+    else:
+        # Inside a struct NULL equals NULL, so rows without a time keep their bucket.
+        base = df.withColumn(BUCKET, F.struct(bucket))
     part = [*keys, BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -67,9 +111,8 @@ def along_keys(
         aggs.append(F.count(F.lit(1)).alias("_tk_tc"))
 
     inner = base.select("*", *sel)
-    # The summary reads the windowed rows, which are already partitioned on
-    # (keys, bucket): no second pass over the input and no extra shuffle.
-    summary = inner.groupBy(*part).agg(*aggs)
+    # Only keys that were cut need a summary: one row for each slice.
+    summary = (base if cuts is None else base.where(F.col(_BOUNDS).isNotNull())).groupBy(*part).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(BUCKET)
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     ssel = list(part)
@@ -83,7 +126,7 @@ def along_keys(
         ssel.append(F.sum("_tk_tc").over(before).alias("_tk_ctc"))
     carry = summary.select(*ssel)
 
-    out = inner.join(carry, part)
+    out = inner.join(carry if cuts is None else F.broadcast(carry), part, "left")
     new_cols = []
     for c in prev:
         new_cols.append(
@@ -108,6 +151,20 @@ def along_keys(
     return out.select(*[F.col(c) for c in df.columns], *new_cols)
 
 
+def _along_whole_keys(df, keys, order, prev, nxt, ffill, sums, count) -> DataFrame:
+    """The columns of ``along_keys`` by plain windows, where every key fits a task."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select(
+        "*",
+        *[F.lag(c).over(w).alias(f"prev_{c}") for c in prev],
+        *[F.lead(c).over(w).alias(f"next_{c}") for c in nxt],
+        *[F.last(c, ignorenulls=True).over(upto).alias(f"ffill_{c}") for c in ffill],
+        *[F.sum(c).over(upto).alias(f"run_{c}") for c in sums],
+        *[F.count(F.lit(1)).over(upto).alias("run_count") for _ in range(count)],
+    )
+
+
 def latest(df: DataFrame, keys: list[str], order: list[str], cols: list[str] | None = None) -> DataFrame:
     """The row with the greatest ``order`` per key, all ``cols`` taken from that row.
 

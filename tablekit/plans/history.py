@@ -1,9 +1,8 @@
 """History jobs: current and as-of state, validity intervals, type-2
 dimensions, price change logs and running totals.
 
-Per-key sequences go through ``tablekit.operators.sequences``: each key is
-split by month so that one very active member or goods item is spread over
-many tasks.
+Per-key sequences go through ``tablekit.operators.sequences``, which spreads
+one very active member or goods item over many tasks.
 """
 
 from __future__ import annotations
@@ -48,14 +47,10 @@ SELECT member_id, change_id, changed_at, grade, status, region_code FROM (
 """
 
 
-def _month(col: str):
-    return sq.time_bucket(col, "month")
-
-
 def member_state_intervals(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct change with its previous grade and its half-open span."""
     h = Tables(spark, base).member_history.distinct()
-    seq = sq.along_keys(h, ["member_id"], HISTORY_ORDER, _month("changed_at"), prev=["grade"], nxt=["changed_at"])
+    seq = sq.along_keys(h, ["member_id"], HISTORY_ORDER, prev=["grade"], nxt=["changed_at"])
     return seq.select(
         "member_id", "change_id", "grade",
         F.col("prev_grade"),
@@ -82,7 +77,7 @@ def scd2_versions(history: DataFrame, recorded: bool = False) -> DataFrame:
 
     ``recorded`` adds what each change itself recorded, as ``own_<attribute>``,
     from which versions can be derived again when a late change arrives."""
-    seq = sq.along_keys(history.distinct(), ["member_id"], HISTORY_ORDER, _month("changed_at"), nxt=["changed_at"], ffill=CARRIED)
+    seq = sq.along_keys(history.distinct(), ["member_id"], HISTORY_ORDER, nxt=["changed_at"], ffill=CARRIED)
     return seq.select(
         "member_id", "change_id",
         *[F.col(f"ffill_{c}").alias(c) for c in CARRIED],
@@ -131,11 +126,11 @@ def goods_price_change_log(spark: SparkSession, base: str) -> DataFrame:
         "goods_id", "valid_from", "price"
     ).distinct()
     order = ["valid_from", "price"]
-    step1 = sq.along_keys(prices, ["goods_id"], order, _month("valid_from"), prev=["price"])
+    step1 = sq.along_keys(prices, ["goods_id"], order, prev=["price"])
     kept = step1.where(F.col("prev_price").isNull() | (F.col("prev_price") != F.col("price"))).select(
         "goods_id", "valid_from", "price"
     )
-    step2 = sq.along_keys(kept, ["goods_id"], order, _month("valid_from"), prev=["price"], nxt=["valid_from"])
+    step2 = sq.along_keys(kept, ["goods_id"], order, prev=["price"], nxt=["valid_from"])
     return step2.select(
         "goods_id", "valid_from",
         F.col("next_valid_from").alias("valid_to"),
@@ -164,7 +159,7 @@ def running_spend_per_member(spark: SparkSession, base: str) -> DataFrame:
     p = Tables(spark, base).purchases.where(F.col("member_id").isNotNull()).select(
         "member_id", "order_id", "ordered_at", "total_amount"
     )
-    seq = sq.along_keys(p, ["member_id"], ["ordered_at", "order_id"], _month("ordered_at"), sums=["total_amount"], count=True)
+    seq = sq.along_keys(p, ["member_id"], ["ordered_at", "order_id"], sums=["total_amount"], count=True)
     return seq.select(
         "member_id", "order_id", "ordered_at",
         F.col("run_count").cast("bigint").alias("running_orders"),

@@ -8,7 +8,6 @@ shared job area and returns the table read back from storage.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,27 +88,40 @@ def refresh_lines_by_goods(spark: SparkSession, target: str, lines: DataFrame, r
     return spark.read.schema(declared_schema("purchase_lines")).parquet(target).select(*LINE_COLUMNS)
 
 
+TWO_WAY_FILES = 64
+
+
+def layout_orders_two_way(spark: SparkSession, base: str) -> DataFrame:
+    """Orders stored once for searches by date and by member: each skips most files."""
+    target, orders = job_dir(spark, "orders_two_way"), Tables(spark, base).purchases
+    lo.write_grid(orders, target, "order_date", "member_id", max(TWO_WAY_FILES, orders.count() // 500_000))
+    # Which files a date or a member needs, for those who plan reads or checks.
+    lo.file_bounds(spark, target, ["order_date", "member_id"]).write.parquet(f"{target}._ranges")
+    return spark.read.schema(declared_schema("purchases")).parquet(target)
+
+
+LAYOUT_ORDERS_TWO_WAY_SQL = "SELECT * FROM purchases"
+
+
 def _bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def write_by_member(table: DataFrame, name: str, folder: str, buckets: int | None = None) -> str:
-    """Store ``table`` bucketed and sorted on member_id; returns its catalog name.
+def by_member(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """A table stored in buckets of member_id, written once and used until its source changes.
 
     Tables with the same number of buckets join in place.
     """
-    n = buckets or _bucket_count(table.sparkSession)
-    stored = f"{name}_by_member_{uuid.uuid4().hex[:8]}"
-    # Hash-partitioning on the bucket key first gives one file per bucket.
-    lo.write_bucketed(table.repartition(n, "member_id"), stored, f"{folder}/{name}", ["member_id"], n)
-    return stored
+    rows, buckets = getattr(Tables(spark, base), table), _bucket_count(spark)
+    build = lambda folder: lo.write_buckets(rows, folder, ["member_id"], buckets)
+    stored = stored_layout(spark, f"{table}_by_member_{buckets}", table_path(base, table), build)
+    return lo.open_buckets(spark, stored, rows.schema, ["member_id"], buckets)
 
 
 def layout_cocluster_orders(spark: SparkSession, base: str) -> DataFrame:
     """Orders joined to members through co-bucketed tables: no shuffle on either side."""
-    t, folder = Tables(spark, base), job_dir(spark, "cocluster")
-    p = spark.table(write_by_member(t.purchases, "purchases", folder)).select("order_id", "member_id", "total_amount")
-    m = spark.table(write_by_member(t.members, "members", folder)).select("member_id", "login_id")
+    p = by_member(spark, base, "purchases").select("order_id", "member_id", "total_amount")
+    m = by_member(spark, base, "members").select("member_id", "login_id")
     # A merge join reads both bucketed sides in place; a broadcast would ignore the buckets.
     return p.join(m.hint("merge"), "member_id").select("order_id", "member_id", "login_id", "total_amount")
 
@@ -121,8 +133,7 @@ SELECT p.order_id, p.member_id, m.login_id, p.total_amount FROM purchases p JOIN
 
 def member_totals_bucketed(spark: SparkSession, base: str) -> DataFrame:
     """Orders and spend per member, grouped on the bucket key without a shuffle."""
-    orders = write_by_member(Tables(spark, base).purchases, "purchases", job_dir(spark, "cocluster"))
-    return spark.table(orders).groupBy("member_id").agg(
+    return by_member(spark, base, "purchases").groupBy("member_id").agg(
         F.count(F.lit(1)).alias("n_orders"), F.sum("total_amount").cast("decimal(28,2)").alias("spend")
     )
 

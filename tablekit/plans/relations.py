@@ -106,8 +106,8 @@ JOIN goods_prices g ON g.goods_id = l.goods_id
 
 
 def hot_goods_skew_join(spark: SparkSession, base: str) -> DataFrame:
-    """Every line with its goods row.  Goods holding at least 0.2% of the lines
-    are salted over 32 tasks; their goods rows are copied once per salt."""
+    """Every line with its goods row.  The best sellers' lines are spread over
+    several tasks each, with a copy of the goods row for every one."""
     t = Tables(spark, base)
     lines = t.purchase_lines.select("order_id", "line_no", "goods_id", "qty")
     goods = t.goods.select("goods_id", "goods_name", "brand", "category_id")

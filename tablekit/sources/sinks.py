@@ -115,17 +115,26 @@ def publish_table(
     ``check`` gets the rows as written, before they replace the old ones; if
     it raises, the old table stays.
     """
+
+    def write(staging: str) -> None:
+        writer = df.write
+        if partition_by:
+            writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
+        writer.parquet(staging)
+        if check:
+            check(spark.read.schema(df.schema).parquet(staging))
+
+    publish_new(spark, target, write)
+
+
+def publish_new(spark: SparkSession, target: str, write: Callable[[str], object]) -> None:
+    """Make what ``write(folder)`` stores the whole content of ``target``."""
     recover(spark, target)
     fs = Files(spark, target)
     if not fs.exists(target):
         _written_here.add(target.rstrip("/"))
     staging = _staging(target)
-    writer = df.write
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(staging)
-    if check:
-        check(spark.read.schema(df.schema).parquet(staging))
+    write(staging)
     _publish(fs, target, {"kind": "table", "staging": staging})
     _written_here.add(target.rstrip("/"))
 

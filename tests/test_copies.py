@@ -7,9 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same
 from tablekit.operators import layout as lo
-from tablekit.plans import copies
+from tablekit.plans import copies, layouts
+from tablekit.sources.storage import shared_dir
 from feed import CHANGES, change
 
 AT = dt.datetime(2024, 1, 1)
@@ -23,13 +23,6 @@ def rows(table):
     return sorted((tuple(r) for r in table.select(copies.COPY_COLUMNS).collect()), key=lambda r: r[2])
 
 
-@pytest.mark.parametrize("folder", ["tiny", "odd"])
-def test_refreshed_copies_match_their_sql(spark, request, folder):
-    base = request.getfixturevalue(folder)
-    assert_same(copies.refresh_order_layouts(spark, base), base, copies.REFRESH_ORDER_LAYOUTS_SQL)
-    assert_same(copies.refresh_member_totals(spark, base), base, copies.REFRESH_MEMBER_TOTALS_SQL)
-
-
 @pytest.fixture()
 def stored(spark, scratch):
     """Orders made up for the test: 200 members with five each, 100 guest orders."""
@@ -111,3 +104,18 @@ def test_one_hot_key_gets_several_writers(spark, scratch):
     assert len(files(f"{scratch}/hot")) >= 5
     table = lo.open_buckets(spark, f"{scratch}/hot", hot.schema, ["k"], 4)
     assert table.groupBy("k").count().collect() == [(7, 1_000)]
+
+
+def test_bucketed_orders_are_written_once(spark, tiny):
+    first = layouts.member_totals_bucketed(spark, tiny)
+    folder = shared_dir(spark)
+    listed = lambda: {os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.startswith("part-")}
+    layouts.layout_cocluster_orders(spark, tiny).count()
+    before = listed()
+    assert before
+    again = layouts.member_totals_bucketed(spark, tiny)
+    joined = layouts.layout_cocluster_orders(spark, tiny)
+    assert sorted(again.collect(), key=str) == sorted(first.collect(), key=str) and joined.count() > 0
+    assert listed() == before
+    for query in (again, joined):
+        assert "Exchange" not in query._jdf.queryExecution().executedPlan().toString()

@@ -21,7 +21,7 @@ def test_salted_join_equals_plain_join(spark):
     l = spark.createDataFrame(left, "k bigint, v bigint")
     r = spark.createDataFrame(right, "k bigint, name string")
     for how in ["inner", "left"]:
-        got = sorted(map(tuple, jn.salted_join(l, r, ["k"], how, salts=8, hot_share=0.1).select("k", "v", "name").collect()), key=repr)
+        got = sorted(map(tuple, jn.salted_join(l, r, ["k"], how, salts=8, share=0.1).select("k", "v", "name").collect()), key=repr)
         want = sorted(map(tuple, l.join(r, "k", how).select("k", "v", "name").collect()), key=repr)
         assert got == want
 
@@ -77,3 +77,17 @@ def test_scalar_lookup_fails_on_two_matches(spark):
     right = spark.createDataFrame([(1, 5), (1, 6)], "k int, v int")
     with pytest.raises(Exception):
         jn.scalar_lookup(left, right, "k", F.col("v"), "v").collect()
+
+
+def test_comparison_with_own_group_splits_large_groups_off(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice([7, 7, 7, *range(20), None]), i, rnd.randint(0, 9)) for i in range(900)]
+    df = spark.createDataFrame(rows, "k int, i int, v int")
+    for tasks in (2, 50, 10_000):
+        found = jn.filter_vs_group(df, ["k"], F.avg("v"), "mean", lambda mean: F.col("v") > mean, tasks)
+        groups = {}
+        for k, _, v in rows:
+            groups.setdefault(k, []).append(v)
+        want = sorted(i for k, i, v in rows if k is not None and v > sum(groups[k]) / len(groups[k]))
+        assert sorted(r["i"] for r in found.collect()) == want
+    assert jn.filter_vs_group(df.limit(0), ["k"], F.avg("v"), "mean", lambda mean: F.col("v") > mean).count() == 0
