@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tablekit.operators.joins import hot_keys, hot_share
+from tablekit.operators.joins import hot_share
 
 BUCKET = "_tk_bucket"
 _BOUNDS = "_tk_bounds"
@@ -38,10 +39,13 @@ def even_slices(df: DataFrame, keys: list[str], by: str, tasks: int | None = Non
     """
     spark = df.sparkSession
     share = hot_share(spark, tasks)
-    found = hot_keys(df, keys, share)
-    hot = spark.createDataFrame(found.collect(), found.schema)
-    if hot.isEmpty():
+    # The total comes first, then the largest keys.
+    counts = df.rollup(F.struct(*keys).alias("key")).count().orderBy(F.desc("count"), F.col("key").isNotNull())
+    rows = counts.limit(int(1 / share) + 1).collect()
+    hot = [(*r["key"], r["count"] / rows[0]["count"]) for r in rows[1:] if r["count"] >= share * rows[0]["count"]]
+    if not hot:
         return None
+    hot = spark.createDataFrame(hot, StructType([*(df.schema[k] for k in keys), StructField("_tk_share", DoubleType())]))
     grid = [i / _GRID for i in range(1, _GRID)]
     step = F.greatest(F.floor(F.lit(_GRID * share) / F.col("_tk_share")), F.lit(1))
     values = df.select(*keys, by).join(F.broadcast(hot), keys).groupBy(*keys, "_tk_share").agg(
