@@ -27,8 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-# Pieces whose ids a task remembers before it starts afresh.
+# Pieces whose ids a task remembers before it starts afresh, and their longest.
 REMEMBERED_PIECES = 250_000
+REMEMBERED_LENGTH = 64
+# Rows whose ids are held at once; with long texts, a whole Arrow batch takes much memory.
+ROWS_AT_ONCE = 500
 
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15
@@ -206,7 +209,9 @@ class _Pieces(dict):
         raw = piece.encode()
         whole = self.vocabulary.whole(raw)
         ids = self.vocabulary.merge(raw) if whole is None else [whole]
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(piece) <= REMEMBERED_LENGTH:
+            self[piece] = packed
         return packed
 
 
@@ -235,22 +240,25 @@ def read_file(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first()["content"])
 
 
-def _with_binary(df: DataFrame, column: str, out: str, convert, forget=lambda: None) -> DataFrame:
-    """``df`` with binary column ``out`` computed from ``column``; ``forget`` runs after each partition."""
+def _with_binary(df: DataFrame, column: str, out: str, convert, forget=lambda: None, keep: bool = True) -> DataFrame:
+    """``df`` with binary column ``out`` computed from ``column``, which stays only
+    if ``keep``; ``forget`` runs after each partition."""
     df = df.drop(out) if out != column else df
-    at = df.columns.index(column)
+    kept = [c for c in df.columns if keep or c != column]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = pa.array([convert(v.as_py()) for v in batch.column(at)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, out])
+            for low in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(low, ROWS_AT_ONCE)
+                made = pa.array([convert(v.as_py()) for v in part.column(column)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), made], [*kept, out])
         forget()
 
-    return df.mapInArrow(run, StructType([*df.schema.fields, StructField(out, BinaryType())]))
+    return df.mapInArrow(run, StructType([*(df.schema[c] for c in kept), StructField(out, BinaryType())]))
 
 
-def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Adds the token ids of every text.
+def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids", keep_text: bool = True) -> DataFrame:
+    """Adds the token ids of every text, which itself need not be returned (``keep_text``).
 
     Null and empty texts have no tokens (an empty value).  Strings of special
     tokens are ordinary text.  A column already called ``ids`` is replaced;
@@ -259,7 +267,7 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", ids: str = "ids")
     shift = hash_shifts(ranks)
     # Workers outlive their tasks; what they remember would stay in memory.
     forget = lambda: _pieces(ranks, shift).clear()
-    return _with_binary(docs, text, ids, lambda t: encode_text(t or "", ranks, shift), forget)
+    return _with_binary(docs, text, ids, lambda t: encode_text(t or "", ranks, shift), forget, keep_text)
 
 
 def decode(tokens: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:

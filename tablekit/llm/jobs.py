@@ -112,7 +112,7 @@ def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document and the bytes they decode to, as digests."""
     ranks = byte_bpe.read_file(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode(docs, ranks).select(
+    encoded = byte_bpe.encode(docs, ranks, keep_text=False).select(
         "doc_id", "ids", byte_bpe.n_tokens().alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256")
     )
     decoded = byte_bpe.decode(encoded, ranks)
