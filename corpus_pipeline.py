@@ -32,8 +32,9 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     model = language.fit(spark, docs)
     if not model.languages:
         return docs
-    found = language.identify(docs.select("*", F.col("text").alias("_text")), model, text="_text")
-    return found.where(~F.col("rejected")).select(docs.columns)
+    # New names, as the documents may have columns called like the result's.
+    found = language.identify(docs.toDF(*(f"_{c}" for c in docs.columns)), model, text="_text")
+    return found.where(~F.col("rejected")).select(*(F.col(f"_{c}").alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that each source gets its share of words.
 
-    A document that the mix takes twice appears in two rows.
+    A document that the mix takes twice appears in two rows.  Rows without
+    doc_id are not taken, as the mix is stated by document.
     """
     mixed = mixing.mix(spark, docs, jobs.document_quality(spark, sf_dir))
     copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("_copies"))
@@ -56,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every row, as stored for training; null texts have none."""
     ranks = byte_bpe.read_file(spark, jobs.tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks)
+    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks, keep_text=False)
     return encoded.select("doc_id", "lang", "source", byte_bpe.n_tokens().alias("n_tokens"), "ids")
 
 
