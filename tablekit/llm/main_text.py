@@ -20,17 +20,20 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Drawings and formulas, whose elements follow rules of their own.
+FOREIGN = frozenset(["svg", "math"])
 # Elements whose content is raw text up to their own end tag.
 RAW = frozenset("script style textarea title noscript iframe noembed noframes xmp".split())
 # Elements that never hold the main text.
 ASIDE = frozenset(
-    "head nav header footer aside form button select option input label dialog menu template svg math canvas"
-    " object audio video map".split()
-) | RAW
-# Elements that stand in a line of text; every other one begins and ends a block.
+    "head nav header footer aside button select option input label dialog menu template canvas object audio video"
+    " map".split()
+) | RAW | FOREIGN
+# Elements that stand in a line of text or show nothing; every other one begins and ends a block.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span"
-    " strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym audio b bdi bdo big br button canvas cite code data del dfn em embed font i iframe img input ins"
+    " kbd label link map mark math meta meter noscript object output picture progress q rp rt ruby s samp script"
+    " select small source span strike strong style sub sup svg template textarea time tt u var video wbr".split()
 )
 # An open element of the key is closed by the start of any of these.
 CLOSED_BY = {
@@ -64,13 +67,15 @@ LAYOUT = re.compile(
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# A quote that is never closed belongs to the value, so that it does not swallow the rest of the page.
+_ATTRIBUTE = r"""[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?>"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""",
+    rf"|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE})*+)(?:>|\Z)",
     re.S,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_ATTRIBUTES = re.compile(_ATTRIBUTE)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 _SPACE = re.compile(r"\s+")
 
 
@@ -88,6 +93,26 @@ class Node:
         self.density = self.score = 0.0
 
 
+def attributes_of(written: str) -> dict[str, str]:
+    """Names (lower case) and values of a tag's attributes; of repeated ones the first counts."""
+    found: dict[str, str] = {}
+    for attribute in _ATTRIBUTES.findall(written):
+        name, _, value = attribute.partition("=")
+        value = value.strip()
+        if len(value) > 1 and value[0] in "\"'" and value[-1] == value[0]:
+            value = value[1:-1]
+        found.setdefault(name.strip().lower(), html.unescape(value))
+    return found
+
+
+def is_hidden(attributes: dict[str, str]) -> bool:
+    return (
+        attributes.get("hidden", "until-found").lower() != "until-found"
+        or attributes.get("aria-hidden", "").lower() == "true"
+        or bool(_NO_DISPLAY.search(attributes.get("style", "")))
+    )
+
+
 def named_as(names: str) -> str:
     """What class, id and role say of an element: ``comments``, ``furniture``,
     ``perhaps`` (a listed word among others, as in "has-sidebar") or nothing."""
@@ -108,11 +133,22 @@ def named_as(names: str) -> str:
     return found
 
 
+# What names say of an element, the weakest first.
+_STANDING = ["", "perhaps", "furniture", "comments"]
+
+
+def within(node: Node | None, tags: tuple[str, ...]) -> bool:
+    while node and node.tag not in tags:
+        node = node.parent
+    return node is not None
+
+
 def parse(page: str) -> list[Node]:
     """The page's nodes, parents before children; the first is the root.
 
     Only start and end tags that change the tree matter here: unclosed
-    elements end with their parent, stray end tags are ignored.
+    elements end with their parent, stray end tags are ignored, and a slash at
+    the end of a start tag closes nothing but drawings and formulas.
     """
     root = here = Node("html", None, False)
     nodes, at, end = [root], 0, len(page)
@@ -125,7 +161,7 @@ def parse(page: str) -> list[Node]:
         if not found:
             break
         at = found.end()
-        closing, tag, attributes = found.groups()
+        closing, tag, written = found.groups()
         if not tag:
             continue
         tag = tag.lower()
@@ -139,20 +175,27 @@ def parse(page: str) -> list[Node]:
         while here.parent and tag in CLOSED_BY.get(here.tag, ()):
             here = here.parent
         aside = here.aside or tag in ASIDE
-        named = ""
+        # A form may be a search box or, with some web frameworks, hold the whole page.
+        named = "furniture" if tag == "form" else ""
+        if tag == "header" and not here.aside and within(here, ("article",)):
+            aside, named = False, "perhaps"  # it holds the article's title
         # The body's own class often names the layout, and a heading's id repeats its words.
-        if attributes and not aside and tag not in ("html", "body"):
-            aside = bool(_HIDDEN.search(attributes))
+        if written.strip() and not aside and tag not in ("html", "body"):
+            attributes = attributes_of(written)
+            aside = is_hidden(attributes)
             if tag not in HEADINGS:
-                named = named_as(" ".join(a or b or c for a, b, c in _NAMED.findall(attributes)))
+                names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+                named = max(named, named_as(names), key=_STANDING.index)
         node = Node(tag, here, aside)
         node.named = named
         nodes.append(node)
         here.parts.append(node)
-        if tag in RAW:
+        if tag in RAW or tag in FOREIGN:
+            if tag in FOREIGN and written.endswith("/"):
+                continue
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            at = close.end() if close else end
-        elif tag not in VOID and not attributes.endswith("/"):
+            at = close.end() if close else at if tag in FOREIGN else end
+        elif tag not in VOID:
             here = node
     return nodes
 
@@ -269,6 +312,8 @@ def main_blocks(page: str) -> list[str]:
             end_block()
         elif isinstance(part, str):
             line.append(part)
+        elif part.tag == "br":
+            line.append(" ")
         elif part.aside or part in links:
             if part.tag not in INLINE:
                 end_block()

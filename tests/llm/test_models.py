@@ -174,6 +174,51 @@ def test_article_in_sections_stays_whole_beside_links():
         assert [line.split()[0] for line in lines] == ["Title"] + [f"part{i}" for i in range(3) for _ in range(5)]
 
 
+# The pages below are made up for the tests.
+def test_forms_around_the_page_keep_it_and_lose_their_controls():
+    said = "This sentence is long enough to count as text. " * 4
+    page = f"""<body><form action=/post><input name=q><label>Find</label><article><h1>Title</h1><p>{said}</p>
+    <p>{said}</p></article></form><form><p>Subscribe to letters</p><button>Send</button></form></body>"""
+    assert main_text.main_text(page).split("\n") == ["Title", said.strip(), said.strip()]
+
+
+@pytest.mark.parametrize(
+    "attributes",
+    [
+        'data-title="The hidden life"', "title=don't", 'class="a""', "title='display: none'", "href=/a/", 'alt="a > b"',
+        "/", 'title="never closed',
+    ],
+)
+def test_attributes_do_not_lose_text(attributes):
+    assert main_text.main_text(f"<body><div {attributes}><p>One text.</p></div><p>Two texts.</p></body>") == "One text.\nTwo texts."
+
+
+@pytest.mark.parametrize("attributes", ["hidden", 'HIDDEN=""', "aria-hidden=true", 'style="color: red; display:none"'])
+def test_hidden_parts_are_left_out(attributes):
+    assert main_text.main_text(f"<body><p>One text.</p><div {attributes}><p>Two texts.</p></div></body>") == "One text."
+
+
+@pytest.mark.parametrize(
+    "element",
+    ["<br>", " <svg><title>x</title><path d=''/></svg>", " <svg/>", " <script>x < 1</script>", " <button>Copy</button>", "<br/> <img src=a>"],
+)
+def test_elements_in_a_line_do_not_split_it(element):
+    assert main_text.main_text(f"<body><p>One sentence{element}goes on.</p><p>Next.</p></body>") == "One sentence goes on.\nNext."
+
+
+def test_header_of_an_article_holds_its_title():
+    said = "This sentence is long enough to count as text. " * 4
+    page = f"<body><header>Site</header><article><header><h1>Title</h1></header><p>{said}</p><p>{said}</p></article></body>"
+    assert main_text.main_text(page).split("\n") == ["Title", said.strip(), said.strip()]
+
+
+def test_main_text_keeps_rows_and_columns(spark):
+    rows = [(1, "<p>one", "x"), (1, "<p>one", "x"), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id int, html string, text string")
+    assert sorted(r["text"] for r in main_text.extract(pages).collect()) == ["", "one", "one"]
+    assert main_text.extract(pages.limit(0)).count() == 0
+
+
 def test_main_text_of_odd_pages(spark):
     deep = "<div>" * 5_000 + "deep text" + "</div>" * 5_000
     pages = [(1, None), (2, ""), (3, "no markup at all"), (4, "<p"), (5, deep), (6, "<div><p>open"), (7, "</p></div>text")]
