@@ -9,6 +9,7 @@ first row it is connected with), never as all pairs.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -99,12 +100,13 @@ def components(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
 
     Alternates two steps until nothing changes: each node's larger neighbours
     move to its smallest neighbour, then its smaller ones do.  Each round is
-    stored under ``folder``, so a lost executor costs one round at most.
+    stored under ``folder``, so a lost executor costs one round at most.  The number
+    of rounds grows with the logarithm of the longest chain of links.
     """
     schema = "id bigint, other bigint"
     edges.select("id", "other").distinct().write.parquet(f"{folder}/0")
     last = None
-    for k in range(1, 100):
+    for k in itertools.count(1):
         now = spark.read.schema(schema).parquet(f"{folder}/{k - 1}").where("id <> other")
         both = now.unionAll(now.select(F.col("other").alias("id"), F.col("id").alias("other")))
         least = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("least"))

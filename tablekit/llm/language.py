@@ -151,9 +151,10 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 11) -> Centroids:
     idf = (np.log((held[-1] + 1) / (held[:-1] + 1)) + 1).astype(np.float32)
 
     def learn(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("text")  # the order of rows must not change what is learnt
         texts = pa.array(group["text"], pa.string())
         found = cluster(np.vstack([vectors(c, idf) for c in trigram_counts(texts)]), CENTROIDS_PER_LANGUAGE)
-        bounds = usual_bounds(group["text"].tolist()[:200], found, idf).tolist()
+        bounds = usual_bounds(group["text"].tolist(), found, idf).tolist()
         return pd.DataFrame({"lang": group["lang"].iloc[0], "point": [p.tolist() for p in found], "bounds": [bounds] * len(found)})
 
     learnt = sample.groupBy("lang").applyInPandas(learn, "lang string, point array<float>, bounds array<float>").orderBy("lang").collect()

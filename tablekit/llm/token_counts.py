@@ -86,7 +86,7 @@ def _count_misses(misses: DataFrame, definition: bytes, version: str) -> DataFra
 def count_tokens(
     spark: SparkSession, docs: DataFrame, definition: bytes, cache: str, text: str = "text"
 ) -> DataFrame:
-    """Adds ``n_tokens`` to ``docs``.
+    """Replaces the texts of ``docs`` by their ``n_tokens``; texts are not sent along with the counts.
 
     ``definition`` is the content of a tokenizer file, ``cache`` the folder of
     the count table, made if absent.  Null and empty texts have 0 tokens.  All

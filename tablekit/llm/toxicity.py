@@ -28,8 +28,6 @@ from tablekit.sources.storage import job_dir
 
 # Labelled documents of each class that ``fit`` learns from, at most.
 SAMPLE_PER_CLASS = 5_000
-# Terms and exception phrases that a lexicon holds, at most.
-LEXICON_SIZE = 5_000
 # Stems are word beginnings of these lengths.
 STEM_LENGTHS = range(4, 9)
 TOXIC_FROM = 0.7
@@ -60,8 +58,11 @@ _FOLDING = _folding()
 
 
 def fold(text: str | None) -> str:
-    """Lower-case words between single marks of space, look-alikes made equal."""
-    return f" {(text or '').lower().translate(_FOLDING)} "
+    """Lower-case words, each between single spaces, look-alikes made equal.
+
+    Punctuation and line breaks count as space, so phrases are found across them.
+    """
+    return " ".join(["", *(text or "").lower().translate(_FOLDING).split(), ""])
 
 
 @dataclass(frozen=True)
@@ -97,7 +98,7 @@ def density(folded: str, automaton) -> float:
     if not automaton:
         return 0.0
     total = sum(value for _, value in automaton.iter(folded))
-    return max(0.0, total) / max(1, len(folded.split())) if total else 0.0
+    return max(0.0, total) / max(1, folded.count(" ") - 1) if total else 0.0
 
 
 def _document_terms(words: set[str]) -> set[str]:
@@ -177,7 +178,7 @@ def _densities(sample: DataFrame, lexicon: Lexicon) -> DataFrame:
         for batch in batches:
             rows = []
             for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
-                folded = " ".join(["", *fold(text.as_py()).split(), ""])
+                folded = fold(text.as_py())
                 phrases = set()
                 for end, _ in automaton.iter(folded) if automaton else ():
                     start = folded.rfind(" ", 0, end)
@@ -233,7 +234,8 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, seed: int = 7)
     _count_terms(sample).where("toxic >= 2").write.parquet(folder)
     terms = spark.read.parquet(folder)
     # A term stays if it is in one of 200 toxic documents and chance would give fewer than one of all terms such a
-    # share of toxic documents (Chernoff's bound for a binomial share).
+    # share of toxic documents (Chernoff's bound for a binomial share).  So there are at most 200 times as many terms
+    # as an average toxic document has.
     n, usual = F.col("toxic") + F.col("clean"), n_toxic / (n_toxic + n_clean)
     share = F.col("toxic") / n
     evidence = F.col("toxic") * F.log(share / usual) + F.when(
@@ -241,8 +243,6 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, seed: int = 7)
     ).otherwise(0.0)
     terms = (
         terms.where((F.col("toxic") * 200 >= n_toxic) & (evidence > math.log(terms.count() + 1)) & (share > 4 * usual / (1 + 3 * usual)))
-        .orderBy(evidence.desc(), "term")
-        .limit(LEXICON_SIZE)
         .collect()
     )
     lexicon = Lexicon(_choose_terms(terms, n_clean, n_toxic), {}, 1.0)
@@ -252,8 +252,6 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, seed: int = 7)
         .groupBy("phrase")
         .agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic"))
         .where((F.col("clean") >= 3) & (F.col("clean") / n_clean > 8 * F.col("toxic") / n_toxic))
-        .orderBy(F.desc("clean"), "phrase")
-        .limit(LEXICON_SIZE)
         .collect()
     )
     taken_back = lambda phrase: sum(value for _, value in lexicon.automaton().iter(phrase)) if lexicon.weights else 0.0

@@ -226,19 +226,24 @@ def score(spark: SparkSession, docs: DataFrame, model: WordModel, words: DataFra
 
     ``score`` is the model's log10 probability of the text with its end;
     ``base_score`` that of single words with 0.1 added to each count.  Null
-    and empty texts consist of their end only.  Texts that repeat a doc_id are
-    scored together.  Without training texts all words are unknown.
+    and empty texts consist of their end only.  Every row of ``docs`` gives one
+    row, also if it repeats a doc_id or has none.  Without training texts all words are unknown.
     """
     common = model.common
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, counts, context, word in successions(batch.column("text"), common):
-                ids = batch.column("doc_id").take(pa.array(first + np.repeat(np.arange(len(counts)), counts)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(context), pa.array(word)], ["doc_id", "context", "word"])
-
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    asked = docs.mapInArrow(run, "doc_id bigint, context bigint, word bigint")
+                rows = batch.column("row").take(pa.array(first + np.repeat(np.arange(len(counts)), counts)))
+                # Only the last token of a text carries its doc_id, so that the others take less room.
+                last = np.full(len(word), -1)
+                last[np.cumsum(counts) - 1] = first + np.arange(len(counts))
+                ids = batch.column("doc_id").take(pa.array(last, mask=last < 0))
+                yield pa.RecordBatch.from_arrays([rows, ids, pa.array(context), pa.array(word)], names)
+
+    names = ["row", "doc_id", "context", "word"]
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    asked = docs.mapInArrow(run, "row bigint, doc_id bigint, context bigint, word bigint")
     own = model.pairs.select("context", "word", (F.col("n") - model.discount * F.col("tables")).alias("own"))
     before = words.select(F.col("word").alias("context"), F.col("n").alias("seen"), "backoff")
     found = asked.join(own, ["context", "word"], "left").join(before, "context", "left")
@@ -246,9 +251,11 @@ def score(spark: SparkSession, docs: DataFrame, model: WordModel, words: DataFra
     direct = F.coalesce(F.col("own") / (_STRENGTH + F.col("seen")), F.lit(0.0))
     chance = direct + F.coalesce("backoff", F.lit(1.0)) * F.coalesce("unigram", F.lit(float(model.unseen)))
     single = (F.coalesce("n", F.lit(0)) + 0.1) / (model.tokens + 0.1 * (model.distinct + 1))
-    return found.groupBy("doc_id").agg(
+    scored = found.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
         F.count("*").alias("n_tokens"),
         F.count("n").alias("n_known"),
         F.sum(F.log10(single)).alias("base_score"),
         F.sum(F.log10(chance)).alias("score"),
     )
+    return scored.drop("row")

@@ -56,10 +56,12 @@ def test_word_model_keeps_every_pair(spark, tiny):
 def test_word_model_of_odd_and_empty_tables(spark, odd_documents):
     model, counts = word_model.fit(spark, odd_documents)
     rows = word_model.score(spark, odd_documents, model, counts).collect()
-    assert len(rows) == 10 and all(r["score"] < 0 for r in rows)
+    assert len(rows) == odd_documents.count() and all(r["score"] < 0 for r in rows)
+    repeated = [(r["n_tokens"], r["score"]) for r in rows if r["doc_id"] == 7]
+    assert len(repeated) == 2 and repeated[0] == pytest.approx(repeated[1]) and repeated[0][0] == 8
     model, counts = word_model.fit(spark, odd_documents.limit(0))
     rows = word_model.score(spark, odd_documents, model, counts).collect()
-    assert len(rows) == 10 and all(r["n_known"] == 0 for r in rows)
+    assert len(rows) == odd_documents.count() and all(r["n_known"] == 0 for r in rows)
 
 
 def test_mix_reaches_targets_and_agrees_on_rerun(spark, documents):
@@ -108,7 +110,8 @@ def test_lexicon_is_learnt_and_finds_disguised_words(spark, documents):
 def test_exceptions_take_a_match_back():
     lexicon = toxicity.Lexicon({" trash ": 5.0}, {" trash can ": 5.0}, 0.1)
     density = lambda text: toxicity.density(toxicity.fold(text), lexicon.automaton())
-    assert density("put it in the trash can please") == 0
+    for between in (" ", ", ", "\n", "  ", " - "):
+        assert density(f"put it in the trash{between}can please") == 0
     assert density("you are trash") > 0
 
 
@@ -127,6 +130,12 @@ def test_long_texts_of_a_language_left_out_are_rejected(spark, sf):
     assert share[True] > 0.9 and share[False] < 0.01
 
 
+def test_order_of_rows_does_not_change_the_languages_learnt(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet")
+    one, other = language.fit(spark, docs), language.fit(spark, docs.repartition(7, "text"))
+    assert one.languages == other.languages and (one.points == other.points).all() and (one.bounds == other.bounds).all()
+
+
 def test_language_of_odd_and_empty_tables(spark, odd_documents):
     model = language.fit(spark, odd_documents)
     found = {r["doc_id"]: r for r in language.identify(odd_documents.withColumn("score", F.lit(1)), model).collect()}
