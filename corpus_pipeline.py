@@ -38,9 +38,20 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates, the one with the smallest id."""
-    others = near_texts.near_duplicates(spark, docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows that repeat both id and text one stays.  Rows without an id are
+    compared with none and all stay.
+    """
+    others = near_texts.near_duplicates(spark, docs).where(~F.col("kept")).select("doc_id").distinct()
+    kept = docs.join(others, "doc_id", "left_anti")
+    text = F.sha2("text", 256)
+    repeated = docs.where("doc_id is not null").groupBy("doc_id", text.alias("_text")).count().where("count > 1")
+    repeated = repeated.select("doc_id").distinct()
+    # Texts are only shuffled for ids that occur again.
+    once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    again = kept.join(repeated, "doc_id", "left_semi").withColumn("_text", text).dropDuplicates(["doc_id", "_text"])
+    return once.unionByName(again.select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
