@@ -119,14 +119,18 @@ def band_join(
     hi: Column,
     point: str,
     longest_days: int | None = None,
+    copied: str = "left",
 ) -> DataFrame:
     """Pairs with equal ``keys`` where ``lo <= right.point < hi``.
 
     Both sides are binned by time, and the pairs are found by an equi-join on
     (keys, bin) plus the exact condition, which also splits hot keys across
-    tasks.  Bins are one day wide; intervals of eight days and more use bins
-    eight times as wide, and so on, so that none spans more than about nine
-    bins.  ``longest_days`` is the longest interval if known; otherwise one
+    tasks.  Bins are one day wide; longer intervals use bins eight times as
+    wide, and so on.  ``copied`` names the smaller side.  With "left" an
+    interval has a copy in each bin it touches, nine or so at most.  With
+    "right" it stands in its first bin only, bins are at least as wide as their
+    intervals, and each point has two copies for every width.
+    ``longest_days`` is the longest interval if known; otherwise one
     pass over ``left`` finds it.
     """
     day = lambda c: F.unix_date(F.to_date(c))
@@ -134,18 +138,20 @@ def band_join(
     days = day(F.col("_tk_hi")) - day(F.col("_tk_lo"))
     if longest_days is None:
         longest_days = l.agg(F.max(days)).first()[0] or 0
+    once = copied == "right"
     widths = [1]
-    while widths[-1] * 8 <= longest_days:
+    while widths[-1] < longest_days if once else widths[-1] * 8 <= longest_days:
         widths.append(widths[-1] * 8)
     width = F.lit(1)
-    for w in widths[1:]:
-        width = F.when(days >= w, F.lit(w)).otherwise(width)
+    for narrower, w in zip(widths, widths[1:]):
+        width = F.when(days > narrower if once else days >= w, F.lit(w)).otherwise(width)
     bin_of = lambda c, w: F.floor(day(F.col(c)) / w)
-    l = l.withColumn("_tk_width", width).withColumn(
-        "_tk_bin", F.explode(F.sequence(bin_of("_tk_lo", F.col("_tk_width")), bin_of("_tk_hi", F.col("_tk_width"))))
-    )
+    first, last = (bin_of(c, F.col("_tk_width")) for c in ("_tk_lo", "_tk_hi"))
+    l = l.withColumn("_tk_width", width).withColumn("_tk_bin", first if once else F.explode(F.sequence(first, last)))
     r = right.where(F.col(point).isNotNull()).withColumn("_tk_width", F.explode(F.array(*map(F.lit, widths))))
-    r = r.withColumn("_tk_bin", bin_of(point, F.col("_tk_width")))
+    own = bin_of(point, F.col("_tk_width"))
+    # An interval that holds the point begins in the same bin or the one before.
+    r = r.withColumn("_tk_bin", F.explode(F.array(own, own - 1)) if once else own)
     cond = [l[k] == r[k] for k in keys] + [
         l["_tk_width"] == r["_tk_width"],
         l["_tk_bin"] == r["_tk_bin"],
@@ -177,8 +183,10 @@ def asof_join(
     Rows are partitioned by (keys, ``unit`` of the time), so a hot key is
     spread over many tasks.  A left row whose bucket has no earlier right
     row takes the last right row of the preceding buckets from a summary with
-    one row per (key, bucket).
+    one row per (key, bucket).  The sorted rows are stored between these two
+    steps, so both inputs are read once; calling this function runs that first step.
     """
+    ensure_checkpoint_dir(left.sparkSession)
     tie_names = [f"_tk_tie{i}" for i in range(len(tiebreak))]
     r_struct = F.struct(
         F.col(right_time).alias("t"),
@@ -211,7 +219,7 @@ def asof_join(
         .orderBy(F.col("_tk_t"), F.col("_tk_kind"), *[F.col(f"_tk_r.{n}").asc_nulls_first() for n in tie_names])
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    windowed = u.withColumn("_tk_in", F.last("_tk_r", ignorenulls=True).over(w))
+    windowed = u.withColumn("_tk_in", F.last("_tk_r", ignorenulls=True).over(w)).checkpoint()
     scanned = windowed.where(F.col("_tk_kind") == 1)
     # Summarised from the windowed rows, already partitioned on (keys, bucket).
     marks = windowed.groupBy(*part).agg(F.max_by(F.col("_tk_r"), F.when(F.col("_tk_kind") == 0, rank_key)).alias("_tk_lr"))

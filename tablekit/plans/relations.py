@@ -90,7 +90,7 @@ def lines_price_interval_join(spark: SparkSession, base: str) -> DataFrame:
     prices = t.goods_prices.select("goods_id", "valid_from", "price", "price_type")
     pairs = jn.band_join(
         lines, prices, ["goods_id"], F.col("ordered_at") - F.expr("INTERVAL 1 DAY"), F.col("ordered_at"), "valid_from",
-        longest_days=1,
+        longest_days=1, copied="right",
     )
     return pairs.select(
         "order_id", "line_no", lines["goods_id"], "ordered_at", "valid_from", "price", "price_type"

@@ -34,13 +34,24 @@ def test_band_join_equals_theta_join(spark):
     right = [(rnd.randint(1, 3), j, t0 + dt.timedelta(hours=rnd.randint(-24, 24 * 20))) for j in range(200)]
     l = spark.createDataFrame(left, "g int, i int, t timestamp_ntz")
     r = spark.createDataFrame(right, "g int, j int, p timestamp_ntz")
-    got = jn.band_join(l, r, ["g"], F.col("t") - F.expr("INTERVAL 1 DAY"), F.col("t"), "p")
-    got = sorted((x["i"], x["j"]) for x in got.select("i", "j").collect())
-    want = sorted(
-        (a[1], b[1]) for a in left for b in right
-        if a[0] == b[0] and a[2] is not None and a[2] - dt.timedelta(days=1) <= b[2] < a[2]
-    )
-    assert got == want
+    for copied, days in (("left", 1), ("right", 1), ("right", 11)):
+        # With 11 days the longest interval is found by the join; the others are shorter.
+        length = F.make_dt_interval(F.col("i") % days + 1)
+        got = jn.band_join(l, r, ["g"], F.col("t") - length, F.col("t"), "p", copied=copied)
+        got = sorted((x["i"], x["j"]) for x in got.select("i", "j").collect())
+        want = sorted(
+            (a[1], b[1]) for a in left for b in right
+            if a[0] == b[0] and a[2] is not None and a[2] - dt.timedelta(days=a[1] % days + 1) <= b[2] < a[2]
+        )
+        assert got == want
+
+
+def test_asof_join_reads_its_input_once(spark, scratch):
+    spark.range(1_000).selectExpr("id % 7 AS k", "timestamp_seconds(id * 9000) AS t").write.parquet(f"{scratch}/rows")
+    rows = spark.read.parquet(f"{scratch}/rows")
+    out = jn.asof_join(rows, rows.withColumnRenamed("t", "at"), ["k"], "t", "at", [])
+    assert out.where("t = asof_at").count() == 1_000
+    assert "FileScan" not in _plan(out)
 
 
 def test_asof_join_equals_brute_force(spark):
