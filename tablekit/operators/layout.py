@@ -240,3 +240,14 @@ def write_covering(df: DataFrame, path: str, keys, row_key: str, include: list[s
     names = [k[0] if isinstance(k, tuple) else k for k in keys]
     cols = list(dict.fromkeys([*names, row_key, *include]))
     write_sorted(df.select(*cols), path, [*keys, row_key], files=files)
+
+
+def write_searchable(df: DataFrame, target: str, columns: list[str]) -> None:
+    """Write ``df`` in its own order so that lookups of single values in ``columns`` skip most of it.
+
+    Each part of a file gets a Bloom filter for those columns, sized by their
+    distinct values.  Unlike smallest and largest values these also help where
+    equal values do not lie together.
+    """
+    options = {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
+    df.write.options(**options, **{"parquet.bloom.filter.adaptive.enabled": "true"}).parquet(target)

@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.sources.sinks import file_folder, folder_of_row, partition_dirs, publish_partitions, recover
+from tablekit.sources.sinks import file_folder, folder_of_row, partition_dirs, publish_partitions, recover, with_folder_values
 from tablekit.sources.storage import Files
 
 
@@ -57,6 +57,7 @@ def write_partitioned(
     """
     if label is not None:
         df = df.withColumn(part_col, label)
+    df = with_folder_values(df, part_col)
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(part_col).asc_nulls_last(), *[F.col(k).asc_nulls_last() for k in (keys or [])]]
     df.repartitionByRange(n, *order).sortWithinPartitions(*order).write.mode(mode).partitionBy(part_col).parquet(path)
@@ -188,7 +189,7 @@ def load_partitions(spark: SparkSession, df: DataFrame, path: str, part: str, mo
     """
     recover(spark, path)
     if mode == "append":
-        _slices(df, part).write.mode("append").partitionBy(part).parquet(path)
+        _slices(with_folder_values(df, part), part).write.mode("append").partitionBy(part).parquet(path)
         return
     values = {r[0] for r in df.select(part).distinct().collect()} | set(replace or [])
     dirs = _known_dirs(spark, path, part, values)

@@ -243,6 +243,23 @@ def partition_lines_by_hash(spark: SparkSession, base: str, n: int = 16) -> Data
 
 PARTITION_LINES_BY_HASH_SQL = "SELECT * FROM purchase_lines"
 
+
+def changes_of_reference(spark: SparkSession, base: str, ext_ref: str | None = None) -> DataFrame:
+    """All changes received for one external reference, by default the greatest.
+
+    The feed is stored in the order of arrival, where references are scattered;
+    Bloom filters spare the lookup the parts without it.
+    """
+    write = lambda folder: lo.write_searchable(Tables(spark, base).purchase_changes, folder, ["ext_ref"])
+    stored = spark.read.parquet(stored_layout(spark, "changes_by_reference", table_path(base, "purchase_changes"), write))
+    wanted = ext_ref if ext_ref is not None else stored.agg(F.max("ext_ref")).first()[0]
+    return stored.where(F.col("ext_ref") == F.lit(wanted).cast("string"))
+
+
+CHANGES_OF_REFERENCE_SQL = """
+SELECT * FROM purchase_changes WHERE ext_ref = (SELECT max(ext_ref) FROM purchase_changes)
+"""
+
 # --- loads -------------------------------------------------------------------
 
 

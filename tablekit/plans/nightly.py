@@ -26,7 +26,7 @@ from tablekit.plans.changes import (
 from tablekit.plans.common import Tables
 from tablekit.plans.maintenance import validate_load
 from tablekit.sources.sinks import publish_table, recover
-from tablekit.sources.storage import job_dir
+from tablekit.sources.storage import Files, job_dir
 
 KEYS = "ext_ref string, change_seq bigint, new_order_id bigint"
 ORDERS = ["order_id", "ext_ref", "member_id", "status", "total_amount", "last_change_seq"]
@@ -47,12 +47,16 @@ def load_feed(spark: SparkSession, folder: str, feed: DataFrame, tables) -> Data
     raises ``LoadRejected`` and leaves the violations behind.  Feeds must be
     loaded in the order in which they arrived.
     """
-    for name in ("orders", "keys"):
+    for name in ("orders", "keys", "quarantine"):
         recover(spark, f"{folder}/{name}")
     rows = conform(feed).distinct()
     unnamed = F.col("order_id").isNull() & F.col("ext_ref").isNull()
     reason = F.coalesce("error", F.when(unnamed, F.lit("no_reference")))
-    publish_table(spark, rows.withColumn("error", reason).where("error is not null"), f"{folder}/quarantine")
+    rejected, quarantine = rows.withColumn("error", reason).where("error is not null"), f"{folder}/quarantine"
+    if Files(spark, quarantine).exists(quarantine):
+        # Rows of earlier feeds stay; a feed that is loaded again adds none.
+        rejected = spark.read.schema(rejected.schema).parquet(quarantine).unionByName(rejected).distinct()
+    publish_table(spark, rejected, quarantine)
 
     current = spark.read.parquet(f"{folder}/orders")
     known = spark.read.schema(KEYS).parquet(f"{folder}/keys")

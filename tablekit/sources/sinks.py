@@ -103,6 +103,16 @@ def _run_publish(fs: Files, target: str, plan: dict) -> None:
         fs.delete(replaced)
 
 
+def with_folder_values(df: DataFrame, partition_by: str | list[str]) -> DataFrame:
+    """``df``, failing when a partition value is an empty text: as a folder name
+    it could not be told from NULL."""
+    names = [partition_by] if isinstance(partition_by, str) else partition_by
+    for name in (n for n in names if df.schema[n].dataType.typeName() == "string"):
+        refused = F.raise_error(F.lit(f"empty text cannot be a partition value of {name}")).cast("string")
+        df = df.withColumn(name, F.when(F.col(name) == "", refused).otherwise(F.col(name)))
+    return df
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,
@@ -117,7 +127,7 @@ def publish_table(
     """
 
     def write(staging: str) -> None:
-        writer = df.write
+        writer = (with_folder_values(df, partition_by) if partition_by else df).write
         if partition_by:
             writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
         writer.parquet(staging)
@@ -173,7 +183,7 @@ def publish_partitions(
     if not fs.exists(target):
         _written_here.add(target.rstrip("/"))
     staging = _staging(target)
-    new_rows.write.partitionBy(part_col).parquet(staging)
+    with_folder_values(new_rows, part_col).write.partitionBy(part_col).parquet(staging)
     staged = sorted(fs.list_dirs(staging))
     plan = {
         "kind": "partitions",

@@ -8,9 +8,13 @@ them with NULLs.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablekit.sources.storage import Files
+
 # Declared schemas of the retail tables, as Spark DDL.
 DECLARED_SCHEMAS: dict[str, str] = {
     "categories": "category_id int, parent_id int, category_name string, depth int",
@@ -82,14 +86,35 @@ def check_schema(df: DataFrame, expected: StructType, what: str = "input") -> Da
     return df
 
 
+def files_by_schema(spark: SparkSession, path: str) -> dict[str, str]:
+    """One file for each schema found in the footers of the Parquet files below ``path``."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def stored_schema(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    files = [name for name, _, _ in Files(spark, path).list_files(path)]
+    with ThreadPool(16) as pool:
+        return dict(zip(pool.map(stored_schema, files), files))
+
+
 def read_declared(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read Parquet files and fail unless they hold exactly ``schema``.
 
-    Only the file footers are inspected for the check; the rows are read by
-    the returned DataFrame.
+    Every file is checked, as Spark fills columns that only some files lack with
+    NULL.  Only file footers are inspected; the rows are read by the returned DataFrame.
     """
     expected = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return check_schema(spark.read.parquet(path), expected, path)
+    rows = check_schema(spark.read.parquet(path), expected, path)
+    for file in files_by_schema(spark, path).values():
+        in_folders = {folder.split("=")[0] for folder in file.split("/")[:-1] if "=" in folder}
+        check_schema(spark.read.parquet(file).drop(*in_folders), StructType([f for f in expected if f.name not in in_folders]), file)
+    return rows
 
 
 def load_tables(spark: SparkSession, base: str, names) -> dict[str, DataFrame]:

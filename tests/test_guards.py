@@ -6,8 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tablekit.operators import partitions
 from tablekit.plans import lookups, maintenance
 from tablekit.plans.common import Tables
+from tablekit.sources.sinks import publish_table
 from tablekit.sources.tables import SchemaMismatch, declared_schema, read_declared
 
 PURCHASES = (
@@ -32,6 +34,39 @@ def test_declared_read_fails_on_a_type_mismatch(spark, scratch):
     assert read_declared(spark, good, declared_schema("purchases")).count() == 1
 
 
+def test_declared_read_checks_every_file(spark, scratch):
+    path = f"{scratch}/p"
+    whole = spark.createDataFrame([_order(1)], PURCHASES)
+    whole.write.parquet(path)
+    whole.write.mode("append").parquet(path)
+    assert read_declared(spark, path, PURCHASES).count() == 2
+    whole.drop("memo").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, path, PURCHASES)
+
+
+def test_declared_read_of_a_partitioned_table(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, part string")
+    rows.write.partitionBy("part").parquet(f"{scratch}/t")
+    assert read_declared(spark, f"{scratch}/t", "id bigint, part string").count() == 2
+
+
+def test_empty_text_is_refused_as_a_partition_value(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, part string")
+    bad = rows.unionAll(spark.createDataFrame([(3, "")], rows.schema))
+    path = f"{scratch}/t"
+    partitions.write_partitioned(rows, path, "part")
+    for write in (
+        lambda: partitions.write_partitioned(bad, f"{scratch}/other", "part"),
+        lambda: partitions.load_partitions(spark, bad, path, "part"),
+        lambda: partitions.load_partitions(spark, bad, path, "part", "replace"),
+        lambda: publish_table(spark, bad, path, partition_by="part"),
+    ):
+        with pytest.raises(Exception, match="empty text"):
+            write()
+    assert sorted(map(str, spark.read.parquet(path).collect())) == sorted(map(str, rows.collect()))
+
+
 def test_point_lookup_fails_on_two_matches(spark):
     # Made-up orders: key 7 appears twice.
     df = spark.createDataFrame([_order(7), _order(7), _order(8)], PURCHASES)

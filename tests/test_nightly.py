@@ -62,6 +62,13 @@ def test_a_feed_loaded_twice_adds_nothing(spark, scratch, tables):
     ]
 
 
+def test_rejected_rows_of_every_feed_are_kept(spark, scratch, tables):
+    nightly.start_orders(spark, tables.purchases, scratch)
+    for seq in (1, 2, 2):
+        nightly.load_feed(spark, scratch, spark.createDataFrame([change(seq, 1, "X", "PAID")], FEED), tables)
+    assert sorted(r["change_seq"] for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == [1, 2]
+
+
 def test_repeated_order_ids_are_not_published(spark, scratch, tables):
     tables.purchases = tables.purchases.unionAll(tables.purchases.where("order_id = 2"))
     nightly.start_orders(spark, tables.purchases, scratch)

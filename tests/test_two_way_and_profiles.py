@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from tablekit.operators import layout as lo
 from tablekit.operators import stats as st
 from tablekit.plans import profiling
@@ -41,6 +43,26 @@ def test_grid_of_few_or_no_rows(spark, scratch):
         assert spark.read.schema(rows.schema).parquet(f"{scratch}/grid{n}").count() == n
 
 
+def rows_read(df):
+    """Rows that leave the scan of a query over one table."""
+    plan = df._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    while not plan.children().isEmpty():
+        plan = plan.children().head()
+    return plan.metrics().apply("numOutputRows").value()
+
+
+def test_lookup_of_a_scattered_value_skips_files_without_it(spark, scratch):
+    # Every file holds the whole range of keys, so smallest and largest values exclude none.
+    rows = spark.range(0, 80_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("ref"))
+    lo.write_searchable(rows, f"{scratch}/refs", ["ref"])
+    stored = spark.read.parquet(f"{scratch}/refs")
+    for i in (5, 33_333, 79_999):
+        found = stored.where(F.col("ref") == F.sha2(F.lit(str(i)), 256))
+        assert [r["id"] for r in found.collect()] == [i]
+        assert rows_read(found) <= 20_000
+
+
 def check_profile(found, rows, columns, numbers):
     """Compares a profile after each load day with the rows loaded until then."""
     by_day = defaultdict(list)
