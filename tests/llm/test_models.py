@@ -78,6 +78,14 @@ def test_mix_reaches_targets_and_agrees_on_rerun(spark, documents):
     assert mixed.sort_values("doc_id")["copies"].tolist() == again.sort_values("doc_id")["copies"].tolist()
 
 
+def test_sources_weigh_five_two_and_one_by_code_point(spark, documents):
+    names = ["é", "b", None, "B"]
+    docs = documents([(i, "one two three", "en", names[i % 4]) for i in range(2_000)])
+    targets = {r["source"]: r["target"] for r in mixing.mix(spark, docs, share=0.5).select("source", "target").distinct().collect()}
+    # The fourth source has the first weight again.
+    assert targets == {name: pytest.approx(3_000 * w / 13) for name, w in (("B", 5), ("b", 2), ("é", 1), (None, 5))}
+
+
 def test_mix_prefers_better_documents(spark, documents):
     docs = documents([(i, "one two three", "en", "abc"[i % 3]) for i in range(3_000)])
     quality = docs.select("doc_id", F.when(F.col("doc_id") % 2 == 0, 4.0).otherwise(0.5).alias("quality"))
