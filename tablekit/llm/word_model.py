@@ -10,13 +10,21 @@ later sweeps are averaged.
 
 Every word opens a context and every pair of words counts, so what the model
 knows grows with the corpus.  Pairs, words and their tables are Spark tables.
-Tasks hold only the numbers of common words, which replace their hashes to keep
-the rows of pairs small; ``COMMON_SHARE`` bounds how many there are and has no
-influence on results.
+The ``NUMBERED_WORDS`` most frequent words have numbers in place of hashes, and
+rows of such words find their weights by broadcast; only the others are
+shuffled.  This has no influence on results.
+
+The probability of a word after a context is ``direct + backoff * unigram``.  Its
+logarithm is ``log(unigram) + log(backoff)``, which depends on single words, plus
+``log(1 + direct / (backoff * unigram))``, which depends on the pair and is 0
+for a pair never seen.  So a text's score is a sum of one stored value for each
+word and each pair in it.  Tasks that read texts know the most frequent values;
+they send the keys of all others, many packed into one row, to where the values are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,10 +35,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.words import mix, word_hashes
-from tablekit.sources.storage import job_dir
-
-# Words from this share of all tokens on are numbered.
-COMMON_SHARE = 1e-6
+from tablekit.sources.storage import Files, job_dir
+
+NUMBERED_WORDS = 500_000
+# Tasks that read texts hold the values of words and pairs from this share of all tokens on: two million at most.
+FREQUENT_SHARE = 1e-6
+# Keys are dealt into this many parts at least, and into one for so many training tokens.
+_PARTS, _PART_TOKENS = 256, 4_000_000
+# So many keys of texts, or rows of values, are packed together.
+_PACKED = 1_000_000
+_KEY_BYTES = 6
 # The token after the last word of a text, which also precedes its first word.
 END = 0
 SWEEPS, KEPT_SWEEPS = 8, 5
@@ -126,6 +140,13 @@ class WordModel:
     distinct: int
 
 
+def _of_words(rows: DataFrame, key: str, words: DataFrame, common: np.ndarray, how: str = "inner") -> DataFrame:
+    """Joins what ``words`` has for the word ``key``; only rows of words without a number are shuffled."""
+    numbered = F.col(key).between(1, len(common))
+    near = rows.where(numbered).join(F.broadcast(words.where(numbered)), key, how)
+    return near.unionByName(rows.where(~numbered).join(words.where(~numbered), key, how))
+
+
 def _seated(rows: DataFrame, discount: float, seed: int, draws: int = 1) -> DataFrame:
     """Adds ``tables`` to rows with ``n`` customers and the weight ``opening`` of a new table."""
 
@@ -148,14 +169,14 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
     folder = job_dir(spark, "word_model")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
+        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     counts = stored(count_words(docs), "counts")
     size = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     tokens, distinct, once, twice = (v or 0 for v in size)
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-    common = counts.where(F.col("n") >= max(1, tokens * COMMON_SHARE)).select("word").toPandas()["word"]
+    common = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(NUMBERED_WORDS).select("word").toPandas()["word"]
     common = np.sort(common.to_numpy(np.int64))
     pairs = stored(count_pairs(docs, common), "pairs")
     # A pair seen once has one table in any seating.
@@ -166,13 +187,15 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
     words = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("sent_once"))
     words = stored(words.join(followers, "word"), "words")
     base, root, unseen = 1 / (distinct + 1), float(distinct), 1 / (distinct + 1)
-    state = words.select(
+    # A word seen once has one table in the parent too, so only the others are seated there.
+    again, once_chance = words.where("n > 1"), base
+    state = again.select(
         "word", (_STRENGTH + discount * F.col("followers")).alias("weight"), (F.col("n") / max(1, tokens)).alias("chance")
     )
 
     def seat_pairs(state: DataFrame, sweep: int, draws: int = 1) -> DataFrame:
         weights = state.select(F.col("word").alias("context"), "weight")
-        rows = repeated.join(weights, "context").join(state.select("word", "chance"), "word")
+        rows = _of_words(_of_words(repeated, "context", weights, common), "word", state.select("word", "chance"), common)
         rows = rows.select("context", "word", "n", (F.col("weight") * F.col("chance")).alias("opening"))
         return _seated(rows, discount, seed + sweep, draws).drop("opening")
 
@@ -184,14 +207,16 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
         tables = seat_pairs(state, sweep).select(F.explode(both).alias("t")).select("t.*")
         tables = tables.groupBy("word").agg(F.sum("sent").alias("sent"), F.sum("opened").alias("opened"))
         plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0.0))
-        parent = words.join(tables, "word", "left").select(
+        parent = again.join(tables, "word", "left").select(
             "word",
             plus("sent_once", "sent").cast("long").alias("n"),
             plus("opened_once", "opened").alias("opened"),
             F.lit((_STRENGTH + discount * root) * base).alias("opening"),
         )
         parent = stored(_seated(parent, discount, seed + sweep), f"sweep-{sweep}")
-        sent, root = parent.agg(F.sum("n"), F.sum("tables")).first()
+        if sweep and sweep <= SWEEPS - KEPT_SWEEPS:
+            Files(spark, folder).delete(f"{folder}/sweep-{sweep - 1}")
+        sent, root = (once + (v or 0) for v in parent.agg(F.sum("n"), F.sum("tables")).first())
         unseen = (_STRENGTH + discount * root) * base / (_STRENGTH + sent)
         state = parent.select(
             "word",
@@ -200,27 +225,189 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
         )
         if sweep >= SWEEPS - KEPT_SWEEPS:
             kept.append(state)
-            new.append(unseen)
+            new.append((unseen, (1 - discount) / (_STRENGTH + sent) + unseen))
     if kept:
         every = kept[0]
         for more in kept[1:]:
             every = every.unionAll(more)
         state = stored(every.groupBy("word").agg(F.avg("weight").alias("weight"), F.avg("chance").alias("chance")), "state")
-        unseen = sum(new) / len(new)
+        unseen, once_chance = (sum(v) / len(new) for v in zip(*new))
     # The pairs' own tables are averaged over seatings in the averaged state.
     seated = stored(seat_pairs(state, SWEEPS, KEPT_SWEEPS), "seated")
     tables = seated.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
     opened = F.col("opened_once") + F.coalesce("tables", F.lit(0.0))
-    vocabulary = words.join(state, "word").join(tables, "word", "left").select(
+    vocabulary = words.join(state, "word", "left").join(tables, "word", "left").select(
         "word",
         "n",
-        F.col("chance").alias("unigram"),
+        F.coalesce("chance", F.lit(once_chance)).alias("unigram"),
         ((_STRENGTH + discount * opened) / (_STRENGTH + F.col("n"))).alias("backoff"),
     )
     known = single.withColumn("tables", F.lit(1.0)).unionByName(seated)
     return WordModel(known, common, discount, unseen, tokens, distinct), stored(vocabulary, "vocabulary")
 
 
+def _keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Keys of pairs, from the hashes of their words.  A word alone has its hash as key."""
+    return mix(context.view(np.uint64) ^ np.uint64(0xA0761D6478BD642F)) + word.view(np.uint64)
+
+
+def _value_keys(context: np.ndarray, word: np.ndarray, single: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Keys of rows that may name words by their numbers; ``single``: the row is about a word alone."""
+
+    def hashes(words: np.ndarray) -> np.ndarray:
+        numbered = (words > 0) & (words <= len(common))
+        return np.where(numbered, common[np.where(numbered, words - 1, 0)], words) if len(common) else words
+
+    word = hashes(word)
+    return np.where(single, word.view(np.uint64), _keys(hashes(context), word))
+
+
+def _packed(parts: int, keys: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
+    """One row for each part: its keys without what the part tells, and the columns, as bytes."""
+    part = (keys % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    short = (keys // np.uint64(parts))[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+    columns = {name: values[order] for name, values in columns.items()}
+    ends = np.cumsum(np.bincount(part, minlength=parts))
+    for at, (low, high) in enumerate(zip([0, *ends[:-1]], ends)):
+        if low < high:
+            yield {"part": at, "keys": short[low:high].tobytes()} | {name: values[low:high] for name, values in columns.items()}
+
+
+def _unpacked(keys: bytes) -> np.ndarray:
+    wide = np.zeros((len(keys) // _KEY_BYTES, 8), np.uint8)
+    wide[:, :_KEY_BYTES] = np.frombuffer(keys, np.uint8).reshape(-1, _KEY_BYTES)
+    return wide.view("<u8").ravel()
+
+
+# ``kind`` 0: values of keys; 1: keys asked for by the texts from row ``first`` on; 2: what is known of texts already.
+_MESSAGE = pa.schema(
+    [("part", pa.int32()), ("kind", pa.int32()), ("first", pa.int64()), ("keys", pa.binary()), ("gain", pa.binary()), ("base", pa.binary()), ("steps", pa.binary())]
+)
+_MESSAGE_SQL = "part int, kind int, first bigint, keys binary, gain binary, base binary, steps binary"
+_SUMS = pa.schema(
+    [("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("gain", pa.float64())]
+)
+_SUMS_SQL = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, gain double"
+
+
+def _values(model: WordModel, words: DataFrame) -> DataFrame:
+    """``context``, ``word``, ``single``, ``n``, and what the word or pair adds to both scores of a text
+    in which it was taken for unknown: ``gain`` and ``base``."""
+    # All words seen once have the same figures, so pairs need no join to find them.
+    once = words.where("n = 1").select("unigram", "backoff").first() or (1.0, 1.0)
+    again = words.where("n > 1")
+    before = again.select(F.col("word").alias("context"), F.col("n").alias("seen"), "backoff")
+    pairs = _of_words(model.pairs, "context", before, model.common, "left")
+    pairs = _of_words(pairs, "word", again.select("word", "unigram"), model.common, "left")
+    direct = (F.col("n") - model.discount * F.col("tables")) / (_STRENGTH + F.coalesce("seen", F.lit(1)))
+    rest = F.coalesce("backoff", F.lit(once[1])) * F.coalesce("unigram", F.lit(once[0]))
+    pairs = pairs.select("context", "word", F.lit(False).alias("single"), "n", F.log10(1 + direct / rest).alias("gain"), F.lit(0.0).alias("base"))
+    gain = F.log10(F.col("unigram") * F.col("backoff") / F.lit(float(model.unseen)))
+    alone = words.select(F.lit(0).cast("long").alias("context"), "word", F.lit(True).alias("single"), "n", gain.alias("gain"), F.log10((F.col("n") + 0.1) / 0.1).alias("base"))
+    return pairs.unionByName(alone)
+
+
+def _pack_values(values: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, ...]] = []
+
+        def send() -> pa.RecordBatch:
+            keys, gain, base = (np.concatenate(x) for x in zip(*waiting))
+            waiting.clear()
+            rows = _packed(parts, keys, gain=gain.astype("<f4"), base=base.astype("<f8"))
+            rows = [r | {"kind": 0, "gain": r["gain"].tobytes(), "base": r["base"].tobytes()} for r in rows]
+            return pa.RecordBatch.from_pylist(rows, _MESSAGE)
+
+        for batch in batches:
+            context, word, single, gain, base = (
+                batch.column(c).to_numpy(zero_copy_only=False) for c in ("context", "word", "single", "gain", "base")
+            )
+            waiting.append((_value_keys(context, word, single, common), gain, base))
+            if sum(len(w[0]) for w in waiting) >= _PACKED:
+                yield send()
+        if waiting:
+            yield send()
+
+    return values.mapInArrow(run, _MESSAGE_SQL)
+
+
+def _ask(docs: DataFrame, frequent: tuple[np.ndarray, ...], parts: int) -> DataFrame:
+    """Adds up the frequent values of each text and asks for all others."""
+    known, gains, bases = frequent
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def send() -> pa.RecordBatch:
+            keys, rows = (np.concatenate(x) for x in zip(*waiting))
+            waiting.clear()
+            first, messages = int(rows[0]), []
+            for r in _packed(parts, keys, rows=rows):
+                steps = np.diff(r.pop("rows"), prepend=first)
+                messages.append(r | {"kind": 1, "first": first, "steps": steps.astype(np.min_scalar_type(steps.max())).tobytes()})
+            return pa.RecordBatch.from_pylist(messages, _MESSAGE)
+
+        for batch in batches:
+            row = batch.column("row").to_numpy()
+            for first, counts, tokens in token_hashes(batch.column("text")):
+                keys = np.column_stack([tokens.view(np.uint64), _keys(np.append(END, tokens[:-1]), tokens)]).ravel()
+                text = np.repeat(np.arange(len(counts)), 2 * counts)
+                at = places(known, keys)
+                found = at >= 0
+                own, at = text[found], at[found]
+                sums = [np.bincount(own, weights, len(counts)) for weights in (bases[at] > 0, bases[at], gains[at])]
+                texts = slice(first, first + len(counts))
+                ids = batch.column("doc_id").slice(first, len(counts))
+                summed = pa.RecordBatch.from_arrays(
+                    [pa.array(row[texts]), ids, pa.array(counts), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
+                    schema=_SUMS,
+                )
+                done = {"part": int(row[first]) % parts, "kind": 2, "keys": summed.serialize().to_pybytes()}
+                yield pa.RecordBatch.from_pylist([done], _MESSAGE)
+                if not found.all():
+                    waiting.append((keys[~found], row[first + text[~found]]))
+                if sum(len(w[0]) for w in waiting) >= _PACKED:
+                    yield send()
+        if waiting:
+            yield send()
+
+    return docs.mapInArrow(run, _MESSAGE_SQL)
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of texts, from messages sorted by part and kind.  Holds the values of one part at a time."""
+    part, values, table = None, [], None
+    for batch in batches:
+        for r in batch.to_pylist():
+            if r["part"] != part:
+                part, values, table = r["part"], [], None
+            if r["kind"] == 0:
+                values.append((_unpacked(r["keys"]), np.frombuffer(r["gain"], "<f4"), np.frombuffer(r["base"], "<f8")))
+                continue
+            if r["kind"] == 2:
+                yield pa.ipc.read_record_batch(pa.py_buffer(r["keys"]), _SUMS)
+                continue
+            if table is None and values:
+                table = [np.concatenate(x) for x in zip(*values)]
+                order = np.argsort(table[0])
+                table, values = [x[order] for x in table], []
+            if table is None:
+                continue
+            keys = _unpacked(r["keys"])
+            at = places(table[0], keys)
+            text = np.cumsum(np.frombuffer(r["steps"], f"<u{len(r['steps']) // len(keys)}"), dtype=np.int64)[at >= 0]
+            if not len(text):
+                continue
+            starts = np.flatnonzero(np.diff(text, prepend=-1))
+            gain, base = (x[at[at >= 0]].astype(np.float64) for x in table[1:])
+            none = np.zeros(len(starts), np.int64)
+            sums = [np.add.reduceat(x, starts) for x in ((base > 0).astype(np.int64), base, gain)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(r["first"] + text[starts]), pa.nulls(len(starts), pa.int64()), pa.array(none), *map(pa.array, sums)], schema=_SUMS
+            )
+
+
 def score(spark: SparkSession, docs: DataFrame, model: WordModel, words: DataFrame) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every text.
 
@@ -229,33 +416,27 @@ def score(spark: SparkSession, docs: DataFrame, model: WordModel, words: DataFra
     and empty texts consist of their end only.  Every row of ``docs`` gives one
     row, also if it repeats a doc_id or has none.  Without training texts all words are unknown.
     """
-    common = model.common
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, counts, context, word in successions(batch.column("text"), common):
-                rows = batch.column("row").take(pa.array(first + np.repeat(np.arange(len(counts)), counts)))
-                # Only the last token of a text carries its doc_id, so that the others take less room.
-                last = np.full(len(word), -1)
-                last[np.cumsum(counts) - 1] = first + np.arange(len(counts))
-                ids = batch.column("doc_id").take(pa.array(last, mask=last < 0))
-                yield pa.RecordBatch.from_arrays([rows, ids, pa.array(context), pa.array(word)], names)
-
-    names = ["row", "doc_id", "context", "word"]
+    common, parts = model.common, max(_PARTS, model.tokens // _PART_TOKENS)
+    values, often = _values(model, words), F.col("n") >= max(1, model.tokens * FREQUENT_SHARE)
+    top = values.where(often).toPandas()
+    keys = _value_keys(*(top[c].to_numpy(t) for c, t in (("context", np.int64), ("word", np.int64), ("single", bool))), common)
+    order = np.argsort(keys)
+    frequent = keys[order], top["gain"].to_numpy(float)[order], top["base"].to_numpy(float)[order]
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    asked = docs.mapInArrow(run, "row bigint, doc_id bigint, context bigint, word bigint")
-    own = model.pairs.select("context", "word", (F.col("n") - model.discount * F.col("tables")).alias("own"))
-    before = words.select(F.col("word").alias("context"), F.col("n").alias("seen"), "backoff")
-    found = asked.join(own, ["context", "word"], "left").join(before, "context", "left")
-    found = found.join(words.select("word", "n", "unigram"), "word", "left")
-    direct = F.coalesce(F.col("own") / (_STRENGTH + F.col("seen")), F.lit(0.0))
-    chance = direct + F.coalesce("backoff", F.lit(1.0)) * F.coalesce("unigram", F.lit(float(model.unseen)))
-    single = (F.coalesce("n", F.lit(0)) + 0.1) / (model.tokens + 0.1 * (model.distinct + 1))
-    scored = found.groupBy("row").agg(
+    messages = _pack_values(values.where(~often), common, parts).unionAll(_ask(docs, frequent, parts))
+    sums = messages.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(_answer, _SUMS_SQL)
+    unknown = math.log10(0.1 / (model.tokens + 0.1 * (model.distinct + 1)))
+    scored = sums.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
-        F.count("*").alias("n_tokens"),
-        F.count("n").alias("n_known"),
-        F.sum(F.log10(single)).alias("base_score"),
-        F.sum(F.log10(chance)).alias("score"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"),
+        F.sum("base").alias("base_score"),
+        F.sum("gain").alias("score"),
+    )
+    return scored.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        (F.col("base_score") + F.col("n_tokens") * unknown).alias("base_score"),
+        (F.col("score") + F.col("n_tokens") * math.log10(model.unseen)).alias("score"),
     )
-    return scored.drop("row")
