@@ -11,8 +11,8 @@ later sweeps are averaged.
 Every word opens a context and every pair of words counts, so what the model
 knows grows with the corpus.  Pairs, words and their tables are Spark tables.
 The ``NUMBERED_WORDS`` most frequent words have numbers in place of hashes, and
-rows of such words find their weights by broadcast; only the others are
-shuffled.  This has no influence on results.
+tasks hold the weights of such words; only rows of other words are shuffled to
+find theirs.  This has no influence on results.
 
 The probability of a word after a context is ``direct + backoff * unigram``.  Its
 logarithm is ``log(unigram) + log(backoff)``, which depends on single words, plus
@@ -31,7 +31,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.words import mix, word_hashes
@@ -118,12 +118,14 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
     one, later ones in groups of a sixteenth of those seated.
     """
     tables = np.minimum(customers, 1)
-    seated = tables.copy()
-    while (seated < customers).any():
-        group = np.minimum(np.maximum(1, seated // 16), customers - seated)
-        chance = new_table / np.maximum(new_table + seated - discount * tables, 1e-12)
-        tables = tables + rng.binomial(group, np.clip(chance, 0, 1))
-        seated = seated + group
+    left, seated = np.flatnonzero(customers > 1), 1
+    while len(left):
+        step = max(1, seated // 16)
+        chance = np.clip(new_table[left] / np.maximum(new_table[left] + seated - discount * tables[left], 1e-12), 0, 1)
+        group = np.minimum(step, customers[left] - seated)
+        tables[left] += rng.random(len(left)) < chance if step == 1 else rng.binomial(group, chance)
+        seated += step
+        left = left[customers[left] > seated]
     return tables
 
 
@@ -140,11 +142,43 @@ class WordModel:
     distinct: int
 
 
-def _of_words(rows: DataFrame, key: str, words: DataFrame, common: np.ndarray, how: str = "inner") -> DataFrame:
-    """Joins what ``words`` has for the word ``key``; only rows of words without a number are shuffled."""
-    numbered = F.col(key).between(1, len(common))
-    near = rows.where(numbered).join(F.broadcast(words.where(numbered)), key, how)
-    return near.unionByName(rows.where(~numbered).join(words.where(~numbered), key, how))
+def _numbered(word: str, common: np.ndarray) -> Column:
+    return F.col(word).between(1, len(common))
+
+
+def _by_number(table: DataFrame, common: np.ndarray, *columns: str) -> list[np.ndarray]:
+    """Columns of the numbered words, each value at the place of its word's number."""
+    rows = table.where(_numbered("word", common)).select("word", *columns).toPandas()
+    number = rows["word"].to_numpy(np.int64)
+    found = [np.zeros(len(common) + 1) for _ in columns]
+    for values, column in zip(found, columns):
+        values[number] = rows[column]
+    return found
+
+
+def _seat_numbered(pairs: DataFrame, weight: np.ndarray, chance: np.ndarray, discount: float, seed: int, draws: int = 0) -> DataFrame:
+    """Seats pairs of numbered words.  Gives the tables that each word ``sent`` to the parent and ``opened`` as a
+    context, or with ``draws`` the pairs and their average number of ``tables``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng, sent, opened = None, np.zeros(len(weight)), np.zeros(len(weight))
+        for batch in batches:
+            if not len(batch):
+                continue
+            context, word, n = (batch.column(c).to_numpy() for c in ("context", "word", "n"))
+            rng = rng or np.random.default_rng([seed, context[0], word[0], len(n)])
+            opening = weight[context] * chance[word]
+            tables = sum(seat(n, opening, discount, rng) for _ in range(draws or 1)) / (draws or 1)
+            if draws:
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], [*batch.schema.names, "tables"])
+            else:
+                sent += np.bincount(word, tables, len(weight))
+                opened += np.bincount(context, tables, len(weight))
+        if not draws:
+            words = np.flatnonzero(sent + opened)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(sent[words]), pa.array(opened[words])], ["word", "sent", "opened"])
+
+    return pairs.mapInArrow(run, f"{_PAIRS}, tables double" if draws else "word bigint, sent double, opened double")
 
 
 def _seated(rows: DataFrame, discount: float, seed: int, draws: int = 1) -> DataFrame:
@@ -180,7 +214,9 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
     common = np.sort(common.to_numpy(np.int64))
     pairs = stored(count_pairs(docs, common), "pairs")
     # A pair seen once has one table in any seating.
-    single, repeated = pairs.where("n = 1"), pairs.where("n > 1")
+    single, both = pairs.where("n = 1"), _numbered("context", common) & _numbered("word", common)
+    near = stored(pairs.where((F.col("n") > 1) & both), "near")
+    far = stored(pairs.where((F.col("n") > 1) & ~both), "far")
     followers = pairs.groupBy(F.col("context").alias("word")).agg(
         F.count("*").alias("followers"), F.count_if(F.col("n") == 1).alias("opened_once")
     )
@@ -193,9 +229,8 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
         "word", (_STRENGTH + discount * F.col("followers")).alias("weight"), (F.col("n") / max(1, tokens)).alias("chance")
     )
 
-    def seat_pairs(state: DataFrame, sweep: int, draws: int = 1) -> DataFrame:
-        weights = state.select(F.col("word").alias("context"), "weight")
-        rows = _of_words(_of_words(repeated, "context", weights, common), "word", state.select("word", "chance"), common)
+    def seat_far(state: DataFrame, sweep: int, draws: int = 1) -> DataFrame:
+        rows = far.join(state.select(F.col("word").alias("context"), "weight"), "context").join(state.select("word", "chance"), "word")
         rows = rows.select("context", "word", "n", (F.col("weight") * F.col("chance")).alias("opening"))
         return _seated(rows, discount, seed + sweep, draws).drop("opening")
 
@@ -204,7 +239,9 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
         # Each table counts for its context, and as a customer of the parent for its word.
         side = lambda key, sent, opened: F.struct(F.col(key).alias("word"), sent.alias("sent"), opened.alias("opened"))
         both = F.array(side("word", F.col("tables"), F.lit(0.0)), side("context", F.lit(0.0), F.col("tables")))
-        tables = seat_pairs(state, sweep).select(F.explode(both).alias("t")).select("t.*")
+        tables = seat_far(state, sweep).select(F.explode(both).alias("t")).select("t.*")
+        weights = _by_number(state, common, "weight", "chance")
+        tables = tables.unionByName(_seat_numbered(near, *weights, discount, seed + sweep))
         tables = tables.groupBy("word").agg(F.sum("sent").alias("sent"), F.sum("opened").alias("opened"))
         plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0.0))
         parent = again.join(tables, "word", "left").select(
@@ -233,7 +270,9 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
         state = stored(every.groupBy("word").agg(F.avg("weight").alias("weight"), F.avg("chance").alias("chance")), "state")
         unseen, once_chance = (sum(v) / len(new) for v in zip(*new))
     # The pairs' own tables are averaged over seatings in the averaged state.
-    seated = stored(seat_pairs(state, SWEEPS, KEPT_SWEEPS), "seated")
+    weights = _by_number(state, common, "weight", "chance")
+    seated = _seat_numbered(near, *weights, discount, seed + SWEEPS, KEPT_SWEEPS)
+    seated = stored(seated.unionByName(seat_far(state, SWEEPS, KEPT_SWEEPS)), "seated")
     tables = seated.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
     opened = F.col("opened_once") + F.coalesce("tables", F.lit(0.0))
     vocabulary = words.join(state, "word", "left").join(tables, "word", "left").select(
@@ -251,17 +290,6 @@ def _keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(context.view(np.uint64) ^ np.uint64(0xA0761D6478BD642F)) + word.view(np.uint64)
 
 
-def _value_keys(context: np.ndarray, word: np.ndarray, single: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Keys of rows that may name words by their numbers; ``single``: the row is about a word alone."""
-
-    def hashes(words: np.ndarray) -> np.ndarray:
-        numbered = (words > 0) & (words <= len(common))
-        return np.where(numbered, common[np.where(numbered, words - 1, 0)], words) if len(common) else words
-
-    word = hashes(word)
-    return np.where(single, word.view(np.uint64), _keys(hashes(context), word))
-
-
 def _packed(parts: int, keys: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
     """One row for each part: its keys without what the part tells, and the columns, as bytes."""
     part = (keys % np.uint64(parts)).astype(np.min_scalar_type(parts))
@@ -291,45 +319,76 @@ _SUMS = pa.schema(
 _SUMS_SQL = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, gain double"
 
 
-def _values(model: WordModel, words: DataFrame) -> DataFrame:
-    """``context``, ``word``, ``single``, ``n``, and what the word or pair adds to both scores of a text
-    in which it was taken for unknown: ``gain`` and ``base``."""
-    # All words seen once have the same figures, so pairs need no join to find them.
-    once = words.where("n = 1").select("unigram", "backoff").first() or (1.0, 1.0)
-    again = words.where("n > 1")
-    before = again.select(F.col("word").alias("context"), F.col("n").alias("seen"), "backoff")
-    pairs = _of_words(model.pairs, "context", before, model.common, "left")
-    pairs = _of_words(pairs, "word", again.select("word", "unigram"), model.common, "left")
-    direct = (F.col("n") - model.discount * F.col("tables")) / (_STRENGTH + F.coalesce("seen", F.lit(1)))
-    rest = F.coalesce("backoff", F.lit(once[1])) * F.coalesce("unigram", F.lit(once[0]))
-    pairs = pairs.select("context", "word", F.lit(False).alias("single"), "n", F.log10(1 + direct / rest).alias("gain"), F.lit(0.0).alias("base"))
-    gain = F.log10(F.col("unigram") * F.col("backoff") / F.lit(float(model.unseen)))
-    alone = words.select(F.lit(0).cast("long").alias("context"), "word", F.lit(True).alias("single"), "n", gain.alias("gain"), F.log10((F.col("n") + 0.1) / 0.1).alias("base"))
-    return pairs.unionByName(alone)
-
-
-def _pack_values(values: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Values:
+    """What a pair or word adds to both scores of a text in which it was taken for unknown."""
+
+    common: np.ndarray
+    discount: float
+    unseen: float
+    # Of numbered words, by number: occurrences, weight of the parent after the word, probability in the parent.
+    figures: list[np.ndarray]
+    # The same of words seen once, which are all alike.
+    once: tuple[float, float, float]
+
+    def _hashes(self, words: np.ndarray) -> np.ndarray:
+        numbered = (words > 0) & (words <= len(self.common))
+        return np.where(numbered, self.common[np.where(numbered, words - 1, 0)], words) if len(self.common) else words
+
+    def _figure(self, which: int, words: np.ndarray, joined: np.ndarray) -> np.ndarray:
+        numbered = (words > 0) & (words <= len(self.common))
+        return np.where(numbered, self.figures[which][np.where(numbered, words, 0)], np.where(np.isnan(joined), self.once[which], joined))
+
+    def of(self, rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys, what they add to the model's score, and to that of single words, for rows of ``_value_rows``."""
+        context, word, n, tables = (np.asarray(rows.column(c)) for c in ("context", "word", "n", "tables"))
+        seen, backoff, unigram = (np.asarray(rows.column(c), dtype=float) for c in ("seen", "backoff", "unigram"))
+        single = tables == 0
+        seen, backoff = self._figure(0, context, seen), self._figure(1, context, backoff)
+        unigram = self._figure(2, word, unigram)
+        direct = (n - self.discount * tables) / (_STRENGTH + seen)
+        gain = np.log10(np.where(single, unigram * backoff / self.unseen, 1 + direct / (backoff * unigram)))
+        word = self._hashes(word)
+        keys = np.where(single, word.view(np.uint64), _keys(self._hashes(context), word))
+        return keys, gain, np.where(single, np.log10((n + 0.1) / 0.1), 0.0)
+
+
+def _value_rows(model: WordModel, words: DataFrame, rare: DataFrame) -> DataFrame:
+    """All pairs, and all words as pairs with themselves without tables.
+
+    Words seen repeatedly that have no number bring their figures, from ``rare``.
+    """
+
+    def joined(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
+        numbered = _numbered(key, model.common)
+        return rows.where(~numbered).join(table, key, "left").unionByName(rows.where(numbered), allowMissingColumns=True)
+
+    pairs = joined(model.pairs, "context", rare.select(F.col("word").alias("context"), F.col("n").cast("double").alias("seen"), "backoff"))
+    pairs = joined(pairs, "word", rare.select("word", "unigram"))
+    return pairs.unionByName(
+        words.select(F.col("word").alias("context"), "word", "n", F.lit(0.0).alias("tables"), F.col("n").cast("double").alias("seen"), "backoff", "unigram")
+    )
+
+
+def _pack_values(rows: DataFrame, values: _Values, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, ...]] = []
 
         def send() -> pa.RecordBatch:
             keys, gain, base = (np.concatenate(x) for x in zip(*waiting))
             waiting.clear()
-            rows = _packed(parts, keys, gain=gain.astype("<f4"), base=base.astype("<f8"))
-            rows = [r | {"kind": 0, "gain": r["gain"].tobytes(), "base": r["base"].tobytes()} for r in rows]
-            return pa.RecordBatch.from_pylist(rows, _MESSAGE)
+            packed = _packed(parts, keys, gain=gain.astype("<f4"), base=base.astype("<f8"))
+            messages = [r | {"kind": 0, "gain": r["gain"].tobytes(), "base": r["base"].tobytes()} for r in packed]
+            return pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
         for batch in batches:
-            context, word, single, gain, base = (
-                batch.column(c).to_numpy(zero_copy_only=False) for c in ("context", "word", "single", "gain", "base")
-            )
-            waiting.append((_value_keys(context, word, single, common), gain, base))
+            waiting.append(values.of(batch))
             if sum(len(w[0]) for w in waiting) >= _PACKED:
                 yield send()
         if waiting:
             yield send()
 
-    return values.mapInArrow(run, _MESSAGE_SQL)
+    return rows.mapInArrow(run, _MESSAGE_SQL)
 
 
 def _ask(docs: DataFrame, frequent: tuple[np.ndarray, ...], parts: int) -> DataFrame:
@@ -417,13 +476,18 @@ def score(spark: SparkSession, docs: DataFrame, model: WordModel, words: DataFra
     row, also if it repeats a doc_id or has none.  Without training texts all words are unknown.
     """
     common, parts = model.common, max(_PARTS, model.tokens // _PART_TOKENS)
-    values, often = _values(model, words), F.col("n") >= max(1, model.tokens * FREQUENT_SHARE)
-    top = values.where(often).toPandas()
-    keys = _value_keys(*(top[c].to_numpy(t) for c, t in (("context", np.int64), ("word", np.int64), ("single", bool))), common)
+    once = words.where("n = 1").select(F.lit(1.0), "backoff", "unigram").first() or (1.0, 1.0, 1.0)
+    values = _Values(common, model.discount, model.unseen, _by_number(words, common, "n", "backoff", "unigram"), tuple(once))
+    # Stored, so that Spark knows its size before it chooses a join.
+    folder = job_dir(spark, "rare_words")
+    words.where((F.col("n") > 1) & ~_numbered("word", common)).write.parquet(folder)
+    rows = _value_rows(model, words, spark.read.schema(words.schema).parquet(folder))
+    often = F.col("n") >= max(2, model.tokens * FREQUENT_SHARE)
+    keys, gain, base = values.of(rows.where(often).toArrow())
     order = np.argsort(keys)
-    frequent = keys[order], top["gain"].to_numpy(float)[order], top["base"].to_numpy(float)[order]
+    frequent = keys[order], gain[order], base[order]
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    messages = _pack_values(values.where(~often), common, parts).unionAll(_ask(docs, frequent, parts))
+    messages = _pack_values(rows.where(~often), values, parts).unionAll(_ask(docs, frequent, parts))
     sums = messages.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(_answer, _SUMS_SQL)
     unknown = math.log10(0.1 / (model.tokens + 0.1 * (model.distinct + 1)))
     scored = sums.groupBy("row").agg(

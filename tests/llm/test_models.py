@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,6 +42,26 @@ def test_word_model_probabilities_add_up_to_one(spark, documents):
         assert direct + backoff == pytest.approx(1)
 
 
+def test_word_model_scores_equal_the_sum_over_single_tokens(spark, tiny, monkeypatch):
+    docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text")
+    held_out = jobs.fold_of(F.col("doc_id"), 10) == 0
+    for numbered in (word_model.NUMBERED_WORDS, 50):
+        monkeypatch.setattr(word_model, "NUMBERED_WORDS", numbered)
+        model, words = word_model.fit(spark, docs.where(~held_out))
+        assert len(model.common) <= numbered
+        pairs = {(r["context"], r["word"]): r["n"] - model.discount * r["tables"] for r in model.pairs.collect()}
+        words = {r["word"]: r for r in words.collect()}
+        found = {r["doc_id"]: r["score"] for r in word_model.score(spark, docs, model, spark.createDataFrame(list(words.values()))).collect()}
+        for doc_id, text in docs.where(held_out).collect():
+            total = 0.0
+            for _, _, context, word in word_model.successions(pa.array([text], pa.string()), model.common):
+                for c, w in zip(context.tolist(), word.tolist()):
+                    seen, backoff = (words[c]["n"], words[c]["backoff"]) if c in words else (0, 1.0)
+                    unigram = words[w]["unigram"] if w in words else model.unseen
+                    total += math.log10(pairs.get((c, w), 0.0) / (1 + seen) + backoff * unigram)
+            assert found[doc_id] == pytest.approx(total, rel=1e-5)
+
+
 def test_word_model_keeps_every_pair(spark, tiny):
     docs = spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text")
     # Two rare words, made up for the test, in many more common ones.
