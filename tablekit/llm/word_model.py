@@ -10,7 +10,7 @@ later sweeps are averaged.
 
 Every word opens a context and every pair of words counts, so what the model
 knows grows with the corpus.  Pairs, words and their tables are Spark tables.
-The ``NUMBERED_WORDS`` most frequent words have numbers in place of hashes, and
+Up to ``NUMBERED_WORDS`` of the most frequent words have numbers in place of hashes, and
 tasks hold the weights of such words; only rows of other words are shuffled to
 find theirs.  This has no influence on results.
 
@@ -142,17 +142,27 @@ class WordModel:
     distinct: int
 
 
+def _most_frequent(counts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words from that count on which leaves at most ``NUMBERED_WORDS``, and 2 at least."""
+    levels = counts.where("n > 1").groupBy("n").agg(F.count("*").alias("words")).toArrow().sort_by([("n", "descending")])
+    fits = np.cumsum(levels.column("words").to_numpy()) <= NUMBERED_WORDS
+    if not fits.any():
+        return np.zeros(0, np.int64)
+    least = int(levels.column("n").to_numpy()[fits][-1])
+    return np.sort(counts.where(F.col("n") >= least).select("word").toArrow().column("word").to_numpy())
+
+
 def _numbered(word: str, common: np.ndarray) -> Column:
     return F.col(word).between(1, len(common))
 
 
 def _by_number(table: DataFrame, common: np.ndarray, *columns: str) -> list[np.ndarray]:
     """Columns of the numbered words, each value at the place of its word's number."""
-    rows = table.where(_numbered("word", common)).select("word", *columns).toPandas()
-    number = rows["word"].to_numpy(np.int64)
+    rows = table.where(_numbered("word", common)).select("word", *columns).toArrow()
+    number = rows.column("word").to_numpy()
     found = [np.zeros(len(common) + 1) for _ in columns]
     for values, column in zip(found, columns):
-        values[number] = rows[column]
+        values[number] = rows.column(column).to_numpy()
     return found
 
 
@@ -210,8 +220,7 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
     size = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     tokens, distinct, once, twice = (v or 0 for v in size)
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-    common = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(NUMBERED_WORDS).select("word").toPandas()["word"]
-    common = np.sort(common.to_numpy(np.int64))
+    common = _most_frequent(counts)
     pairs = stored(count_pairs(docs, common), "pairs")
     # A pair seen once has one table in any seating.
     single, both = pairs.where("n = 1"), _numbered("context", common) & _numbered("word", common)
