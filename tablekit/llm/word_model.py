@@ -156,6 +156,12 @@ def _numbered(word: str, common: np.ndarray) -> Column:
     return F.col(word).between(1, len(common))
 
 
+def _joined(common: np.ndarray, rows: DataFrame, key: str, rare: DataFrame) -> DataFrame:
+    """Adds what ``rare`` has for words without a number; the columns of all other rows are null."""
+    numbered = _numbered(key, common)
+    return rows.where(~numbered).join(rare, key, "left").unionByName(rows.where(numbered), allowMissingColumns=True)
+
+
 def _by_number(table: DataFrame, common: np.ndarray, *columns: str) -> list[np.ndarray]:
     """Columns of the numbered words, each value at the place of its word's number."""
     rows = table.where(_numbered("word", common)).select("word", *columns).toArrow()
@@ -191,15 +197,25 @@ def _seat_numbered(pairs: DataFrame, weight: np.ndarray, chance: np.ndarray, dis
     return pairs.mapInArrow(run, f"{_PAIRS}, tables double" if draws else "word bigint, sent double, opened double")
 
 
-def _seated(rows: DataFrame, discount: float, seed: int, draws: int = 1) -> DataFrame:
-    """Adds ``tables`` to rows with ``n`` customers and the weight ``opening`` of a new table."""
+def _opening(batch: pa.RecordBatch, known: list[np.ndarray]) -> np.ndarray:
+    """Weight of a new table for pairs; ``known`` has the figures of numbered words that the columns lack."""
+    product = np.ones(len(batch))
+    for key, column, figures in zip(("context", "word"), ("weight", "chance"), known):
+        words, given = batch.column(key).to_numpy(), np.asarray(batch.column(column), dtype=float)
+        product *= np.where(np.isnan(given), figures[np.where((words > 0) & (words < len(figures)), words, 0)], given)
+    return product
+
+
+def _seated(rows: DataFrame, discount: float, seed: int, draws: int = 1, known: list[np.ndarray] | None = None) -> DataFrame:
+    """Adds ``tables`` to rows with ``n`` customers and the weight ``opening`` of a new table, or what makes it up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = None
         for batch in batches:
             if not len(batch):
                 continue
-            n, opening = (batch.column(c).to_numpy() for c in ("n", "opening"))
+            n = batch.column("n").to_numpy()
+            opening = batch.column("opening").to_numpy() if known is None else _opening(batch, known)
             rng = rng or np.random.default_rng([seed, *np.abs([batch.column("word")[0].as_py(), len(batch)])])
             tables = sum(seat(n, opening, discount, rng) for _ in range(draws)) / draws
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables, pa.float64())], [*batch.schema.names, "tables"])
@@ -238,18 +254,19 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
         "word", (_STRENGTH + discount * F.col("followers")).alias("weight"), (F.col("n") / max(1, tokens)).alias("chance")
     )
 
-    def seat_far(state: DataFrame, sweep: int, draws: int = 1) -> DataFrame:
-        rows = far.join(state.select(F.col("word").alias("context"), "weight"), "context").join(state.select("word", "chance"), "word")
-        rows = rows.select("context", "word", "n", (F.col("weight") * F.col("chance")).alias("opening"))
-        return _seated(rows, discount, seed + sweep, draws).drop("opening")
+    def seat_far(state: DataFrame, weights: list[np.ndarray], sweep: int, draws: int = 1) -> DataFrame:
+        rare = state.where(~_numbered("word", common))
+        rows = _joined(common, far, "context", rare.select(F.col("word").alias("context"), "weight"))
+        rows = _joined(common, rows, "word", rare.select("word", "chance")).select("context", "word", "n", "weight", "chance")
+        return _seated(rows, discount, seed + sweep, draws, weights).drop("weight", "chance")
 
     kept, new = [], []
     for sweep in range(SWEEPS if tokens else 0):
         # Each table counts for its context, and as a customer of the parent for its word.
         side = lambda key, sent, opened: F.struct(F.col(key).alias("word"), sent.alias("sent"), opened.alias("opened"))
         both = F.array(side("word", F.col("tables"), F.lit(0.0)), side("context", F.lit(0.0), F.col("tables")))
-        tables = seat_far(state, sweep).select(F.explode(both).alias("t")).select("t.*")
         weights = _by_number(state, common, "weight", "chance")
+        tables = seat_far(state, weights, sweep).select(F.explode(both).alias("t")).select("t.*")
         tables = tables.unionByName(_seat_numbered(near, *weights, discount, seed + sweep))
         tables = tables.groupBy("word").agg(F.sum("sent").alias("sent"), F.sum("opened").alias("opened"))
         plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0.0))
@@ -281,7 +298,7 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
     # The pairs' own tables are averaged over seatings in the averaged state.
     weights = _by_number(state, common, "weight", "chance")
     seated = _seat_numbered(near, *weights, discount, seed + SWEEPS, KEPT_SWEEPS)
-    seated = stored(seated.unionByName(seat_far(state, SWEEPS, KEPT_SWEEPS)), "seated")
+    seated = stored(seated.unionByName(seat_far(state, weights, SWEEPS, KEPT_SWEEPS)), "seated")
     tables = seated.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
     opened = F.col("opened_once") + F.coalesce("tables", F.lit(0.0))
     vocabulary = words.join(state, "word", "left").join(tables, "word", "left").select(
@@ -291,7 +308,10 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
         ((_STRENGTH + discount * opened) / (_STRENGTH + F.col("n"))).alias("backoff"),
     )
     known = single.withColumn("tables", F.lit(1.0)).unionByName(seated)
-    return WordModel(known, common, discount, unseen, tokens, distinct), stored(vocabulary, "vocabulary")
+    vocabulary = stored(vocabulary, "vocabulary")
+    for name in ("counts", "near", "far", "words", "state", *(f"sweep-{sweep}" for sweep in range(SWEEPS))):
+        Files(spark, folder).delete(f"{folder}/{name}")
+    return WordModel(known, common, discount, unseen, tokens, distinct), vocabulary
 
 
 def _keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -368,12 +388,9 @@ def _value_rows(model: WordModel, words: DataFrame, rare: DataFrame) -> DataFram
     Words seen repeatedly that have no number bring their figures, from ``rare``.
     """
 
-    def joined(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
-        numbered = _numbered(key, model.common)
-        return rows.where(~numbered).join(table, key, "left").unionByName(rows.where(numbered), allowMissingColumns=True)
-
-    pairs = joined(model.pairs, "context", rare.select(F.col("word").alias("context"), F.col("n").cast("double").alias("seen"), "backoff"))
-    pairs = joined(pairs, "word", rare.select("word", "unigram"))
+    common = model.common
+    pairs = _joined(common, model.pairs, "context", rare.select(F.col("word").alias("context"), F.col("n").cast("double").alias("seen"), "backoff"))
+    pairs = _joined(common, pairs, "word", rare.select("word", "unigram"))
     return pairs.unionByName(
         words.select(F.col("word").alias("context"), "word", "n", F.lit(0.0).alias("tables"), F.col("n").cast("double").alias("seen"), "backoff", "unigram")
     )
