@@ -77,7 +77,9 @@ def scd2_versions(history: DataFrame, recorded: bool = False) -> DataFrame:
 
     ``recorded`` adds what each change itself recorded, as ``own_<attribute>``,
     from which versions can be derived again when a late change arrives."""
-    seq = sq.along_keys(history.distinct(), ["member_id"], HISTORY_ORDER, nxt=["changed_at"], ffill=CARRIED)
+    seq = sq.along_keys(history, ["member_id"], HISTORY_ORDER, nxt=HISTORY_ORDER, ffill=CARRIED)
+    # Copies of a change follow each other; the last one stays.
+    seq = seq.where(F.col("next_change_id").isNull() | (F.col("next_change_id") != F.col("change_id")))
     return seq.select(
         "member_id", "change_id",
         *[F.col(f"ffill_{c}").alias(c) for c in CARRIED],

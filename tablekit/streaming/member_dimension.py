@@ -51,8 +51,7 @@ class MemberDimension:
         known = self.stored().where(F.col("bucket").isin(reached)).select(
             "member_id", "change_id", F.col("valid_from").alias("changed_at"), *[F.col(f"own_{c}").alias(c) for c in CARRIED]
         )
-        changes = known.unionByName(new.drop("bucket")).dropDuplicates(["change_id"])
-        versions = scd2_versions(changes, recorded=True).withColumn("bucket", hash_bucket(["member_id"], self.buckets))
+        versions = scd2_versions(known.unionByName(new.drop("bucket")), recorded=True).withColumn("bucket", hash_bucket(["member_id"], self.buckets))
         # Contiguous slices give few files, and one very active member several writers.
         sliced = versions.repartitionByRange("bucket", "member_id", "change_id").sortWithinPartitions("bucket", "member_id")
         publish_partitions(self.spark, self.target, "bucket", sliced, [f"bucket={b}" for b in reached])
@@ -61,14 +60,17 @@ class MemberDimension:
         return self.stored().select(VERSION_COLUMNS)
 
 
-def run_member_stream(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
-    """Apply every history file that has arrived in ``landing`` since the last run; returns the dimension."""
+def run_member_stream(spark: SparkSession, landing: str, target: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Apply every history file that has arrived in ``landing`` since the last run; returns the dimension.
+
+    Each batch rewrites the buckets it reaches, so all waiting files make one
+    batch, however many they are.  ``files_per_batch`` cuts them into several."""
     dimension = MemberDimension(spark, target)
-    source = (
-        spark.readStream.schema(declared_schema("member_history")).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    )
+    source = spark.readStream.schema(declared_schema("member_history"))
+    if files_per_batch:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
     query = (
-        source.writeStream.foreachBatch(dimension.apply_batch)
+        source.parquet(landing).writeStream.foreachBatch(dimension.apply_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -9,7 +9,7 @@ from tablekit.operators.layout import refresh_sorted, write_sorted
 from tablekit.plans.history import scd2_versions
 from tablekit.sources.sinks import publish_table
 from tablekit.sources.tables import declared_schema
-from tablekit.streaming.member_dimension import VERSION_COLUMNS, MemberDimension
+from tablekit.streaming.member_dimension import VERSION_COLUMNS, MemberDimension, run_member_stream
 
 LINES = "k int, n int, note string"
 
@@ -83,3 +83,21 @@ def test_member_dimension_does_not_depend_on_arrival(spark, scratch):
     expected = sorted(scd2_versions(frame(0, 1, 2, 3)).select(VERSION_COLUMNS).collect(), key=key)
     assert sorted(dimension.current().collect(), key=key) == expected
     assert [r["grade"] for r in expected] == ["GOLD", "VIP", "VIP", None]
+
+
+def test_waiting_history_files_make_one_batch(spark, scratch):
+    schema = declared_schema("member_history")
+    folders = [f"{scratch}/{name}" for name in ("landing", "dimension", "checkpoint")]
+
+    def arrive(ids, files):
+        known = lambda i: {"change_id": i, "member_id": i % 3, "changed_at": dt.datetime(2024, 1, 1 + i), "grade": f"G{i}",
+                           "source": "test", "loaded_at": dt.datetime(2024, 3, 1)}
+        rows = [tuple(known(i).get(f.name) for f in schema.fields) for i in ids]
+        spark.createDataFrame(rows, schema).repartition(files).write.mode("append").parquet(folders[0])
+        return sorted(r["change_id"] for r in run_member_stream(spark, *folders).collect())
+
+    batches = lambda: sorted(f for f in os.listdir(f"{folders[2]}/commits") if f.isdigit())
+    assert arrive([1, 2, 5, 6, 6, 8], files=4) == [1, 2, 5, 6, 8]
+    assert batches() == ["0"]
+    assert arrive([3, 4, 6], files=2) == [1, 2, 3, 4, 5, 6, 8]  # change 6 is delivered again
+    assert batches() == ["0", "1"]
