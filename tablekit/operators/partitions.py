@@ -35,6 +35,14 @@ def list_label(col: str, groups: dict[str, list], default: str) -> Column:
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
+def task_count(df: DataFrame, rows: int = 500_000) -> int:
+    """How many tasks ``df`` needs for about ``rows`` rows in each, at least one per core.
+
+    Shuffled keys pack so well that Spark, which goes by bytes, would give
+    millions of them to one task.  Counting a stored table reads no rows."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows))
+
+
 def hash_bucket(keys: list[str], n: int) -> Column:
     """Stable bucket in ``[0, n)`` from a 64-bit hash of ``keys``."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n)).cast("int")

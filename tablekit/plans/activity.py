@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.conform import strip_space
 from tablekit.operators.joins import asof_join
+from tablekit.operators.partitions import hash_bucket, task_count
 from tablekit.plans.changes import APPLY_PURCHASE_CHANGES_SQL, apply_purchase_changes
 from tablekit.plans.common import Tables, month_start
 from tablekit.sources.storage import job_dir
@@ -137,20 +138,27 @@ WHERE b.month > DATE '2023-01-01' GROUP BY ALL
 
 def goods_bought_together(spark: SparkSession, base: str, companions: int = 5) -> DataFrame:
     """The goods most often found in the same order as each goods item."""
-    baskets = Tables(spark, base).purchase_lines.select("order_id", "goods_id").distinct()
-    orders = baskets.groupBy("goods_id").agg(F.count(F.lit(1)).alias("n"))
-    total = baskets.agg(F.count_distinct("order_id").alias("n_orders"))
-    # Pairs arise within one order only and are counted before they are moved.
+    lines = Tables(spark, base).purchase_lines.select("order_id", "goods_id")
+    tasks = task_count(lines)
+    # Four slices for each task, so that tasks get about equally many orders.
+    sliced = lines.withColumn("slice", hash_bucket(["order_id"], 4 * tasks)).repartition(tasks, "slice")
+    baskets = sliced.groupBy("slice", "order_id").agg(F.collect_set("goods_id").alias("goods"))
+    orders = baskets.select(F.explode("goods").alias("goods_id")).groupBy("goods_id").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.count("order_id").alias("n_orders"))
+    # Pairs arise within one order only and are counted in its slice before they are moved.
     # Each pair is counted once and serves both of its goods.
-    other = baskets.withColumnRenamed("goods_id", "companion_id")
-    once = baskets.join(other, "order_id").where("goods_id < companion_id")
-    once = once.groupBy("goods_id", "companion_id").agg(F.count(F.lit(1)).alias("n_together"))
+    later = F.filter("goods", lambda g: (g > F.col("goods_id")) & F.col("order_id").isNotNull())
+    once = baskets.select("slice", "order_id", "goods", F.explode("goods").alias("goods_id")).select("slice", "goods_id", F.explode(later).alias("companion_id"))
+    once = once.groupBy("slice", "goods_id", "companion_id").agg(F.count(F.lit(1)).alias("n_together"))
     pairs = once.select(
         F.explode(
             F.array(F.struct("goods_id", "companion_id"), F.struct(F.col("companion_id").alias("goods_id"), F.col("goods_id").alias("companion_id")))
         ).alias("p"),
         "n_together",
     ).select("p.*", "n_together")
+    # A goods item has its companions in up to four tasks; each passes on only its best.
+    pairs = pairs.withColumn("part", hash_bucket(["companion_id"], 4)).repartition(2 * tasks, "goods_id", "part")
+    pairs = pairs.groupBy("goods_id", "part", "companion_id").agg(F.sum("n_together").alias("n_together")).drop("part")
     best = Window.partitionBy("goods_id").orderBy(F.desc("n_together"), "companion_id")
     top = pairs.withColumn("rn", F.row_number().over(best)).where(F.col("rn") <= companions)
     share = F.col("n_together") / F.col("n")

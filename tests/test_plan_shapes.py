@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tablekit.operators import joins as jn
 from tablekit.operators import layout as lo
 from tablekit.operators import predicates as pr
+from tablekit.operators.partitions import task_count
+from tablekit.plans.activity import goods_bought_together
 
 
 def _plan(df):
@@ -43,3 +45,11 @@ def test_band_join_is_an_equi_join(spark):
     r = spark.createDataFrame([(1, t0 + dt.timedelta(hours=h)) for h in range(0, 50, 3)], "g int, p timestamp_ntz")
     plan = _plan(jn.band_join(l, r, ["g"], F.col("t") - F.expr("INTERVAL 1 DAY"), F.col("t"), "p"))
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_goods_pairs_spread_by_the_number_of_lines(spark, scratch):
+    rows = spark.range(5_000_001).select((F.col("id") % 2_000_000).alias("order_id"), (F.col("id") % 5).alias("goods_id"))
+    rows.write.parquet(f"{scratch}/purchase_lines.parquet")
+    assert task_count(rows) == 11 and task_count(rows.limit(9)) == spark.sparkContext.defaultParallelism
+    plan = goods_bought_together(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert ", 11), REPARTITION_BY_NUM" in plan and ", 22), REPARTITION_BY_NUM" in plan
