@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.operators.partitions import task_count
+
 
 def insert(target: DataFrame, rows: DataFrame) -> DataFrame:
     """Append ``rows``; target columns they lack become NULL."""
@@ -134,8 +136,10 @@ def key_text(*cols: str) -> Column:
 
 
 def unique_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys on more than one row (NULL keys pass)."""
-    nn = df
+    """Keys on more than one row (NULL keys pass).
+
+    Most keys occur once, so counting them before they move would save nothing."""
+    nn = df.select(*keys).repartition(task_count(df), *keys)
     for k in keys:
         nn = nn.where(F.col(k).isNotNull())
     return (
@@ -158,11 +162,13 @@ def check_violations(df: DataFrame, check: Column, key_cols: list[str]) -> DataF
 def reference_violations(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Non-NULL values of ``col`` absent from ``parent``.
 
-    Rows are counted per value first, so a frequent value joins as one row.
+    Both sides are counted per value in one pass, so a frequent value moves as
+    one row and nothing is sorted or joined.
     """
-    keys = parent.select(F.col(parent_col).alias(col)).distinct()
-    counted = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counted.join(keys, col, "left_anti").select(F.col(col).cast("string").alias("row_key"), "n_rows")
+    uses = df.select(F.col(col), F.lit(1).alias("used"), F.lit(0).alias("known"))
+    keys = parent.select(F.col(parent_col).alias(col), F.lit(0).alias("used"), F.lit(1).alias("known"))
+    counted = uses.unionByName(keys).where(F.col(col).isNotNull()).groupBy(col).agg(F.sum("used").alias("n_rows"), F.max("known").alias("known"))
+    return counted.where("known = 0").select(F.col(col).cast("string").alias("row_key"), "n_rows")
 
 
 def versioned_outcomes(edits: DataFrame, current: DataFrame, key: str, order: list[str], expected: str, version: str) -> DataFrame:

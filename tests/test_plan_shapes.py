@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tablekit.operators import dml
 from tablekit.operators import joins as jn
 from tablekit.operators import layout as lo
 from tablekit.operators import predicates as pr
@@ -53,3 +54,11 @@ def test_goods_pairs_spread_by_the_number_of_lines(spark, scratch):
     assert task_count(rows) == 11 and task_count(rows.limit(9)) == spark.sparkContext.defaultParallelism
     plan = goods_bought_together(spark, scratch)._jdf.queryExecution().executedPlan().toString()
     assert ", 11), REPARTITION_BY_NUM" in plan and ", 22), REPARTITION_BY_NUM" in plan
+
+
+def test_key_rules_spread_by_rows_and_join_nothing(spark):
+    rows = spark.range(5_000_001)
+    assert ", 11), REPARTITION_BY_NUM" in _plan(dml.unique_violations(rows, ["id"]))
+    absent = dml.reference_violations(rows, "id", spark.range(5_000_000).union(spark.range(7)), "id")
+    assert "Join" not in _plan(absent)
+    assert [tuple(r) for r in absent.collect()] == [("5000000", 1)]
