@@ -9,24 +9,28 @@ word anew, given all other tables, and the predictive probabilities of the
 later sweeps are averaged.
 
 Every word opens a context and every pair of words counts, so what the model
-knows grows with the corpus.  Pairs, words and their tables are Spark tables.
-Up to ``NUMBERED_WORDS`` of the most frequent words have numbers in place of hashes, and
-tasks hold the weights of such words; only rows of other words are shuffled to
-find theirs.  This has no influence on results.
+knows grows with the corpus.  Up to ``NUMBERED_WORDS`` of the most frequent words have
+numbers in place of hashes.  Tasks and driver hold the figures of such words,
+one value a word.  Pairs of two numbered words are most of all pairs; they are
+dealt into parts, and a part is one row that holds its pairs sorted and packed.
+Pairs with another word are rows of their own, joined with the figures of their
+words.  This has no influence on results.
 
 The probability of a word after a context is ``direct + backoff * unigram``.  Its
 logarithm is ``log(unigram) + log(backoff)``, which depends on single words, plus
 ``log(1 + direct / (backoff * unigram))``, which depends on the pair and is 0
-for a pair never seen.  So a text's score is a sum of one stored value for each
-word and each pair in it.  Tasks that read texts know the most frequent values;
-they send the keys of all others, many packed into one row, to where the values are.
+for a pair never seen.  So a text's score is a sum of one value for each word and
+each pair in it.  Tasks that read texts know the values of numbered words and of
+the most frequent pairs; they send the keys of all others, packed, to where the
+pairs are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,16 +39,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.words import mix, word_hashes
-from tablekit.sources.storage import Files, job_dir
+from tablekit.sources.storage import Files, drop_old_shuffles, job_dir
 
 NUMBERED_WORDS = 500_000
-# Tasks that read texts hold the values of words and pairs from this share of all tokens on: two million at most.
+# Tasks that read texts hold the values of pairs from this share of all tokens on: one million at most.
 FREQUENT_SHARE = 1e-6
-# Keys are dealt into this many parts at least, and into one for so many training tokens.
-_PARTS, _PART_TOKENS = 256, 4_000_000
-# So many keys of texts, or rows of values, are packed together.
+# Pairs are dealt into this many parts at least, and into one for so many training tokens.
+_PARTS, _PART_TOKENS = 32, 2_000_000
+# So many tokens, keys of texts, or rows of values are packed together.
 _PACKED = 1_000_000
-_KEY_BYTES = 6
+# Sums of numbered words are added up in so many slices.
+_SLICES = 16
 # The token after the last word of a text, which also precedes its first word.
 END = 0
 SWEEPS, KEPT_SWEEPS = 8, 5
@@ -94,21 +99,112 @@ def successions(texts: pa.Array, common: np.ndarray) -> Iterator[tuple[int, np.n
         yield first, counts, np.append(end, words[:-1]), words
 
 
-def count_pairs(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """``context``, ``word`` and ``n`` over all texts."""
+def pack(values: np.ndarray) -> bytes:
+    """Values of 8 bytes, compressed with their first bytes side by side, then their second ones, and so on."""
+    columns = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(columns, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    columns = np.frombuffer(pa.decompress(packed[8:], 8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(columns.reshape(8, size).T).view(kind).ravel()
+
+
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+
+def _dealt(parts: int, keys: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, np.ndarray, ...]]:
+    """For each part its sorted keys, without what the part tells, and their columns."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    part = (keys % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    dealt = np.argsort(part, kind="stable")
+    columns = [(keys // np.uint64(parts))[dealt], *(c[order[dealt]] for c in columns)]
+    for at, (low, high) in enumerate(pairwise([0, *np.cumsum(np.bincount(part, minlength=parts))])):
+        if low < high:
+            yield at, *(c[low:high] for c in columns)
+
+
+def _pair_keys(context: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of pairs, and whether both words have numbers, which are below ``size``.
+
+    The key of two numbered words tells their numbers; other keys are hashes from 2**63 on.
+    """
+    near = (context > 0) & (context < size) & (word > 0) & (word < size)
+    hashed = mix(context.view(np.uint64) ^ np.uint64(0xA0761D6478BD642F)) + word.view(np.uint64)
+    return np.where(near, (context * size + word).view(np.uint64), hashed | np.uint64(1 << 63)), near
+
+
+def _word_keys(words: np.ndarray) -> np.ndarray:
+    return words.view(np.uint64) | np.uint64(1 << 63)
+
+
+# A part's pairs of numbered words: keys of those seen ``once``, and of those seen ``n`` times; and all its ``far`` pairs.
+_PART = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("once", "again", "n", "far_context", "far_word", "far_n"))])
+_PART_SQL = "part int, once binary, again binary, n binary, far_context binary, far_word binary, far_n binary"
+
+
+def count_pairs(docs: DataFrame, common: np.ndarray, parts: int) -> DataFrame:
+    """All pairs of words in all texts, one row for each part."""
+    size = len(common) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def send() -> pa.RecordBatch:
+            context, word = (np.concatenate(x) for x in zip(*waiting))
+            waiting.clear()
+            keys, near = _pair_keys(context, word, size)
+            found, n = np.unique(keys[near], return_counts=True)
+            rows = [{"part": p, "again": _pack_sorted(k), "n": pack(m)} for p, k, m in _dealt(parts, found, n)]
+            found, at, n = np.unique(keys[~near], return_index=True, return_counts=True)
+            for part, _, c, w, m in _dealt(parts, found, context[~near][at], word[~near][at], n):
+                rows.append({"part": part, "far_context": pack(c), "far_word": pack(w), "far_n": pack(m)})
+            return pa.RecordBatch.from_pylist(rows, _PART)
+
         for batch in batches:
-            found = [(c, w) for _, _, c, w in successions(batch.column("text"), common)]
-            if not found:
-                continue
-            context, word = (np.concatenate(x) for x in zip(*found))
-            key = mix(context.view(np.uint64)) + word.view(np.uint64)
-            _, at, n = np.unique(key, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(context[at]), pa.array(word[at]), pa.array(n)], ["context", "word", "n"])
+            for _, _, context, word in successions(batch.column("text"), common):
+                waiting.append((context, word))
+                if sum(len(w) for _, w in waiting) >= _PACKED:
+                    yield send()
+        if waiting:
+            yield send()
 
-    pairs = docs.select("text").mapInArrow(run, _PAIRS)
-    return pairs.groupBy("context", "word").agg(F.sum("n").alias("n"))
+    def add(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each distinct key is first, in the order of keys, and its sum."""
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        return order[starts], np.add.reduceat(n[order], starts) if len(starts) else n
+
+    def total(rows: pa.Table) -> pa.Table:
+        def column(name: str, unpacked: Callable[[bytes], np.ndarray] = unpack, kind: type = np.int64) -> np.ndarray:
+            return np.concatenate([np.zeros(0, kind), *(unpacked(v) for v in rows.column(name).drop_null().to_pylist())])
+
+        keys = column("again", _unpack_sorted, np.uint64)
+        at, n = add(keys, column("n"))
+        keys = keys[at]
+        context, word = column("far_context"), column("far_word")
+        at, far_n = add(_pair_keys(context, word, size)[0], column("far_n"))
+        row = {"part": rows.column("part")[0].as_py(), "once": _pack_sorted(keys[n == 1]), "again": _pack_sorted(keys[n > 1])}
+        row |= {"n": pack(n[n > 1]), "far_context": pack(context[at]), "far_word": pack(word[at]), "far_n": pack(far_n)}
+        return pa.Table.from_pylist([row], _PART)
+
+    return docs.select("text").mapInArrow(run, _PART_SQL).groupBy("part").applyInArrow(total, _PART_SQL)
+
+
+def _far_pairs(parts: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for columns in zip(*(c.to_pylist() for c in batch.columns)):
+                yield pa.RecordBatch.from_arrays([pa.array(unpack(c)) for c in columns], ["context", "word", "n"])
+
+    return parts.select("far_context", "far_word", "far_n").mapInArrow(run, _PAIRS)
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -129,27 +225,96 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
     return tables
 
 
+@dataclass(frozen=True)
+class _Numbering:
+    """How the keys of pairs of numbered words are to be read."""
+
+    size: int
+    parts: int
+
+    def words(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of contexts and words."""
+        return np.divmod(keys.view(np.int64) * self.parts + part, self.size)
+
+    def sums(self, pairs: DataFrame, tables: Callable[[dict, np.ndarray, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Tables that each numbered word has in all contexts, and that each has as a context.
+
+        ``tables`` gives those of a row's pairs, from the row, their contexts and words.
+        """
+        schema = pa.schema([("slice", pa.int32()), ("sums", pa.binary())])
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((2, self.size))
+            for batch in batches:
+                for row in batch.to_pylist():
+                    context, word = self.words(row["part"], _unpack_sorted(row["keys"]))
+                    opened = tables(row, context, word)
+                    sums += [np.bincount(word, opened, self.size), np.bincount(context, opened, self.size)]
+            slices = np.array_split(sums.ravel().astype(np.int64), _SLICES)
+            yield pa.RecordBatch.from_pylist([{"slice": i, "sums": pack(s)} for i, s in enumerate(slices)], schema)
+
+        def add(rows: pa.Table) -> pa.Table:
+            total = sum(unpack(s) for s in rows.column("sums").to_pylist())
+            return pa.Table.from_pylist([{"slice": rows.column("slice")[0].as_py(), "sums": pack(total)}], schema)
+
+        sql = "slice int, sums binary"
+        rows = pairs.mapInArrow(run, sql).groupBy("slice").applyInArrow(add, sql).toArrow().sort_by("slice")
+        total = np.concatenate([np.zeros(0, np.int64), *(unpack(s) for s in rows.column("sums").to_pylist())])
+        return tuple((total if len(total) else np.zeros(2 * self.size)).reshape(2, self.size).astype(float))
+
+
 @dataclass(frozen=True)
 class WordModel:
-    """``pairs``: ``context``, ``word``, ``n`` and ``tables`` (average number) of all pairs.
-    ``common``: sorted hashes of the numbered words.  ``unseen``: probability of any new word."""
+    """``near``: two rows for each part, with the ``keys`` of pairs of numbered words, their ``n`` and their ``tables``
+    in all of ``KEPT_SWEEPS`` seatings; both are null in the row of pairs seen once.  ``far``: ``context``, ``word``, ``n`` and average
+    ``tables`` of all other pairs.  ``common``: sorted hashes of the numbered words.
+    ``unseen``: probability of any new word."""
 
-    pairs: DataFrame
+    near: DataFrame
+    far: DataFrame
     common: np.ndarray
+    parts: int
     discount: float
     unseen: float
     tokens: int
     distinct: int
 
+    @property
+    def numbering(self) -> _Numbering:
+        return _Numbering(len(self.common) + 1, self.parts)
+
+    @property
+    def pairs(self) -> DataFrame:
+        """``context``, ``word``, ``n`` and ``tables`` (average number) of all pairs."""
+        numbering = self.numbering
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    keys, n, tables = _near_pairs(row["keys"], row["n"], row["tables"])
+                    columns = [*numbering.words(row["part"], keys), n, tables]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", "word", "n", "tables"])
+
+        return self.near.mapInArrow(run, f"{_PAIRS}, tables double").unionByName(self.far)
+
+
+def _near_pairs(keys: bytes, n: bytes | None, tables: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, occurrences and average tables from a row of ``WordModel.near``."""
+    found = _unpack_sorted(keys)
+    if n is None:
+        return found, np.ones(len(found), np.int64), np.ones(len(found))
+    return found, unpack(n), unpack(tables) / KEPT_SWEEPS
 
-def _most_frequent(counts: DataFrame) -> np.ndarray:
-    """Sorted hashes of the words from that count on which leaves at most ``NUMBERED_WORDS``, and 2 at least."""
+
+def _most_frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes and counts of the words from that count on which leaves at most ``NUMBERED_WORDS``, and 2 at least."""
     levels = counts.where("n > 1").groupBy("n").agg(F.count("*").alias("words")).toArrow().sort_by([("n", "descending")])
     fits = np.cumsum(levels.column("words").to_numpy()) <= NUMBERED_WORDS
     if not fits.any():
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     least = int(levels.column("n").to_numpy()[fits][-1])
-    return np.sort(counts.where(F.col("n") >= least).select("word").toArrow().column("word").to_numpy())
+    found = counts.where(F.col("n") >= least).select("word", "n").toArrow().sort_by("word")
+    return found.column("word").to_numpy(), found.column("n").to_numpy()
 
 
 def _numbered(word: str, common: np.ndarray) -> Column:
@@ -172,31 +337,6 @@ def _by_number(table: DataFrame, common: np.ndarray, *columns: str) -> list[np.n
     return found
 
 
-def _seat_numbered(pairs: DataFrame, weight: np.ndarray, chance: np.ndarray, discount: float, seed: int, draws: int = 0) -> DataFrame:
-    """Seats pairs of numbered words.  Gives the tables that each word ``sent`` to the parent and ``opened`` as a
-    context, or with ``draws`` the pairs and their average number of ``tables``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rng, sent, opened = None, np.zeros(len(weight)), np.zeros(len(weight))
-        for batch in batches:
-            if not len(batch):
-                continue
-            context, word, n = (batch.column(c).to_numpy() for c in ("context", "word", "n"))
-            rng = rng or np.random.default_rng([seed, context[0], word[0], len(n)])
-            opening = weight[context] * chance[word]
-            tables = sum(seat(n, opening, discount, rng) for _ in range(draws or 1)) / (draws or 1)
-            if draws:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables)], [*batch.schema.names, "tables"])
-            else:
-                sent += np.bincount(word, tables, len(weight))
-                opened += np.bincount(context, tables, len(weight))
-        if not draws:
-            words = np.flatnonzero(sent + opened)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(sent[words]), pa.array(opened[words])], ["word", "sent", "opened"])
-
-    return pairs.mapInArrow(run, f"{_PAIRS}, tables double" if draws else "word bigint, sent double, opened double")
-
-
 def _opening(batch: pa.RecordBatch, known: list[np.ndarray]) -> np.ndarray:
     """Weight of a new table for pairs; ``known`` has the figures of numbered words that the columns lack."""
     product = np.ones(len(batch))
@@ -223,6 +363,13 @@ def _seated(rows: DataFrame, discount: float, seed: int, draws: int = 1, known:
     return rows.mapInArrow(run, rows.withColumn("tables", F.lit(0.0)).schema)
 
 
+def _sides(pairs: DataFrame, **columns: tuple[Column, Column]) -> DataFrame:
+    """Sums for each ``word``: each column has what a pair adds for its word, and what it adds for its context."""
+    side = lambda key, at: F.struct(F.col(key).alias("word"), *(c[at].alias(name) for name, c in columns.items()))
+    each = pairs.select(F.explode(F.array(side("word", 0), side("context", 1))).alias("t")).select("t.*")
+    return each.groupBy("word").agg(*(F.sum(name).alias(name) for name in columns))
+
+
 def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel, DataFrame]:
     """The model of all texts of ``docs``, and its words: ``word``, ``n``, ``unigram``
     (probability in the parent) and ``backoff`` (the parent's weight after the word)."""
@@ -236,123 +383,132 @@ def fit(spark: SparkSession, docs: DataFrame, seed: int = 5) -> tuple[WordModel,
     size = counts.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     tokens, distinct, once, twice = (v or 0 for v in size)
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-    common = _most_frequent(counts)
-    pairs = stored(count_pairs(docs, common), "pairs")
+    common, n = _most_frequent(counts)
+    n = np.append(0, n)
+    numbering = _Numbering(len(common) + 1, max(_PARTS, tokens // _PART_TOKENS))
+    parts = stored(count_pairs(docs, common, numbering.parts), "pairs")
+    single_pairs, again = parts.select("part", F.col("once").alias("keys")), parts.select("part", F.col("again").alias("keys"), "n")
+
     # A pair seen once has one table in any seating.
-    single, both = pairs.where("n = 1"), _numbered("context", common) & _numbered("word", common)
-    near = stored(pairs.where((F.col("n") > 1) & both), "near")
-    far = stored(pairs.where((F.col("n") > 1) & ~both), "far")
-    followers = pairs.groupBy(F.col("context").alias("word")).agg(
-        F.count("*").alias("followers"), F.count_if(F.col("n") == 1).alias("opened_once")
-    )
-    words = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("sent_once"))
-    words = stored(words.join(followers, "word"), "words")
-    base, root, unseen = 1 / (distinct + 1), float(distinct), 1 / (distinct + 1)
+    one, none, single = F.lit(1), F.lit(0), (F.col("n") == 1).cast("long")
+    far = _far_pairs(parts)
+    drop_old_shuffles(spark)
+    words = stored(_sides(far, n=(F.col("n"), none), sent_once=(single, none), opened_once=(none, single), followers=(none, one)), "words")
+    ones = lambda row, context, word: np.ones(len(word))
+    sent_once, opened_once = numbering.sums(single_pairs, ones)
+    followers = opened_once + numbering.sums(again, ones)[1]
+    for known, more in zip((sent_once, opened_once, followers), _by_number(words, common, "sent_once", "opened_once", "followers")):
+        known += more
     # A word seen once has one table in the parent too, so only the others are seated there.
-    again, once_chance = words.where("n > 1"), base
-    state = again.select(
+    rare = words.where((F.col("n") > 1) & ~_numbered("word", common))
+    any_rare = not rare.isEmpty()
+    if any_rare:
+        rare, far_again = stored(rare, "rare"), stored(far.where("n > 1"), "far")
+    base, root, unseen = 1 / (distinct + 1), float(distinct), 1 / (distinct + 1)
+    once_chance = base
+    weight, chance = _STRENGTH + discount * followers, n / max(1, tokens)
+    state = rare.select(
         "word", (_STRENGTH + discount * F.col("followers")).alias("weight"), (F.col("n") / max(1, tokens)).alias("chance")
     )
 
+    def seat_near(weight: np.ndarray, chance: np.ndarray, sweep: int, draws: int = 1) -> Callable[[dict, np.ndarray, np.ndarray], np.ndarray]:
+        def tables(row: dict, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+            rng, customers = np.random.default_rng([seed + sweep, row["part"]]), unpack(row["n"])
+            opening = weight[context] * chance[word]
+            return sum(seat(customers, opening, discount, rng) for _ in range(draws))
+
+        return tables
+
     def seat_far(state: DataFrame, weights: list[np.ndarray], sweep: int, draws: int = 1) -> DataFrame:
-        rare = state.where(~_numbered("word", common))
-        rows = _joined(common, far, "context", rare.select(F.col("word").alias("context"), "weight"))
-        rows = _joined(common, rows, "word", rare.select("word", "chance")).select("context", "word", "n", "weight", "chance")
+        rows = _joined(common, far_again, "context", state.select(F.col("word").alias("context"), "weight"))
+        rows = _joined(common, rows, "word", state.select("word", "chance")).select("context", "word", "n", "weight", "chance")
         return _seated(rows, discount, seed + sweep, draws, weights).drop("weight", "chance")
 
+    opened_by = {"sent": (F.col("tables"), F.lit(0.0)), "opened": (F.lit(0.0), F.col("tables"))}
+    plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0.0))
     kept, new = [], []
     for sweep in range(SWEEPS if tokens else 0):
         # Each table counts for its context, and as a customer of the parent for its word.
-        side = lambda key, sent, opened: F.struct(F.col(key).alias("word"), sent.alias("sent"), opened.alias("opened"))
-        both = F.array(side("word", F.col("tables"), F.lit(0.0)), side("context", F.lit(0.0), F.col("tables")))
-        weights = _by_number(state, common, "weight", "chance")
-        tables = seat_far(state, weights, sweep).select(F.explode(both).alias("t")).select("t.*")
-        tables = tables.unionByName(_seat_numbered(near, *weights, discount, seed + sweep))
-        tables = tables.groupBy("word").agg(F.sum("sent").alias("sent"), F.sum("opened").alias("opened"))
-        plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0.0))
-        parent = again.join(tables, "word", "left").select(
-            "word",
-            plus("sent_once", "sent").cast("long").alias("n"),
-            plus("opened_once", "opened").alias("opened"),
-            F.lit((_STRENGTH + discount * root) * base).alias("opening"),
-        )
-        parent = stored(_seated(parent, discount, seed + sweep), f"sweep-{sweep}")
-        if sweep and sweep <= SWEEPS - KEPT_SWEEPS:
-            Files(spark, folder).delete(f"{folder}/sweep-{sweep - 1}")
-        sent, root = (once + (v or 0) for v in parent.agg(F.sum("n"), F.sum("tables")).first())
-        unseen = (_STRENGTH + discount * root) * base / (_STRENGTH + sent)
-        state = parent.select(
-            "word",
-            (_STRENGTH + discount * F.col("opened")).alias("weight"),
-            ((F.col("n") - discount * F.col("tables")) / (_STRENGTH + sent) + unseen).alias("chance"),
-        )
+        sent, opened = numbering.sums(again, seat_near(weight, chance, sweep))
+        opening, rng = (_STRENGTH + discount * root) * base, np.random.default_rng([seed, sweep])
+        customers, root = float(once), float(once)
+        if any_rare:
+            tables = stored(_sides(seat_far(state, [weight, chance], sweep), **opened_by), f"tables-{sweep}")
+            for known, more in zip((sent, opened), _by_number(tables, common, "sent", "opened")):
+                known += more
+            parent = rare.join(tables, "word", "left").select(
+                "word", plus("sent_once", "sent").cast("long").alias("n"), plus("opened_once", "opened").alias("opened"), F.lit(opening).alias("opening")
+            )
+            parent = stored(_seated(parent, discount, seed + sweep), f"sweep-{sweep}")
+            more = parent.agg(F.sum("n"), F.sum("tables")).first()
+            customers, root = customers + more[0], root + more[1]
+        sent = (sent_once + sent).astype(np.int64)
+        tables = seat(sent, np.full(len(sent), opening), discount, rng)
+        customers, root = customers + sent.sum(), root + tables.sum()
+        unseen = float((_STRENGTH + discount * root) * base / (_STRENGTH + customers))
+        weight = _STRENGTH + discount * (opened_once + opened)
+        chance = (sent - discount * tables) / (_STRENGTH + customers) + unseen
+        if any_rare:
+            state = parent.select(
+                "word",
+                (_STRENGTH + discount * F.col("opened")).alias("weight"),
+                ((F.col("n") - discount * F.col("tables")) / float(_STRENGTH + customers) + unseen).alias("chance"),
+            )
+        drop_old_shuffles(spark)
         if sweep >= SWEEPS - KEPT_SWEEPS:
-            kept.append(state)
-            new.append((unseen, (1 - discount) / (_STRENGTH + sent) + unseen))
+            kept.append((weight, chance, state))
+            new.append((unseen, float((1 - discount) / (_STRENGTH + customers) + unseen)))
     if kept:
-        every = kept[0]
-        for more in kept[1:]:
+        weight, chance = (sum(k[i] for k in kept) / len(kept) for i in (0, 1))
+        unseen, once_chance = (sum(v) / len(new) for v in zip(*new))
+    if kept and any_rare:
+        every = kept[0][2]
+        for _, _, more in kept[1:]:
             every = every.unionAll(more)
         state = stored(every.groupBy("word").agg(F.avg("weight").alias("weight"), F.avg("chance").alias("chance")), "state")
-        unseen, once_chance = (sum(v) / len(new) for v in zip(*new))
+
     # The pairs' own tables are averaged over seatings in the averaged state.
-    weights = _by_number(state, common, "weight", "chance")
-    seated = _seat_numbered(near, *weights, discount, seed + SWEEPS, KEPT_SWEEPS)
-    seated = stored(seated.unionByName(seat_far(state, weights, SWEEPS, KEPT_SWEEPS)), "seated")
-    tables = seated.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
-    opened = F.col("opened_once") + F.coalesce("tables", F.lit(0.0))
-    vocabulary = words.join(state, "word", "left").join(tables, "word", "left").select(
+    last = seat_near(weight, chance, SWEEPS, KEPT_SWEEPS)
+
+    def add_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            tables = [pack(last(r, *numbering.words(r["part"], _unpack_sorted(r["keys"])))) for r in rows]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables, pa.binary())], [*batch.schema.names, "tables"])
+
+    near = stored(again.mapInArrow(add_tables, "part int, keys binary, n binary, tables binary"), "near")
+    opened = opened_once + numbering.sums(near, lambda row, context, word: unpack(row["tables"]))[1] / KEPT_SWEEPS
+    far = far.where("n = 1").withColumn("tables", F.lit(1.0))
+    rest = words.where(~_numbered("word", common))
+    if any_rare:
+        seated = stored(seat_far(state, [weight, chance], SWEEPS, KEPT_SWEEPS), "seated")
+        far = far.unionByName(seated)
+        tables = stored(_sides(seated, **opened_by), "tables")
+        opened += _by_number(tables, common, "opened")[0]
+        rest = rest.join(state.select("word", "chance"), "word", "left").join(tables.select("word", "opened"), "word", "left")
+    else:
+        rest = rest.withColumns({"chance": F.lit(None).cast("double"), "opened": F.lit(None).cast("double")})
+    rest = rest.select(
         "word",
         "n",
         F.coalesce("chance", F.lit(once_chance)).alias("unigram"),
-        ((_STRENGTH + discount * opened) / (_STRENGTH + F.col("n"))).alias("backoff"),
+        ((_STRENGTH + discount * plus("opened_once", "opened")) / (_STRENGTH + F.col("n"))).alias("backoff"),
     )
-    known = single.withColumn("tables", F.lit(1.0)).unionByName(seated)
-    vocabulary = stored(vocabulary, "vocabulary")
-    for name in ("counts", "near", "far", "words", "state", *(f"sweep-{sweep}" for sweep in range(SWEEPS))):
+    backoff = (_STRENGTH + discount * opened) / (_STRENGTH + n)
+    numbered = pa.table({"word": np.arange(1, len(n)), "n": n[1:], "unigram": chance[1:], "backoff": backoff[1:]})
+    vocabulary = stored(spark.createDataFrame(numbered, rest.schema).unionAll(rest) if len(common) else rest, "vocabulary")
+    sweeps = (f"{name}-{sweep}" for name in ("tables", "sweep") for sweep in range(SWEEPS))
+    for name in ("counts", "words", "rare", "far", "state", "tables", *sweeps):
         Files(spark, folder).delete(f"{folder}/{name}")
-    return WordModel(known, common, discount, unseen, tokens, distinct), vocabulary
-
-
-def _keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Keys of pairs, from the hashes of their words.  A word alone has its hash as key."""
-    return mix(context.view(np.uint64) ^ np.uint64(0xA0761D6478BD642F)) + word.view(np.uint64)
-
-
-def _packed(parts: int, keys: np.ndarray, **columns: np.ndarray) -> Iterator[dict]:
-    """One row for each part: its keys without what the part tells, and the columns, as bytes."""
-    part = (keys % np.uint64(parts)).astype(np.min_scalar_type(parts))
-    order = np.argsort(part, kind="stable")
-    short = (keys // np.uint64(parts))[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
-    columns = {name: values[order] for name, values in columns.items()}
-    ends = np.cumsum(np.bincount(part, minlength=parts))
-    for at, (low, high) in enumerate(zip([0, *ends[:-1]], ends)):
-        if low < high:
-            yield {"part": at, "keys": short[low:high].tobytes()} | {name: values[low:high] for name, values in columns.items()}
-
-
-def _unpacked(keys: bytes) -> np.ndarray:
-    wide = np.zeros((len(keys) // _KEY_BYTES, 8), np.uint8)
-    wide[:, :_KEY_BYTES] = np.frombuffer(keys, np.uint8).reshape(-1, _KEY_BYTES)
-    return wide.view("<u8").ravel()
-
-
-# ``kind`` 0: values of keys; 1: keys asked for by the texts from row ``first`` on; 2: what is known of texts already.
-_MESSAGE = pa.schema(
-    [("part", pa.int32()), ("kind", pa.int32()), ("first", pa.int64()), ("keys", pa.binary()), ("gain", pa.binary()), ("base", pa.binary()), ("steps", pa.binary())]
-)
-_MESSAGE_SQL = "part int, kind int, first bigint, keys binary, gain binary, base binary, steps binary"
-_SUMS = pa.schema(
-    [("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("gain", pa.float64())]
-)
-_SUMS_SQL = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, gain double"
+    drop_old_shuffles(spark)
+    near = single_pairs.unionByName(near, allowMissingColumns=True)
+    return WordModel(near, far, common, numbering.parts, discount, unseen, tokens, distinct), vocabulary
 
 
 @dataclass(frozen=True)
 class _Values:
     """What a pair or word adds to both scores of a text in which it was taken for unknown."""
 
-    common: np.ndarray
     discount: float
     unseen: float
     # Of numbered words, by number: occurrences, weight of the parent after the word, probability in the parent.
@@ -360,55 +516,71 @@ class _Values:
     # The same of words seen once, which are all alike.
     once: tuple[float, float, float]
 
-    def _hashes(self, words: np.ndarray) -> np.ndarray:
-        numbered = (words > 0) & (words <= len(self.common))
-        return np.where(numbered, self.common[np.where(numbered, words - 1, 0)], words) if len(self.common) else words
-
     def _figure(self, which: int, words: np.ndarray, joined: np.ndarray) -> np.ndarray:
-        numbered = (words > 0) & (words <= len(self.common))
-        return np.where(numbered, self.figures[which][np.where(numbered, words, 0)], np.where(np.isnan(joined), self.once[which], joined))
+        known = self.figures[which]
+        numbered = (words > 0) & (words < len(known))
+        return np.where(numbered, known[np.where(numbered, words, 0)], np.where(np.isnan(joined), self.once[which], joined))
 
-    def of(self, rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def of_pairs(self, n: np.ndarray, tables: np.ndarray, seen: np.ndarray, backoff: np.ndarray, unigram: np.ndarray) -> np.ndarray:
+        return np.log10(1 + (n - self.discount * tables) / (_STRENGTH + seen) / (backoff * unigram))
+
+    def of_words(self, n: np.ndarray, backoff: np.ndarray, unigram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.log10(unigram * backoff / self.unseen), np.log10((n + 0.1) / 0.1)
+
+    def of_near(self, context: np.ndarray, word: np.ndarray, n: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        seen, backoff, unigram = self.figures
+        return self.of_pairs(n, tables, seen[context], backoff[context], unigram[word])
+
+    def of_far(self, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Keys, what they add to the model's score, and to that of single words, for rows of ``_value_rows``."""
         context, word, n, tables = (np.asarray(rows.column(c)) for c in ("context", "word", "n", "tables"))
         seen, backoff, unigram = (np.asarray(rows.column(c), dtype=float) for c in ("seen", "backoff", "unigram"))
-        single = tables == 0
         seen, backoff = self._figure(0, context, seen), self._figure(1, context, backoff)
         unigram = self._figure(2, word, unigram)
-        direct = (n - self.discount * tables) / (_STRENGTH + seen)
-        gain = np.log10(np.where(single, unigram * backoff / self.unseen, 1 + direct / (backoff * unigram)))
-        word = self._hashes(word)
-        keys = np.where(single, word.view(np.uint64), _keys(self._hashes(context), word))
-        return keys, gain, np.where(single, np.log10((n + 0.1) / 0.1), 0.0)
+        alone, base = self.of_words(n, backoff, unigram)
+        single = tables == 0
+        keys = np.where(single, _word_keys(word), _pair_keys(context, word, len(self.figures[0]))[0])
+        gain = np.where(single, alone, self.of_pairs(n, tables, seen, backoff, unigram))
+        # In single precision, which packs into half the bytes.
+        return keys, gain.astype(np.float32).astype(float), np.where(single, base, 0.0)
 
 
 def _value_rows(model: WordModel, words: DataFrame, rare: DataFrame) -> DataFrame:
-    """All pairs, and all words as pairs with themselves without tables.
+    """Pairs with a word that has no number, and all such words as pairs with themselves without tables.
 
-    Words seen repeatedly that have no number bring their figures, from ``rare``.
+    Words seen repeatedly bring their figures, from ``rare``.
     """
-
-    common = model.common
-    pairs = _joined(common, model.pairs, "context", rare.select(F.col("word").alias("context"), F.col("n").cast("double").alias("seen"), "backoff"))
+    common, seen = model.common, F.col("n").cast("double").alias("seen")
+    pairs = _joined(common, model.far, "context", rare.select(F.col("word").alias("context"), seen, "backoff"))
     pairs = _joined(common, pairs, "word", rare.select("word", "unigram"))
-    return pairs.unionByName(
-        words.select(F.col("word").alias("context"), "word", "n", F.lit(0.0).alias("tables"), F.col("n").cast("double").alias("seen"), "backoff", "unigram")
-    )
+    alone = words.where(~_numbered("word", common))
+    return pairs.unionByName(alone.select(F.col("word").alias("context"), "word", "n", F.lit(0.0).alias("tables"), seen, "backoff", "unigram"))
+
+
+# Messages of one part: its ``_NEAR`` pairs; ``_FAR`` keys with what they add to both scores; keys ``_ASKED`` for by the
+# texts from row ``first`` on; and ``_SUMS`` of what is known of texts already.
+_NEAR, _FAR, _ASKED, _SUMS = range(4)
+_MESSAGE = pa.schema([("part", pa.int32()), ("kind", pa.int32()), ("first", pa.int64()), *((c, pa.binary()) for c in ("keys", "n", "tables"))])
+_MESSAGE_SQL = "part int, kind int, first bigint, keys binary, n binary, tables binary"
+_TEXTS = pa.schema(
+    [("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("gain", pa.float64())]
+)
+_TEXTS_SQL = "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base double, gain double"
 
 
-def _pack_values(rows: DataFrame, values: _Values, parts: int) -> DataFrame:
+def _far_values(rows: DataFrame, values: _Values, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, ...]] = []
 
         def send() -> pa.RecordBatch:
-            keys, gain, base = (np.concatenate(x) for x in zip(*waiting))
+            columns = [np.concatenate(x) for x in zip(*waiting)]
             waiting.clear()
-            packed = _packed(parts, keys, gain=gain.astype("<f4"), base=base.astype("<f8"))
-            messages = [r | {"kind": 0, "gain": r["gain"].tobytes(), "base": r["base"].tobytes()} for r in packed]
+            dealt = _dealt(parts, *columns)
+            messages = [{"part": p, "kind": _FAR, "keys": _pack_sorted(k), "n": pack(g), "tables": pack(b)} for p, k, g, b in dealt]
             return pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
         for batch in batches:
-            waiting.append(values.of(batch))
+            waiting.append(values.of_far(batch))
             if sum(len(w[0]) for w in waiting) >= _PACKED:
                 yield send()
         if waiting:
@@ -417,9 +589,12 @@ def _pack_values(rows: DataFrame, values: _Values, parts: int) -> DataFrame:
     return rows.mapInArrow(run, _MESSAGE_SQL)
 
 
-def _ask(docs: DataFrame, frequent: tuple[np.ndarray, ...], parts: int) -> DataFrame:
-    """Adds up the frequent values of each text and asks for all others."""
-    known, gains, bases = frequent
+def _ask(docs: DataFrame, model: WordModel, values: _Values, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Adds up the values of numbered words and frequent pairs in each text, and asks for all others."""
+    common, parts = model.common, model.parts
+    seen, backoff, unigram = (f[1:] for f in values.figures)
+    alone, base = (np.append(0, v) for v in values.of_words(seen, backoff, unigram))
+    known, gains = frequent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
@@ -427,70 +602,82 @@ def _ask(docs: DataFrame, frequent: tuple[np.ndarray, ...], parts: int) -> DataF
         def send() -> pa.RecordBatch:
             keys, rows = (np.concatenate(x) for x in zip(*waiting))
             waiting.clear()
-            first, messages = int(rows[0]), []
-            for r in _packed(parts, keys, rows=rows):
-                steps = np.diff(r.pop("rows"), prepend=first)
-                messages.append(r | {"kind": 1, "first": first, "steps": steps.astype(np.min_scalar_type(steps.max())).tobytes()})
+            first, dealt = int(rows.min()), _dealt(parts, keys, rows)
+            messages = [{"part": p, "kind": _ASKED, "first": first, "keys": _pack_sorted(k), "n": pack(r - first)} for p, k, r in dealt]
             return pa.RecordBatch.from_pylist(messages, _MESSAGE)
 
         for batch in batches:
             row = batch.column("row").to_numpy()
-            for first, counts, tokens in token_hashes(batch.column("text")):
-                keys = np.column_stack([tokens.view(np.uint64), _keys(np.append(END, tokens[:-1]), tokens)]).ravel()
-                text = np.repeat(np.arange(len(counts)), 2 * counts)
+            for first, counts, context, word in successions(batch.column("text"), common):
+                text = np.repeat(np.arange(len(counts)), counts)
+                number = np.where((word > 0) & (word < len(base)), word, 0)
+                keys, near = _pair_keys(context, word, len(base))
                 at = places(known, keys)
-                found = at >= 0
-                own, at = text[found], at[found]
-                sums = [np.bincount(own, weights, len(counts)) for weights in (bases[at] > 0, bases[at], gains[at])]
+                gain = alone[number] + (np.where(at >= 0, gains[at], 0.0) if len(known) else 0.0)
+                sums = [np.bincount(text, weights, len(counts)) for weights in (number > 0, base[number], gain)]
                 texts = slice(first, first + len(counts))
-                ids = batch.column("doc_id").slice(first, len(counts))
-                summed = pa.RecordBatch.from_arrays(
-                    [pa.array(row[texts]), ids, pa.array(counts), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])],
-                    schema=_SUMS,
-                )
-                done = {"part": int(row[first]) % parts, "kind": 2, "keys": summed.serialize().to_pybytes()}
+                columns = [row[texts], batch.column("doc_id").slice(first, len(counts)), counts, sums[0].astype(np.int64), *sums[1:]]
+                summed = pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], schema=_TEXTS)
+                done = {"part": int(row[first]) % parts, "kind": _SUMS, "keys": summed.serialize().to_pybytes()}
                 yield pa.RecordBatch.from_pylist([done], _MESSAGE)
-                if not found.all():
-                    waiting.append((keys[~found], row[first + text[~found]]))
+                rare, open_pairs = number == 0, at < 0
+                asked = np.concatenate([keys[open_pairs], _word_keys(word[rare])])
+                waiting.append((asked, row[first + np.concatenate([text[open_pairs], text[rare]])]))
                 if sum(len(w[0]) for w in waiting) >= _PACKED:
                     yield send()
-        if waiting:
+        if sum(len(w[0]) for w in waiting):
             yield send()
 
     return docs.mapInArrow(run, _MESSAGE_SQL)
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums of texts, from messages sorted by part and kind.  Holds the values of one part at a time."""
-    part, values, table = None, [], None
-    for batch in batches:
-        for r in batch.to_pylist():
+def _answer(messages: DataFrame, numbering: _Numbering, values: _Values) -> DataFrame:
+    """Sums of texts, from messages sorted by part and kind.  Tasks hold the values of one part at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, found, table = None, [], None
+        for r in (r for batch in batches for i in range(len(batch)) for r in batch.slice(i, 1).to_pylist()):
             if r["part"] != part:
-                part, values, table = r["part"], [], None
-            if r["kind"] == 0:
-                values.append((_unpacked(r["keys"]), np.frombuffer(r["gain"], "<f4"), np.frombuffer(r["base"], "<f8")))
-                continue
-            if r["kind"] == 2:
-                yield pa.ipc.read_record_batch(pa.py_buffer(r["keys"]), _SUMS)
-                continue
-            if table is None and values:
-                table = [np.concatenate(x) for x in zip(*values)]
-                order = np.argsort(table[0])
-                table, values = [x[order] for x in table], []
-            if table is None:
-                continue
-            keys = _unpacked(r["keys"])
-            at = places(table[0], keys)
-            text = np.cumsum(np.frombuffer(r["steps"], f"<u{len(r['steps']) // len(keys)}"), dtype=np.int64)[at >= 0]
-            if not len(text):
-                continue
-            starts = np.flatnonzero(np.diff(text, prepend=-1))
-            gain, base = (x[at[at >= 0]].astype(np.float64) for x in table[1:])
-            none = np.zeros(len(starts), np.int64)
-            sums = [np.add.reduceat(x, starts) for x in ((base > 0).astype(np.int64), base, gain)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(r["first"] + text[starts]), pa.nulls(len(starts), pa.int64()), pa.array(none), *map(pa.array, sums)], schema=_SUMS
-            )
+                part, found, table = r["part"], [], None
+            if r["kind"] == _SUMS:
+                yield pa.ipc.read_record_batch(pa.py_buffer(r["keys"]), _TEXTS)
+            elif r["kind"] == _NEAR:
+                keys, n, tables = _near_pairs(r["keys"], r["n"], r["tables"])
+                found.append((keys, values.of_near(*numbering.words(part, keys), n, tables), np.zeros(len(keys))))
+            elif r["kind"] == _FAR:
+                found.append((_unpack_sorted(r["keys"]), unpack(r["n"], np.float64), unpack(r["tables"], np.float64)))
+            elif found:
+                if table is None:
+                    table = [np.concatenate(x) for x in zip(*found)]
+                    order = np.argsort(table[0], kind="stable")
+                    table = [x[order] for x in table]
+                at = places(table[0], _unpack_sorted(r["keys"]))
+                text, at = unpack(r["n"])[at >= 0], at[at >= 0]
+                sums = [np.bincount(text, weights) for weights in (None, table[2][at] > 0, table[2][at], table[1][at])]
+                texts = np.flatnonzero(sums[0])
+                none = np.zeros(len(texts), np.int64)
+                columns = [r["first"] + texts, none, sums[1][texts].astype(np.int64), sums[2][texts], sums[3][texts]]
+                row, *columns = (pa.array(c) for c in columns)
+                yield pa.RecordBatch.from_arrays([row, pa.nulls(len(texts), pa.int64()), *columns], schema=_TEXTS)
+
+    return messages.mapInArrow(run, _TEXTS_SQL)
+
+
+def _frequent_pairs(model: WordModel, values: _Values) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the most frequent pairs of numbered words, and what they add to the model's score."""
+    least, numbering = max(2, model.tokens * FREQUENT_SHARE), model.numbering
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, n, tables = _near_pairs(row["keys"], row["n"], row["tables"])
+                often = n >= least
+                context, word = numbering.words(row["part"], keys[often])
+                gain = values.of_near(context, word, n[often], tables[often])
+                yield pa.RecordBatch.from_arrays([pa.array(context * numbering.size + word), pa.array(gain)], ["key", "gain"])
+
+    found = model.near.where("n is not null").mapInArrow(run, "key bigint, gain double").toArrow().sort_by("key")
+    return found.column("key").to_numpy().view(np.uint64), found.column("gain").to_numpy()
 
 
 def score(spark: SparkSession, docs: DataFrame, model: WordModel, words: DataFrame) -> DataFrame:
@@ -501,20 +688,17 @@ def score(spark: SparkSession, docs: DataFrame, model: WordModel, words: DataFra
     and empty texts consist of their end only.  Every row of ``docs`` gives one
     row, also if it repeats a doc_id or has none.  Without training texts all words are unknown.
     """
-    common, parts = model.common, max(_PARTS, model.tokens // _PART_TOKENS)
+    common = model.common
     once = words.where("n = 1").select(F.lit(1.0), "backoff", "unigram").first() or (1.0, 1.0, 1.0)
-    values = _Values(common, model.discount, model.unseen, _by_number(words, common, "n", "backoff", "unigram"), tuple(once))
+    values = _Values(model.discount, model.unseen, _by_number(words, common, "n", "backoff", "unigram"), tuple(once))
     # Stored, so that Spark knows its size before it chooses a join.
     folder = job_dir(spark, "rare_words")
     words.where((F.col("n") > 1) & ~_numbered("word", common)).write.parquet(folder)
     rows = _value_rows(model, words, spark.read.schema(words.schema).parquet(folder))
-    often = F.col("n") >= max(2, model.tokens * FREQUENT_SHARE)
-    keys, gain, base = values.of(rows.where(often).toArrow())
-    order = np.argsort(keys)
-    frequent = keys[order], gain[order], base[order]
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    messages = _pack_values(rows.where(~often), values, parts).unionAll(_ask(docs, frequent, parts))
-    sums = messages.repartition("part").sortWithinPartitions("part", "kind").mapInArrow(_answer, _SUMS_SQL)
+    messages = model.near.select("part", F.lit(_NEAR).alias("kind"), F.lit(None).cast("long").alias("first"), "keys", "n", "tables")
+    messages = messages.unionAll(_far_values(rows, values, model.parts)).unionAll(_ask(docs, model, values, _frequent_pairs(model, values)))
+    sums = _answer(messages.repartition("part").sortWithinPartitions("part", "kind"), model.numbering, values)
     unknown = math.log10(0.1 / (model.tokens + 0.1 * (model.distinct + 1)))
     scored = sums.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),

@@ -1,6 +1,8 @@
 import math
+import os
 import random
 from collections import Counter
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -74,6 +76,15 @@ def test_word_model_keeps_every_pair(spark, tiny):
     assert scores[1] > scores[2] + 2
 
 
+def test_word_model_stores_a_pair_in_few_bytes(spark, documents):
+    # Random words, made up for the test.
+    draw = random.Random(3)
+    docs = documents([(i, " ".join(f"w{draw.randrange(3_000)}" for _ in range(1_000)), "en", "a") for i in range(300)])
+    model, _ = word_model.fit(spark, docs)
+    stored = sum(os.path.getsize(urlparse(f).path) for f in model.pairs.inputFiles())
+    assert stored < 1.5 * model.pairs.count()
+
+
 def test_word_model_of_odd_and_empty_tables(spark, odd_documents):
     model, counts = word_model.fit(spark, odd_documents)
     rows = word_model.score(spark, odd_documents, model, counts).collect()
