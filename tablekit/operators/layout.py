refresh_clustered_lines: plan a refresh of a sorted copy in one pass over it

Symptom: Refreshing the sorted copy of order lines read the copy six times and worked out the new lines and the removed orders again for each step.
Evidence: On 0.08 GB the query read 33.4 million rows, shuffled 743 MB and ran 11 sort-merge joins; finding each file's lowest key sorted the whole copy.
Fix: New and removed rows are stored once, so small ones are broadcast. One pass finds each file's first key, its size and whether it loses rows; only stored rows whose key arrives again are compared.
Effect: at 1 GB of input CPU 1954 -> 1263 s, shuffle 6.14 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 3.45 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 436 -> 352 MB; at 6 GB of input CPU 8730 -> 4385 s, shuffle 45.22 -> 33.96 GB, spill 7.01 -> 0.68 GB, read 19.64 -> 20.03 GB, longest task 61 -> 16 s, peak JVM execution memory of a task 1208 -> 1481 MB; with hot keys, at 1 GB of input CPU 1819 -> 1201 s, shuffle 5.93 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.42 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 892 -> 858 MB.

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from tablekit.operators.ordering import sort_keys
 from tablekit.sources.sinks import file_name_of_row, publish_files, publish_new, publish_table, publish_written, recover
-from tablekit.sources.storage import Files, ensure_checkpoint_dir
+from tablekit.sources.storage import Files, job_dir, write_once
 
 
 # Stands in for NULL keys when they are compared.
@@ -75,43 +75,49 @@ def refresh_sorted(
     tasks hold one key for each file of the copy, as the file listing does.
     """
     recover(spark, path)
-    ensure_checkpoint_dir(spark)
-    stored = spark.read.parquet(path)
-    columns, on = stored.columns, gone.columns
+    stored, folder = spark.read.parquet(path), job_dir(spark, "refresh_sorted")
+    columns, first_row = stored.columns, F.col("_metadata.row_index") == 0
+    # Several steps need the rows that go and those that arrive.
+    gone = write_once(gone.distinct(), f"{folder}/gone")
     fresh = match_rows(arriving.select(columns), gone)
-    # NULLs come last, as in the copy; within a tuple None could not be compared.
-    sortable = [c for k in keys for c in (F.col(k).isNull().alias(f"_null_{k}"), F.coalesce(k, F.lit(_ANY[stored.schema[k].dataType.typeName()])).alias(k))]
-    by_file = stored.select("*", file_name_of_row().alias("_file"))
-    lowest = by_file.groupBy("_file").agg(F.min(F.struct(*sortable)).alias("low"))
-    files = sorted((tuple(r["low"]), r["_file"]) for r in lowest.collect())
-    if not files:
+    lost = gone.select(*(F.col(c).alias(f"_gone_{c}") for c in gone.columns), F.lit(1).alias("_lost"))
+    # The first row of a sorted file has its lowest key.
+    by_file = stored.select(*gone.columns, file_name_of_row().alias("_file"), *(F.when(first_row, F.col(k)).alias(f"_low_{k}") for k in keys))
+    by_file = by_file.join(lost, [F.col(c).eqNullSafe(F.col(f"_gone_{c}")) for c in gone.columns], "left").groupBy("_file")
+    found = by_file.agg(F.count("*").alias("n"), F.count("_lost").alias("n_lost"), *(F.max(f"_low_{k}").alias(f"_low_{k}") for k in keys)).collect()
+    if not found:
         write_sorted(fresh, path, keys, rows_per_file=rows_per_file)
         return
-    lows, names = [low for low, _ in files], [name for _, name in files]
-    place = {name: i for i, name in enumerate(names)}
+    # NULLs come last, as in the copy; within a tuple None could not be compared.
+    nulls = {k: _ANY[stored.schema[k].dataType.typeName()] for k in keys}
+    sortable = [c for k in keys for c in (F.col(k).isNull(), F.coalesce(k, F.lit(nulls[k])))]
+    low = lambda r: tuple(v for k in keys for v in ((True, nulls[k]) if r[f"_low_{k}"] is None else (False, r[f"_low_{k}"])))
+    files = sorted((low(r), r["_file"], r["n"], r["n_lost"]) for r in found)
+    lows, names, sizes, losses = zip(*files)
 
     @F.pandas_udf("int")
     def slot(*key: pd.Series) -> pd.Series:
         return pd.Series([max(0, bisect_right(lows, k) - 1) for k in zip(*key)], dtype="int32")
 
     def rows_of(slots: list[int]) -> DataFrame:
-        rows = spark.read.schema(stored.schema).parquet(*(f"{path}/{names[i]}" for i in slots)) if slots else stored.limit(0)
-        return rows.select("*", slot(*sortable).alias("_slot"))
+        return spark.read.schema(stored.schema).parquet(*(f"{path}/{names[i]}" for i in slots)) if slots else stored.limit(0)
 
-    fresh = fresh.select("*", slot(*sortable).alias("_slot"))
+    fresh = write_once(fresh.select("*", slot(*sortable).alias("_slot")), f"{folder}/fresh")
     reached = [r[0] for r in fresh.select("_slot").distinct().collect()]
-    losing = {place[r[0]] for r in match_rows(by_file, gone, "left_semi").select("_file").distinct().collect()}
     # Rows that arrive more often than the copy has them.
-    both = fresh.withColumn("_n", F.lit(1)).unionByName(rows_of(reached).withColumn("_n", F.lit(-1)))
-    missing = both.groupBy("_slot", *columns).agg(F.sum("_n").alias("_n")).where("_n > 0").checkpoint()
+    alike = match_rows(rows_of(reached), fresh.select(keys), "left_semi")
+    both = fresh.withColumn("_n", F.lit(1)).unionByName(alike.withColumns({"_slot": F.lit(None).cast("int"), "_n": F.lit(-1)}))
+    missing = both.groupBy(columns).agg(F.max("_slot").alias("_slot"), F.sum("_n").alias("_n")).where("_n > 0")
+    missing = write_once(missing, f"{folder}/missing")
     gaining = {r["_slot"]: r["n"] for r in missing.groupBy("_slot").agg(F.sum("_n").alias("n")).collect()}
-    changed = sorted(losing | gaining.keys())
+    changed = sorted({i for i, n in enumerate(losses) if n} | gaining.keys())
     if not changed:
         return
-    old = rows_of(changed)
-    writers = max(1, -(-(old.count() + sum(gaining.values())) // rows_per_file))
+    writers = max(1, -(-(sum(sizes[i] for i in changed) + sum(gaining.values())) // rows_per_file))
     added = missing.withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
-    rows = match_rows(old, gone).select(*columns, "_slot").unionByName(added)
+    slots = F.broadcast(spark.createDataFrame([(names[i], i) for i in changed], "_file string, _slot int"))
+    old = rows_of(changed).select("*", file_name_of_row().alias("_file")).join(slots, "_file").drop("_file")
+    rows = match_rows(old, gone).unionByName(added)
     order = ["_slot", *sort_keys(keys)]
     rows = rows.repartitionByRange(writers, *order).sortWithinPartitions(*order)
     publish_files(spark, path, rows, "_slot", [names[i] for i in changed])

@@ -18,7 +18,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 # Runtime setting that remembers the private folder made in local mode.
@@ -48,6 +48,16 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/tablekit/{job}/{uuid.uuid4().hex[:12]}"
 
 
+def write_once(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` read back from the new ``folder``, for rows that several steps need.
+
+    Spark knows the size of stored rows, so it copies them to the tasks of a
+    join only while they are few.
+    """
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def drop_old_shuffles(spark: SparkSession) -> None:
     """Lets Spark delete the shuffle files of finished queries.
 

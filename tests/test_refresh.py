@@ -18,8 +18,12 @@ def stored_files(path):
     return {f for f in os.listdir(path) if f.endswith(".parquet")}
 
 
+def content_of(spark, path):
+    return [tuple(r) for r in spark.read.parquet(path).collect()]
+
+
 def content(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    return sorted(content_of(spark, path))
 
 
 def test_refresh_rewrites_only_files_that_change(spark, scratch):
@@ -47,6 +51,30 @@ def test_refresh_rewrites_only_files_that_change(spark, scratch):
     assert stored_files(path) == first
 
 
+def test_refresh_works_out_new_and_removed_rows_once(spark, scratch):
+    path, schema = f"{scratch}/copy", LINES
+    rows = [(k, n, "x") for k in [*range(20), None] for n in [0, 1, 1, None]]
+    write_sorted(spark.createDataFrame(rows, schema), path, ["k", "n"], files=4)
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(k):
+        seen.add(1)
+        return k
+
+    once = lambda values, schema: spark.createDataFrame(values, schema).withColumn("k", F.udf(note, "int").asNondeterministic()("k"))
+    new = [(None, 1, "x"), (3, None, "y"), (3, 1, "x"), (3, 1, "x"), (3, 1, "x"), (12, None, None)]
+    refresh_sorted(spark, path, ["k", "n"], once(new, schema), once([(7,), (7,), (50,)], "k int"))
+    assert seen.value == len(new) + 3
+    wanted = [r for r in rows if r[0] != 7] + [(3, None, "y"), (3, 1, "x"), (12, None, None)]
+    assert sorted(content_of(spark, path), key=str) == sorted(wanted, key=str)
+    last = lambda r: [(v is None, v or 0) for v in r[:2]]
+    for name in stored_files(path):
+        stored = [tuple(r) for r in spark.read.parquet(f"{path}/{name}").collect()]
+        assert stored == sorted(stored, key=last)
+    refresh_sorted(spark, path, ["k", "n"], spark.createDataFrame([], schema), spark.createDataFrame([(None,)], "k int"))
+    assert sorted(content_of(spark, path), key=str) == sorted((r for r in wanted if r[0] is not None), key=str)
+
+
 def test_refresh_of_an_empty_copy(spark, scratch):
     path = f"{scratch}/copy"
     write_sorted(spark.createDataFrame([], LINES), path, ["k", "n"], files=2)
