refresh_order_layouts: work out order changes once for all copies

Symptom: Bringing the two stored copies of the orders up to date summarised the change feed again for every join, and read each copy six times to find the orders that change.
Evidence: On 0.04 GB the query read 28.3 million rows, shuffled 688 MB and ran 34 sort-merge joins.
Fix: The summary of the feed and the orders it touches are stored once. One grouping gives the removed and the new rows, where two set differences did before. refresh_member_totals shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1925 -> 1514 s, shuffle 4.85 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 3.16 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 206 -> 239 MB; at 6 GB of input CPU 6063 -> 3864 s, shuffle 42.25 -> 27.26 GB, spill 0.00 -> 0.00 GB, read 25.08 -> 17.80 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 772 -> 411 MB; with hot keys, at 1 GB of input CPU 2193 -> 1239 s, shuffle 4.76 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 3.15 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 206 -> 239 MB.

@@ -17,7 +17,7 @@ from tablekit.operators import layout as lo
 from tablekit.plans.changes import APPLY_PURCHASE_CHANGES_SQL, CONFORM_SQL_BODY, applicable, apply_summary, conform, summarize
 from tablekit.plans.common import Tables, money_sum
 from tablekit.sources.sinks import recover
-from tablekit.sources.storage import job_dir
+from tablekit.sources.storage import job_dir, write_once
 from tablekit.sources.tables import declared_schema
 
 COPY_COLUMNS = ["member_id", "ordered_at", "order_id", "status", "total_amount"]
@@ -38,37 +38,46 @@ def _difference(old: DataFrame, new: DataFrame, folder: str) -> tuple[DataFrame,
 
     They are written first, because the table they come from is about to change.
     """
-    old.subtract(new).write.parquet(f"{folder}/gone")
-    new.subtract(old).write.parquet(f"{folder}/arriving")
-    read = old.sparkSession.read.schema(old.schema)
-    return read.parquet(f"{folder}/gone"), read.parquet(f"{folder}/arriving")
+    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    sides = both.groupBy(old.columns).agg(F.min("_new").alias("_new"), F.max("_new").alias("_any_new"))
+    differing = write_once(sides.where("_new = _any_new").drop("_any_new"), f"{folder}/difference")
+    return differing.where("not _new").drop("_new"), differing.where("_new").drop("_new")
 
 
-def changed_orders(copy: DataFrame, summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+def change_summary(spark: SparkSession, changes: DataFrame) -> DataFrame:
+    """What raw ``changes`` do to each order, stored for all joins with it."""
+    return write_once(summarize(applicable(conform(changes))), job_dir(spark, "change_summary"))
+
+
+def changed_orders(copy: DataFrame, summary: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """The orders of ``copy`` that ``summary`` may change, before and after.
 
     ``ordered_at`` stays, but an order that is new or was deleted in between has none.
     """
     before = copy.join(summary.select("order_id"), "order_id", "left_semi").select(COPY_COLUMNS)
+    before = write_once(before, f"{folder}/before")
     after = apply_summary(before.withColumn("last_change_seq", F.lit(None).cast("bigint")), summary)
     kept = before.join(summary.where("last_d is null"), "order_id", "left_semi").select("order_id", "ordered_at")
     return before, after.join(kept, "order_id", "left").select(COPY_COLUMNS)
 
 
+def order_changes(spark: SparkSession, path: str, summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that ``summary`` takes out of the copy at ``path`` and those it puts in."""
+    recover(spark, path)
+    stored, folder = spark.read.schema(copy_schema()).parquet(path), job_dir(spark, "order_changes")
+    return _difference(*changed_orders(stored, summary, folder), folder)
+
+
 def refresh_orders(spark: SparkSession, covering: str, bucketed: str, changes: DataFrame, buckets: int = BUCKETS) -> None:
     """Apply raw ``changes`` to the copy sorted by member at ``covering`` and to that in buckets at ``bucketed``."""
-    summary = summarize(applicable(conform(changes)))
-    recover(spark, covering)
-    stored = spark.read.schema(copy_schema()).parquet(covering)
-    gone, arriving = _difference(*changed_orders(stored, summary), job_dir(spark, "order_changes"))
+    summary = change_summary(spark, changes)
+    gone, arriving = order_changes(spark, covering, summary)
     lo.refresh_sorted(spark, covering, COPY_KEYS, arriving, gone)
     refresh_bucketed(spark, bucketed, summary, buckets)
 
 
 def refresh_bucketed(spark: SparkSession, path: str, summary: DataFrame, buckets: int) -> None:
-    recover(spark, path)
-    stored = spark.read.schema(copy_schema()).parquet(path)
-    gone, arriving = _difference(*changed_orders(stored, summary), job_dir(spark, "order_changes"))
+    gone, arriving = order_changes(spark, path, summary)
     lo.refresh_buckets(path, ["member_id"], buckets, arriving, gone)
 
 
@@ -106,11 +115,9 @@ def refresh_totals(spark: SparkSession, totals: str, orders: str, changes: DataF
     Only members who have or had a changed order are added up again.  The totals
     are published first: until the orders follow, another run finds the same members.
     """
-    summary = summarize(applicable(conform(changes)))
-    for path in (totals, orders):
-        recover(spark, path)
+    recover(spark, totals)
+    gone, arriving = order_changes(spark, orders, change_summary(spark, changes))
     stored = spark.read.schema(copy_schema()).parquet(orders)
-    gone, arriving = _difference(*changed_orders(stored, summary), job_dir(spark, "order_changes"))
     members = gone.unionByName(arriving).select("member_id").distinct()
     theirs = lo.match_rows(stored, members, "left_semi")
     new = totals_of(lo.match_rows(theirs, gone).unionByName(arriving))

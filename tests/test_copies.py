@@ -64,6 +64,33 @@ def test_only_touched_files_and_buckets_change(spark, stored):
     assert all(held(r["file"]) == {r["b"]} for r in placed.collect())
 
 
+def test_changes_are_worked_out_once_for_all_copies(spark, stored):
+    seen = spark.sparkContext.accumulator(0)
+
+    def note(order):
+        seen.add(1)
+        return order
+
+    feed = spark.createDataFrame(FEED, CHANGES).withColumn("order_id", F.udf(note, "long").asNondeterministic()("order_id"))
+    copies.refresh_orders(spark, f"{stored}/covering", f"{stored}/bucketed", feed, 16)
+    assert seen.value == len(FEED)
+    read = lambda name: rows(spark.read.schema(copies.copy_schema()).parquet(f"{stored}/{name}"))
+    assert read("covering") == read("bucketed") and len(read("covering")) == 1_100
+
+
+def test_a_changed_order_that_was_stored_twice_is_kept_once(spark, scratch):
+    made = [(m, AT, order, "PAID", None) for m, order in ((1, 10), (1, 10), (None, 11), (None, 11), (2, None))]
+    orders = spark.createDataFrame(made, copies.copy_schema())
+    lo.write_sorted(orders, f"{scratch}/covering", copies.COPY_KEYS, files=2)
+    lo.write_buckets(orders, f"{scratch}/bucketed", ["member_id"], 4)
+    feed = spark.createDataFrame([change(1, 10, "U", status="LOST"), change(2, None, "I", member=3)], CHANGES)
+    copies.refresh_orders(spark, f"{scratch}/covering", f"{scratch}/bucketed", feed, 4)
+    wanted = [(1, AT, 10, "LOST", None), (2, AT, None, "PAID", None), (None, AT, 11, "PAID", None), (None, AT, 11, "PAID", None)]
+    for name in ("covering", "bucketed"):
+        found = spark.read.schema(copies.copy_schema()).parquet(f"{scratch}/{name}").collect()
+        assert sorted(map(tuple, found), key=str) == sorted(wanted, key=str)
+
+
 def test_buckets_join_and_group_in_place_after_a_refresh(spark, stored):
     bucketed = f"{stored}/bucketed"
     copies.refresh_orders(spark, f"{stored}/covering", bucketed, spark.createDataFrame(FEED, CHANGES), 16)
