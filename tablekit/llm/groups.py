op4_near_texts: compare the sketches of many small buckets at once

Symptom: Finding near-duplicate texts spent most of its CPU time in Python, comparing sketches bucket by bucket.
Evidence: On 0.10 GB one stage took 71 of about 118 task seconds. Most buckets hold a few texts, and each cost some hundred array calls whatever its size.
Fix: Buckets of at most 64 texts are compared in packs of about 8,192 rows. Larger ones are still compared one by one, and the pairs compared are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1029 -> 528 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 40 -> 10 s, peak JVM execution memory of a task 455 -> 455 MB; at 6 GB of input CPU 5275 -> 3110 s, shuffle 32.57 -> 32.57 GB, spill 5.60 -> 5.60 GB, read 20.26 -> 20.26 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 0.6 GB of input CPU 723 -> 544 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 52 -> 60 s, peak JVM execution memory of a task 504 -> 504 MB.

@@ -14,10 +14,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 512
+# Rows of small cells that are compared at once.
+PACK_ROWS = 8_192
 
 EDGES = "id bigint, other bigint, links bigint"
 
@@ -54,34 +57,46 @@ def star_edges(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return label
 
 
-def compare_cells(cells: DataFrame, link: Callable[[dict[str, pa.Array]], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _packs(sizes: np.ndarray, together: int) -> Iterator[tuple[int, int]]:
+    """Ranges of cells to compare at once: those of at most ``together`` rows in packs, others alone."""
+    pack, alone = (np.cumsum(sizes) - sizes) // PACK_ROWS, sizes > together
+    begins = np.flatnonzero(alone[1:] | alone[:-1] | (pack[1:] != pack[:-1])) + 1
+    return itertools.pairwise([0, *begins.tolist(), len(sizes)])
+
+
+def compare_cells(
+    cells: DataFrame, link: Callable[[dict[str, pa.Array]], tuple[np.ndarray, np.ndarray]], together: int = 0
+) -> DataFrame:
     """Finds links in every cell.
 
     ``link`` gets the columns of a cell's rows and returns the linked pairs of
-    row numbers, each pair once.  Yields for every linked row its ``id``, the
-    ``other`` row that its star leads to, and ``links``: how many rows it is
-    linked with, by their ``copies``.
+    row numbers, each pair once.  Cells of at most ``together`` rows come many
+    at a time, one after the other; the column ``cell`` tells them apart.
+    Yields for every linked row its ``id``, the ``other`` row that its star
+    leads to, and ``links``: how many rows it is linked with, by their ``copies``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not len(batch):
+                continue
             lists = batch.column("rows")
+            sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
             out: list[list[np.ndarray]] = [[], [], []]
-            for k in range(len(lists)):
-                rows = lists[k].values
-                columns = {f.name: rows.field(f.name) for f in rows.type}
-                ids, block = (columns[c].to_numpy(zero_copy_only=False) for c in ("id", "block"))
-                order = np.argsort(ids, kind="stable")  # so that stars lead to the smallest id
-                rows = rows.take(pa.array(order))
-                columns = {f.name: rows.field(f.name) for f in rows.type}
-                ids, block = ids[order], block[order]
+            for low, high in _packs(sizes, together):
+                rows = lists.slice(low, high - low).flatten()
+                cell = np.repeat(np.arange(high - low), sizes[low:high])
+                ids = rows.field("id").to_numpy(zero_copy_only=False)
+                rows = rows.take(pa.array(np.lexsort((ids, cell))))  # so that stars lead to the smallest id
+                columns = {f.name: rows.field(f.name) for f in rows.type} | {"cell": pa.array(cell)}
                 i, j = link(columns)
-                if block.min() != block.max():
-                    across = block[i] != block[j]  # pairs of one block belong to that block's own cell
-                    i, j = i[across], j[across]
                 if not len(i):
                     continue
-                copies = columns["copies"].to_numpy(zero_copy_only=False)
+                ids, block, copies = (columns[c].to_numpy(zero_copy_only=False) for c in ("id", "block", "copies"))
+                first = np.cumsum(sizes[low:high]) - sizes[low:high]
+                two_blocks = np.minimum.reduceat(block, first) != np.maximum.reduceat(block, first)
+                across = ~two_blocks[cell[i]] | (block[i] != block[j])  # pairs of one block belong to that block's own cell
+                i, j = i[across], j[across]
                 links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
                 linked = links > 0
                 out[0].append(ids[linked])

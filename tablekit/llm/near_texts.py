@@ -123,8 +123,22 @@ def runs_needed(threshold: float, splits: int, recall: float) -> int:
 def _close_sketches(threshold: float, recall: float):
     least = least_equal(threshold, recall)
 
+    def close_in_cells(sketches: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compares every row with the next one, then with the one after that, until no cell is long enough."""
+        found = []
+        for step in range(1, max(2, np.bincount(cell).max())):
+            i = np.flatnonzero(cell[step:] == cell[:-step])
+            same = (sketches[i] == sketches[i + step]).sum(axis=1, dtype=np.uint8)
+            i = i[same >= least]
+            found.append((i, i + step))
+        i, j = zip(*found)
+        return np.concatenate(i), np.concatenate(j)
+
     def link(columns: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
         sketches = binary_rows(columns["sketch"], np.uint8)
+        cell = columns["cell"].to_numpy()
+        if cell[-1] > 0:
+            return close_in_cells(sketches, cell)
         same = np.zeros((len(sketches), len(sketches)), np.uint8)
         for values in sketches.T:
             same += values[:, None] == values[None, :]
@@ -202,10 +216,10 @@ def near_duplicates(
         rows = spark.read.parquet(f"{folder}/level-{level}")
         large = rows.groupBy("path").count().where(F.col("count") > SMALL_BUCKET).select("path")
         if level == levels + MOST_SPLITS - 1 or large.isEmpty():
-            edges.append(compare_cells(in_cells(rows, "path"), _close_sketches(threshold, recall)))
+            edges.append(compare_cells(in_cells(rows, "path"), _close_sketches(threshold, recall), SMALL_BUCKET))
             break
         small = rows.join(large, "path", "left_anti")
-        edges.append(compare_cells(in_cells(small, "path"), _close_sketches(threshold, recall)))
+        edges.append(compare_cells(in_cells(small, "path"), _close_sketches(threshold, recall), SMALL_BUCKET))
         rows = _split(rows.join(large, "path", "left_semi"), threshold, level)
     close = edges[0]
     for more in edges[1:]:

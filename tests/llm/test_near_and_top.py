@@ -33,6 +33,26 @@ def test_every_pair_of_a_group_meets_once(spark):
     assert {r[0]: r[1] for r in links} == {i: 29 for i in range(30)}
 
 
+def test_small_cells_are_compared_together(spark):
+    # Texts made up for the test: group g has g % 7 + 1 of them, every third sketch of a group differs from the others.
+    rows = [(g, 100 * g + k, k % 2 + 1, bytes([g % 256, k % 3 == 2] * 32)) for g in range(300) for k in range(g % 7 + 1)]
+    rows += [(300, 30_000 + k, 1, bytes([k % 5] * 64)) for k in range(150)]  # one group of several blocks
+    rows = spark.createDataFrame(rows, "key long, id long, copies long, sketch binary").coalesce(1)
+    cells = groups.in_cells(rows, "key", block_rows=60).coalesce(1)
+    close, calls = near_texts._close_sketches(0.8, 0.999), spark.sparkContext.accumulator(0)
+
+    def counted(columns):
+        calls.add(1)
+        return close(columns)
+
+    found = lambda together: sorted(map(tuple, groups.compare_cells(cells, counted, together).collect()))
+    alone = found(0)
+    assert alone and calls.value > 250
+    calls.value = 0
+    assert found(64) == alone
+    assert calls.value < 20
+
+
 def test_near_texts_match_brute_force(spark, documents):
     draw = random.Random(1)
     vocabulary = [f"w{i}" for i in range(300)]
